@@ -281,3 +281,12 @@ SELECT * EXCLUDE (day) FROM kept
 ONE_HIT_PER_VISITOR_TOTAL_SQL = STORED_LOG_CTE + TOTAL_FIRST_HITS_CTE + """
 SELECT * FROM kept
 """
+
+TOTAL_AUDIENCE_SQL = STORED_LOG_CTE + TOTAL_FIRST_HITS_CTE + """
+SELECT bucket, dimension, dimension_code, count(*) AS count FROM (
+  SELECT 2::INTEGER AS bucket, location_country_name AS dimension, location_country_code AS dimension_code FROM kept
+  UNION ALL SELECT 3, config_device, NULL FROM kept
+  UNION ALL SELECT 4, config_browser, NULL FROM kept
+  UNION ALL SELECT 6, location_browser_lan, NULL FROM kept
+) GROUP BY ALL
+"""
