@@ -56,6 +56,24 @@ def day_spine(spark: SparkSession, writes: DataFrame, days: DayRange | None,
         F.explode(F.sequence("_lo", "_hi", F.lit(SECONDS_PER_DAY).cast("bigint"))).alias(name))
 
 
+def span_spine(frame: DataFrame, lo: str, hi: str, name: str = "day") -> DataFrame:
+    """One row per UTC day from ``min(lo)`` to ``max(hi)`` of a (small) aggregated frame."""
+    span = frame.agg(F.min(lo).alias("_lo"), F.max(hi).alias("_hi"))
+    return span.where(F.col("_lo").isNotNull()).select(
+        F.explode(F.sequence("_lo", "_hi", F.lit(SECONDS_PER_DAY).cast("bigint"))).alias(name))
+
+
+def zero_filled(spark: SparkSession, counts: DataFrame, value: str, days: DayRange | None,
+                writes: DataFrame, day: str = "day") -> DataFrame:
+    """Per-day ``counts`` with a 0 row for each missing day of ``days`` (default: the log's span).
+
+    The span is a global min/max over the ``m_date`` column of ``writes`` alone,
+    which reads one column and shuffles nothing but two numbers, instead of
+    recomputing the counts.
+    """
+    return fill_empty_days(counts, day_spine(spark, writes.select("m_date"), days, day), value, day)
+
+
 def fill_empty_days(counts: DataFrame, spine: DataFrame, value: str,
                     day: str = "day") -> DataFrame:
     """Left-join ``counts`` onto the day spine; a missing day counts 0.

@@ -36,8 +36,10 @@ def session_overview(writes: DataFrame, timeout: int = 30, split_ties: bool = Tr
     ``split_ties=False`` a hit in the same second as the previous one
     continues the session.
     """
-    per_second = (log_keys(writes).groupBy("fsa", "m_date")
-                  .agg(F.count(F.lit(1)).alias("_rows")))
+    # Hash-partitioning on (fsa, m_date), a subset of the log key, lets the key
+    # dedup and the per-second count share one shuffle.
+    keys = log_keys(writes.select(*LOG_KEY).repartition("fsa", "m_date"))
+    per_second = keys.groupBy("fsa", "m_date").agg(F.count(F.lit(1)).alias("_rows"))
     gaps = _second_gaps(per_second)
     duration = gap_duration("second_gap", timeout)
     starts = start_flag(duration)
@@ -62,7 +64,9 @@ def hit_gaps(writes: DataFrame) -> DataFrame:
     rows = stored_log(writes.select("seq", *LOG_KEY).repartition("fsa", "m_date"))
     per_second = rows.groupBy("fsa", "m_date").agg(F.min("seq").alias("_first_seq"))
     gaps = _second_gaps(per_second).select("fsa", "m_date", "_first_seq", "second_gap")
-    return (rows.join(gaps, on=["fsa", "m_date"], how="inner")
+    # Every row has its second in ``gaps``; a left join keeps the row side's
+    # plan identical to the one feeding ``per_second``, so its scan and shuffle are reused.
+    return (rows.join(gaps, on=["fsa", "m_date"], how="left")
             .select("seq", "fsa", "m_date",
                     F.when(F.col("seq") == F.col("_first_seq"), F.col("second_gap"))
                     .otherwise(F.lit(0).cast("bigint")).alias("gap")))

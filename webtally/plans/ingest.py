@@ -34,7 +34,7 @@ def ingest_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily page views computed from raw messages: ingest, then the page-view report."""
-    hits = ops.distinct_hits(hit_messages(spark, tables_dir)).select("seq", *LOG_KEY, "location_path")
+    hits = ops.normalize_hits(hit_messages(spark, tables_dir)).select("seq", *LOG_KEY, "location_path")
     rows = stored_log(hits)
     return (rows.groupBy(day_start("m_date").alias("m_date"), "location_path")
             .agg(F.count(F.lit(1)).alias("count"))
@@ -43,13 +43,13 @@ def message_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_session_overview(spark: SparkSession, tables_dir: str, timeout: int = 30) -> DataFrame:
     """Per visitor and day session totals computed from raw messages."""
-    hits = ops.distinct_hits(hit_messages(spark, tables_dir)).select(*LOG_KEY)
+    hits = ops.normalize_hits(hit_messages(spark, tables_dir)).select(*LOG_KEY)
     return session_overview(hits, timeout, split_ties=True)
 
 
 def visitor_history_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each accepted hit of a known visitor, that visitor's stored hits in the log."""
-    hits = ops.distinct_hits(hit_messages(spark, tables_dir))
+    hits = ops.normalize_hits(hit_messages(spark, tables_dir))
     return ops.visitor_history(hits, visit_log(spark, tables_dir, list(LOG_KEY)))
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from webtally.functions.time import day_start
-from webtally.operators.counting import day_spine, filter_days, fill_empty_days
+from webtally.operators.counting import (
+    day_spine, fill_empty_days, filter_days, span_spine, zero_filled,
+)
 from webtally.operators.log import log_keys, stored_log
 from webtally.operators.visitors import daily_pairs, distinct_users as distinct_pairs, first_seen
 from webtally.plans.common import LOG_DAYS_CTE, STORED_LOG_CTE, DayRange, as_int, visit_log
@@ -28,10 +30,9 @@ _USER_COLUMNS = ["m_date", "fsa", "fsid"]
 
 def users_per_day(writes: DataFrame, days: DayRange | None = None) -> DataFrame:
     """``day, users``: distinct users with a row that day, 0 for an empty day."""
-    spark = writes.sparkSession
     scoped = filter_days(writes.select(*_USER_COLUMNS), days)
     counts = daily_pairs(scoped).groupBy("day").agg(F.count(F.lit(1)).alias("users"))
-    return fill_empty_days(counts, day_spine(spark, scoped, days), "users")
+    return zero_filled(writes.sparkSession, counts, "users", days, writes)
 
 
 def new_users_per_day(writes: DataFrame, days: DayRange | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def new_users_per_day(writes: DataFrame, days: DayRange | None = None) -> DataFr
         firsts = firsts.where(F.col("first_day") >= F.lit(days[0]))
     counts = (firsts.groupBy(F.col("first_day").alias("day"))
               .agg(F.count(F.lit(1)).alias("newusers")))
-    return fill_empty_days(counts, day_spine(spark, filter_days(pairs, days), days), "newusers")
+    return zero_filled(spark, counts, "newusers", days, pairs)
 
 
 def page_views(writes: DataFrame, days: DayRange | None = None) -> DataFrame:
@@ -69,31 +70,65 @@ def first_day_page_views(writes: DataFrame) -> DataFrame:
 def traffic(writes: DataFrame, days: DayRange | None = None) -> DataFrame:
     """Users (bucket 0), new users (1) and page views (5) from one read of the log.
 
-    All three branches start from the same stored-log projection, so Spark
-    reuses its scan and shuffle (``ReusedExchange``) instead of reading the log
-    three times. Output ``bucket, m_date, location_path, count``.
+    The plan is one line, with no branch that would re-read the log:
+
+    1. the stored-log projection ``(day, fsa, fsid, location_path)``;
+    2. one ``GROUPING SETS`` aggregate giving three grains: rows per
+       ``(day, location_path)``, one row per ``(day, fsa, fsid)`` (a user seen
+       on a day) and one per ``(fsa, fsid)`` with its first day; the grains
+       are told apart by ``grouping_id()``, never by nullness;
+    3. each grain row becomes one contribution ``(bucket, m_date,
+       location_path, n)`` and one last aggregate sums them, together with a
+       zero contribution of buckets 0 and 1 for every day of the range.
+
+    The range's days come from a min/max over the ``m_date`` column only.
+    Output ``bucket, m_date, location_path, count``.
     """
-    base = stored_log(writes.select("seq", *LOG_KEY, "location_path"))
-    users = users_per_day(base, days).select(
-        as_int(0).alias("bucket"), F.col("day").alias("m_date"),
-        F.lit(None).cast("string").alias("location_path"), F.col("users").alias("count"))
-    new = new_users_per_day(base, days).select(
-        as_int(1).alias("bucket"), F.col("day").alias("m_date"),
-        F.lit(None).cast("string").alias("location_path"), F.col("newusers").alias("count"))
-    views = (filter_days(base, days)
-             .groupBy(day_start("m_date").alias("m_date"), "location_path")
-             .agg(F.count(F.lit(1)).alias("count"))
-             .select(as_int(5).alias("bucket"), "m_date", "location_path", "count"))
-    return users.unionByName(new).unionByName(views)
+    spark = writes.sparkSession
+    scoped = writes.select("seq", *LOG_KEY, "location_path")
+    if days is not None:
+        scoped = scoped.where(F.col("m_date") < F.lit(days[1]))
+    base = stored_log(scoped).select(day_start("m_date").alias("day"), "fsa", "fsid", "location_path")
+    grains = (base.groupingSets([["day", "location_path"], ["day", "fsa", "fsid"], ["fsa", "fsid"]],
+                                "day", "location_path", "fsa", "fsid")
+              .agg(F.grouping_id().alias("_grain"), F.count(F.lit(1)).alias("_rows"),
+                   F.min("day").alias("_first_day")))
+    grain = F.col("_grain")
+    if days is not None:
+        day_of_grain = F.when(grain == F.lit(_USER_GRAIN), F.col("_first_day")).otherwise(F.col("day"))
+        grains = grains.where(day_of_grain >= F.lit(days[0]))
+    no_path = F.lit(None).cast("string")
+
+    def contribution(bucket: int, day: F.Column, path: F.Column, n: F.Column) -> F.Column:
+        return F.struct(as_int(bucket).alias("bucket"), day.alias("m_date"),
+                        path.alias("location_path"), n.cast("bigint").alias("n"))
+
+    contributions = grains.select(F.inline(F.array(
+        F.when(grain == F.lit(_PATH_GRAIN),
+               contribution(5, F.col("day"), F.col("location_path"), F.col("_rows")))
+        .when(grain == F.lit(_USER_DAY_GRAIN), contribution(0, F.col("day"), no_path, F.lit(1)))
+        .otherwise(contribution(1, F.col("_first_day"), no_path, F.lit(1))))))
+    spine = day_spine(spark, writes.select("m_date"), days)
+    zeros = spine.select(F.inline(F.array(contribution(0, F.col("day"), no_path, F.lit(0)),
+                                          contribution(1, F.col("day"), no_path, F.lit(0)))))
+    return (contributions.unionByName(zeros)
+            .groupBy("bucket", "m_date", "location_path")
+            .agg(F.sum("n").cast("bigint").alias("count")))
+
+
+# grouping_id() of each grain over (day, location_path, fsa, fsid): a 1 bit marks
+# a column that is not grouped, the first column being the highest bit.
+_PATH_GRAIN = 0b0011
+_USER_DAY_GRAIN = 0b0100
+_USER_GRAIN = 0b1100
 
 
 def hits_per_day(writes: DataFrame, days: DayRange | None = None) -> DataFrame:
     """``m_date, hits``: stored rows (distinct keys) per day, 0 for an empty day."""
-    spark = writes.sparkSession
     scoped = filter_days(writes.select(*LOG_KEY), days)
     counts = (log_keys(scoped).groupBy(day_start("m_date").alias("day"))
               .agg(F.count(F.lit(1)).alias("hits")))
-    return (fill_empty_days(counts, day_spine(spark, scoped, days), "hits")
+    return (zero_filled(writes.sparkSession, counts, "hits", days, writes)
             .select(F.col("day").alias("m_date"), "hits"))
 
 
@@ -112,7 +147,7 @@ def returning_per_day(writes: DataFrame, days: DayRange | None = None) -> DataFr
     if days is not None:
         flagged = flagged.where(F.col("day") >= F.lit(days[0]))
     counts = flagged.groupBy("day").agg(F.sum("_returning").cast("bigint").alias("returning"))
-    return (fill_empty_days(counts, day_spine(spark, filter_days(pairs, days), days), "returning")
+    return (zero_filled(spark, counts, "returning", days, pairs)
             .select(F.col("day").alias("m_date"), "returning"))
 
 
