@@ -67,8 +67,17 @@ def test_audience_reports_read_the_log_once(spark):
     assert "Generate" in text
 
 
-def test_traffic_reports_reuse_one_log_shuffle(spark):
-    df = traffic.traffic_reports(spark, tables_dir(SF))
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final
+def test_traffic_reports_read_the_log_once(spark):
+    text = _formatted(traffic.traffic_reports(spark, tables_dir(SF)))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    # One full read for all three reports, plus the day range from m_date alone.
+    assert len(schemas) == 2 and sum("location_path" in line for line in schemas) == 1
+    assert any(line.strip() == "ReadSchema: struct<m_date:bigint>" for line in schemas)
+    assert "Expand" in text
+
+
+def test_messages_are_parsed_once(spark):
+    from webtally.plans import ingest
+
+    text = _formatted(ingest.normalize_hits(spark, tables_dir(SF)))
+    assert "Generate" in text and "Filter" not in _tree(text)[1:3]
