@@ -194,6 +194,11 @@ def total_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_breakdown(_log(spark, tables_dir), LANGUAGES)
 
 
+def total_audience_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four all-time breakdowns from one read of the log, stacked by bucket."""
+    return total_audience(_log(spark, tables_dir))
+
+
 def browser_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored hit rows per browser over all time, without visitor dedup."""
     return hits_per_browser(_log(spark, tables_dir))
