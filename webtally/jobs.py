@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from webtally.config import apply_cluster_settings
 from webtally.operators import loaders
 from webtally.operators.counting import day_spine
 from webtally.operators.log import recent_days, stored_log
@@ -201,6 +202,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--first-only", action="store_true")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"webtally-{args.job}").getOrCreate()
+    apply_cluster_settings(spark)
     days = _days(args.days)
     run = {
         "traffic": lambda: traffic_job(spark, args.tables, args.store, days),

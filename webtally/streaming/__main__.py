@@ -15,6 +15,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from webtally.config import apply_cluster_settings
+
 from webtally.sources.messages import hit_stream, message_file_stream
 from webtally.store import TableStore
 from webtally.streaming import jobs
@@ -43,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trigger", default="1 second", help="processing-time interval")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"webtally-stream-{args.job}").getOrCreate()
+    apply_cluster_settings(spark)
     store = TableStore(spark, args.store)
     trigger = {"processingTime": args.trigger}
     if args.job == "ingest":
