@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from webtally.schemas import SECONDS_PER_DAY
 
@@ -28,3 +28,14 @@ def epoch_seconds(ts: str | Column) -> Column:
     micros = F.unix_micros(_col(ts))
     # The difference is an exact multiple of 10^6, so the division is exact.
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
+def stamp_time(df: DataFrame, time_col: str | None = None, name: str = "m_date") -> DataFrame:
+    """Stamp each row once with its hit time in whole epoch seconds.
+
+    With ``time_col`` (a broker or event timestamp) the stamp comes from the
+    row; without it, every row of the batch gets the batch's current time,
+    evaluated once per query rather than once per output.
+    """
+    source = F.col(time_col) if time_col else F.current_timestamp()
+    return df.withColumn(name, epoch_seconds(source))

@@ -8,7 +8,7 @@ from webtally.functions.time import day_start
 from webtally.operators import ingest as ops
 from webtally.operators.log import stored_log
 from webtally.operators.sessions import session_overview
-from webtally.plans.common import STORED_LOG_CTE, as_int, hit_messages, visit_log
+from webtally.plans.common import as_int, hit_messages, visit_log
 from webtally.schemas import HIT_COLUMNS, LOG_KEY
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from webtally.functions.time import day_start
 from webtally.operators.counting import (
-    day_spine, fill_empty_days, filter_days, span_spine, zero_filled,
+    day_spine, filter_date_equals, filter_days, filter_history, zero_filled,
 )
 from webtally.operators.log import log_keys, stored_log
 from webtally.operators.visitors import daily_pairs, distinct_users as distinct_pairs, first_seen
@@ -43,7 +43,7 @@ def new_users_per_day(writes: DataFrame, days: DayRange | None = None) -> DataFr
     """
     spark = writes.sparkSession
     pairs = writes.select(*_USER_COLUMNS)
-    history = pairs if days is None else pairs.where(F.col("m_date") < F.lit(days[1]))
+    history = pairs if days is None else filter_history(pairs, days[1])
     firsts = first_seen(history)
     if days is not None:
         firsts = firsts.where(F.col("first_day") >= F.lit(days[0]))
@@ -140,7 +140,7 @@ def returning_per_day(writes: DataFrame, days: DayRange | None = None) -> DataFr
     """
     spark = writes.sparkSession
     pairs = writes.select(*_USER_COLUMNS)
-    history = pairs if days is None else pairs.where(F.col("m_date") < F.lit(days[1]))
+    history = pairs if days is None else filter_history(pairs, days[1])
     seen = daily_pairs(history)
     first = F.min("day").over(Window.partitionBy("fsa", "fsid"))
     flagged = seen.withColumn("_returning", (F.col("day") > first).cast("bigint"))
@@ -156,7 +156,7 @@ def dated_users(dated: DataFrame, day: int, date_col: str = "date") -> DataFrame
 
     Gives no row when the day has no rows. Output ``date, users``.
     """
-    rows = dated.where(F.col(date_col) == F.lit(day)).select(
+    rows = filter_date_equals(dated, day, date_col).select(
         F.col(date_col).alias("date"), "fsa", "fsid").distinct()
     return rows.groupBy("date").agg(F.count(F.lit(1)).alias("users"))
 
