@@ -41,11 +41,10 @@ def key_collisions(writes: DataFrame) -> DataFrame:
     """Keys written with two or more distinct ``seq`` values.
 
     Replays share a ``seq`` and count once, so the writes are deduplicated on
-    ``(key, seq)`` first. Hash-partitioning on the key serves both that dedup
-    and the per-key counts, so the writes are shuffled once; every group is
-    one key's writes, which stays small.
+    ``(key, seq)`` first. Both steps aggregate partially before their shuffle,
+    so even a huge group of copies of one write collapses map-side.
     """
-    distinct_writes = writes.select(*LOG_KEY, "seq").repartition(*LOG_KEY).distinct()
+    distinct_writes = writes.select(*LOG_KEY, "seq").distinct()
     return (distinct_writes.groupBy(*LOG_KEY)
             .agg(F.count(F.lit(1)).alias("writes"),
                  F.min("seq").alias("first_seq"),

@@ -36,10 +36,12 @@ def session_overview(writes: DataFrame, timeout: int = 30, split_ties: bool = Tr
     ``split_ties=False`` a hit in the same second as the previous one
     continues the session.
     """
-    # Hash-partitioning on (fsa, m_date), a subset of the log key, lets the key
-    # dedup and the per-second count share one shuffle.
-    keys = log_keys(writes.select(*LOG_KEY).repartition("fsa", "m_date"))
-    per_second = keys.groupBy("fsa", "m_date").agg(F.count(F.lit(1)).alias("_rows"))
+    # Each step aggregates partially before its shuffle, so copies of one write
+    # and a visitor's many hits in one second collapse map-side; a single
+    # repartition on (fsa, m_date) would save a shuffle but send such a group
+    # whole to one task.
+    per_second = (log_keys(writes).groupBy("fsa", "m_date")
+                  .agg(F.count(F.lit(1)).alias("_rows")))
     gaps = _second_gaps(per_second)
     duration = gap_duration("second_gap", timeout)
     starts = start_flag(duration)
@@ -56,17 +58,15 @@ def hit_gaps(writes: DataFrame) -> DataFrame:
 
     Rows are ordered by ``(m_date, seq)``, so within one second the row with the
     smallest ``seq`` gets the gap to the previous second (null on the day's
-    first second) and the others get 0. The rows are hash-partitioned once on
-    ``(fsa, m_date)``, which serves the key dedup, the per-second aggregate and
-    the join back; only the small per-second table moves again.
+    first second) and the others get 0. The key dedup drops copies map-side
+    before its shuffle; the deduplicated rows then meet the per-second table
+    on ``(fsa, m_date)``.
     Output ``seq, fsa, m_date, gap``.
     """
-    rows = stored_log(writes.select("seq", *LOG_KEY).repartition("fsa", "m_date"))
+    rows = stored_log(writes.select("seq", *LOG_KEY))
     per_second = rows.groupBy("fsa", "m_date").agg(F.min("seq").alias("_first_seq"))
     gaps = _second_gaps(per_second).select("fsa", "m_date", "_first_seq", "second_gap")
-    # Every row has its second in ``gaps``; a left join keeps the row side's
-    # plan identical to the one feeding ``per_second``, so its scan and shuffle are reused.
-    return (rows.join(gaps, on=["fsa", "m_date"], how="left")
+    return (rows.join(gaps, on=["fsa", "m_date"], how="inner")
             .select("seq", "fsa", "m_date",
                     F.when(F.col("seq") == F.col("_first_seq"), F.col("second_gap"))
                     .otherwise(F.lit(0).cast("bigint")).alias("gap")))
