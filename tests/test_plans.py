@@ -81,3 +81,36 @@ def test_messages_are_parsed_once(spark):
 
     text = _formatted(ingest.normalize_hits(spark, tables_dir(SF)))
     assert "Generate" in text and "Filter" not in _tree(text)[1:3]
+
+
+_REDUCERS = ("HashAggregate", "SortAggregate", "ObjectHashAggregate", "WindowGroupLimit")
+_PASS_THROUGH = ("Project", "Filter", "Sort", "Generate", "Expand")
+
+
+def _unreduced_shuffles(text: str) -> list[str]:
+    """Shuffles whose input is not reduced map-side (ignoring projections and sorts)."""
+    tree = _tree(text)
+    bad = []
+    for i, line in enumerate(tree):
+        if "Exchange" not in line or "BroadcastExchange" in line or "ReusedExchange" in line:
+            continue
+        for child in tree[i + 1:]:
+            name = child.split("+- ")[-1].split(" (")[0].strip(": ")
+            if name.startswith(_PASS_THROUGH):
+                continue
+            if not name.startswith(_REDUCERS):
+                bad.append(f"{line.strip()} <- {name}")
+            break
+    return bad
+
+
+def test_every_shuffle_is_reduced_map_side(spark):
+    from webtally.plans import log
+
+    path = tables_dir(SF)
+    for df in (log.log_upsert(spark, path), log.log_key_collisions(spark, path),
+               audience.audience_reports(spark, path), audience.total_browsers(spark, path),
+               sessions.session_overview(spark, path), sessions.daily_hits_by_visitor(spark, path),
+               traffic.traffic_reports(spark, path), traffic.daily_new_users(spark, path),
+               traffic.distinct_users(spark, path), traffic.user_daily(spark, path)):
+        assert _unreduced_shuffles(_formatted(df)) == []
