@@ -78,3 +78,18 @@ def test_sites_and_visits(spark):
     assert len(row) == 1 and row[0]["m_date"] == 1740787200
     assert row[0]["referal_xxx"] == "https://x.example/?q=a,b" and row[0]["location_ipv6"] == ""
     assert visits.where(F.col("userid") == "-1").count() == 1
+
+
+def test_accounts_from_raw_csv_files(spark, tmp_path):
+    from webtally.sources.csv_exports import read_csv_lines
+
+    export = tmp_path / "accounts"
+    export.mkdir()
+    (export / "part-1.csv").write_text(
+        "amy,pw-dummy-1,Amy,amy@mail.example,2020-01-31\n"
+        'bob,pw-dummy-2,"Bob, B.",bob@mail.example,2021-02-03\n'
+        "amy,pw-dummy-3,Amy Two,amy2@mail.example,2022-03-04\n", encoding="utf-8")
+    lines = read_csv_lines(spark, str(export))
+    got = {r["login"]: r for r in loaders.load_accounts(lines).collect()}
+    assert got["bob"]["alias"] == "Bob, B." and got["amy"]["alias"] == "Amy Two"
+    assert lines.select("file_name").distinct().collect()[0][0] == "part-1.csv"
