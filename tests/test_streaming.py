@@ -9,7 +9,7 @@ from support import rows_of
 from webtally.operators import sessions
 from webtally.plans import audience, traffic
 from webtally.store import TableStore
-from webtally.streaming import jobs
+from webtally.streaming import incremental, jobs
 
 TRIGGER = {"availableNow": True}
 
@@ -76,3 +76,34 @@ def test_fanout_keeps_recent_days(spark, scratch):
     assert store.read_log(jobs.LOG).count() == len(ROWS)
     recent = jobs.read_recent_log(store).collect()
     assert sorted(r["seq"] for r in recent) == [11]
+
+
+# A later write that replaces row 2's path and browser, after everything else.
+REWRITE = [(12, 10, "-1", "a", "s1", "/pay", "Opera")]
+
+
+@pytest.mark.parametrize("job,table,batch", [
+    (incremental.stream_page_views, "page_view_report", traffic.page_views),
+    (incremental.stream_browser_events, "browser_events", audience.hits_per_browser),
+])
+def test_incremental_counts_retract_replaced_writes(spark, scratch, job, table, batch):
+    store = _run(spark, scratch, job, BATCHES + [REWRITE, REWRITE])
+    _same(store.read_report(table), batch(golden_log(spark, ROWS + REWRITE)))
+
+
+def test_incremental_daily_and_new_users(spark, scratch):
+    store = _run(spark, f"{scratch}/users", incremental.stream_daily_users, BATCHES)
+    _same(jobs.read_daily_users(store), traffic.users_per_day(golden_log(spark)).selectExpr(
+        "CAST(0 AS INT) AS bucket", "day AS m_date", "users"))
+    store = _run(spark, f"{scratch}/new", incremental.stream_new_users, BATCHES)
+    _same(incremental.read_new_users(store), traffic.new_users_per_day(golden_log(spark)).selectExpr(
+        "CAST(1 AS INT) AS bucket", "day AS m_date", "newusers"))
+
+
+def test_replayed_batch_is_applied_once(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    deltas = spark.createDataFrame([(1704067200, "/home", 1)], "m_date bigint, location_path string, delta bigint")
+    for _ in range(2):
+        incremental.apply_deltas(store, "page_view_report", deltas, ["m_date", "location_path"],
+                                 "count", 7, 5)
+    assert [r["count"] for r in store.read_report("page_view_report").collect()] == [1]

@@ -30,7 +30,8 @@ from webtally.operators.log import merge_writes
 from webtally.schemas import LOG_KEY, VISIT_LOG_COLUMNS, VISIT_LOG_SCHEMA
 
 _VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
-                                 T.StructField("folder", T.StringType(), False)])
+                                 T.StructField("folder", T.StringType(), False),
+                                 T.StructField("tag", T.LongType(), True)])
 _STORED_LOG_SCHEMA = T.StructType(list(VISIT_LOG_SCHEMA.fields) + [T.StructField("day", T.LongType(), True)])
 
 
@@ -117,14 +118,20 @@ class TableStore:
 
     # ------------------------------------------------------------ report tables
 
-    def _current_version(self, name: str) -> tuple[int, str] | None:
+    def _current_version(self, name: str) -> tuple[int, str, int | None] | None:
         versions = f"{self.path(name)}/_versions"
         if not _exists(self.spark, versions):
             return None
         row = (self.spark.read.schema(_VERSIONS_SCHEMA).parquet(versions)
-               .agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version"))
+               .agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version"),
+                    F.max_by("tag", "version").alias("tag"))
                .first())
-        return row["version"], row["folder"]
+        return row["version"], row["folder"], row["tag"]
+
+    def current_tag(self, name: str) -> int | None:
+        """The tag (for instance a micro-batch id) written with the current version."""
+        current = self._current_version(name)
+        return None if current is None else current[2]
 
     def read_report(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The current version of a report table, or None (empty of ``schema``) when absent."""
@@ -133,19 +140,21 @@ class TableStore:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self.path(name)}/{current[1]}")
 
-    def write_report(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def write_report(self, name: str, rows: DataFrame, partition_by: str | None = None,
+                     tag: int | None = None) -> None:
         """Write ``rows`` as the new current version of a report table.
 
         Each version gets a fresh folder, so a write that died half-way never
-        collides with the next one; the version entry is appended only after
-        the data is committed.
+        collides with the next one; the version entry (with its optional
+        ``tag``) is appended only after the data is committed, which makes the
+        data and its tag current together.
         """
         current = self._current_version(name)
         version = (current[0] if current else 0) + 1
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.parquet(f"{self.path(name)}/{folder}")
-        (self.spark.createDataFrame([(version, folder)], _VERSIONS_SCHEMA).coalesce(1)
+        (self.spark.createDataFrame([(version, folder, tag)], _VERSIONS_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.path(name)}/_versions"))
 
     def replace_days(self, name: str, rows: DataFrame, days: DataFrame,

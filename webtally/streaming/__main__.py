@@ -19,17 +19,21 @@ from webtally.config import apply_cluster_settings
 
 from webtally.sources.messages import hit_stream, message_file_stream
 from webtally.store import TableStore
-from webtally.streaming import jobs
+from webtally.streaming import incremental, jobs
 
 REPORT_JOBS = {
     "fanout": jobs.stream_fanout,
-    "page-views": jobs.stream_page_views,
-    "daily-users": jobs.stream_daily_users,
-    "new-users": jobs.stream_new_users,
+    "page-views": incremental.stream_page_views,
+    "daily-users": incremental.stream_daily_users,
+    "new-users": incremental.stream_new_users,
+    "browser-events": incremental.stream_browser_events,
+    "page-views-recount": jobs.stream_page_views,
+    "daily-users-recount": jobs.stream_daily_users,
+    "new-users-recount": jobs.stream_new_users,
+    "browser-events-recount": jobs.stream_browser_events,
     "daily-audience": jobs.stream_daily_audience,
     "total-audience": jobs.stream_total_audience,
     "sessions": jobs.stream_sessions,
-    "browser-events": jobs.stream_browser_events,
 }
 
 

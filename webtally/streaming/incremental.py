@@ -1,0 +1,195 @@
+"""Incremental hit counts: per-batch work proportional to the batch, not to its days.
+
+The streaming state store keeps, for every log key, the attributes of its
+latest write. A write with a higher ``seq`` retracts the key's old
+contribution (-1) and adds the new one (+1); a replay or an older write changes
+nothing. The deltas of a micro-batch are summed per report row and added to
+the stored report, together with the batch id, so a batch that is replayed
+after a failure is recognised and not applied twice.
+
+This is the form of ``stream_page_views`` and ``stream_browser_events`` that
+never re-reads a day of the log: the state store is the keyed log, holding
+only the columns the report needs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from webtally.functions.time import day_start
+from webtally.schemas import LOG_KEY, SECONDS_PER_DAY
+from webtally.store import TableStore
+
+DEFAULT_TRIGGER = {"processingTime": "1 second"}
+
+
+def _delta_schema(dims: Sequence[str], per_day: bool) -> T.StructType:
+    fields = [T.StructField("m_date", T.LongType())] if per_day else []
+    fields += [T.StructField(d, T.StringType()) for d in dims]
+    return T.StructType(fields + [T.StructField("delta", T.LongType())])
+
+
+def _state_schema(dims: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField("seq", T.LongType())]
+                        + [T.StructField(d, T.StringType()) for d in dims])
+
+
+def contribution_deltas(writes: DataFrame, dims: Sequence[str], per_day: bool = True) -> DataFrame:
+    """+1/-1 contributions of a stream of log writes to counts by ``dims`` (and day).
+
+    Grouped by log key with state; only keys present in a micro-batch are
+    touched.
+    """
+    dims = list(dims)
+    out_cols = (["m_date"] if per_day else []) + dims
+
+    def latest_write(key: tuple, batches: Iterator[pd.DataFrame],
+                     state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        best = rows.loc[rows["seq"].idxmax()]
+        day = int(key[0]) - int(key[0]) % SECONDS_PER_DAY
+        old = state.get if state.exists else None
+        if old is not None and int(best["seq"]) <= int(old[0]):
+            return
+        out = []
+        if old is not None:
+            out.append(([day] if per_day else []) + list(old[1:]) + [-1])
+        out.append(([day] if per_day else []) + [best[d] for d in dims] + [1])
+        state.update(tuple([int(best["seq"])] + [best[d] for d in dims]))
+        frame = pd.DataFrame(out, columns=out_cols + ["delta"])
+        yield frame.astype({c: "object" for c in dims})
+
+    return (writes.select(*LOG_KEY, "seq", *dims)
+            .groupBy(*LOG_KEY)
+            .applyInPandasWithState(latest_write, _delta_schema(dims, per_day),
+                                    _state_schema(dims), "append", GroupStateTimeout.NoTimeout))
+
+
+def first_day_deltas(writes: DataFrame) -> DataFrame:
+    """+1/-1 contributions of a stream of log writes to new users per day.
+
+    State per user ``(fsa, fsid)`` holds its first day; a late row with an
+    earlier day moves the user (-1 on the old day, +1 on the new one). Every
+    day seen also gets a 0 contribution, so each day with rows has a row.
+    """
+    def first_day(key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+        days = pd.concat(list(batches), ignore_index=True)["m_date"]
+        days = days - days % SECONDS_PER_DAY
+        seen = sorted(set(int(d) for d in days))
+        out = [(d, 0) for d in seen]
+        new = seen[0]
+        old = int(state.get[0]) if state.exists else None
+        if old is None or new < old:
+            if old is not None:
+                out.append((old, -1))
+            out.append((new, 1))
+            state.update((new,))
+        yield pd.DataFrame(out, columns=["m_date", "delta"])
+
+    return (writes.select("fsa", "fsid", "m_date").groupBy("fsa", "fsid")
+            .applyInPandasWithState(first_day, "m_date long, delta long", "first_day long",
+                                    "append", GroupStateTimeout.NoTimeout))
+
+
+def apply_deltas(store: TableStore, table: str, deltas: DataFrame, group: Sequence[str],
+                 count: str, batch_id: int, bucket: int, keep_zero: bool = False) -> None:
+    """Add a micro-batch's summed deltas to ``table``, exactly once.
+
+    The new version of the table carries the batch id as its tag; a replayed
+    batch finds its id (or a later one) already current and changes nothing.
+    Rows whose count drops to 0 are removed unless ``keep_zero``.
+    """
+    applied = store.current_tag(table)
+    if applied is not None and applied >= batch_id:
+        return
+    sums = deltas.groupBy(*group).agg(F.sum("delta").cast("bigint").alias("_d"))
+    current = store.read_report(table)
+    if current is None:
+        merged = sums.select(*group, F.col("_d").alias(count))
+    else:
+        cond = None
+        for g in group:
+            c = current[g].eqNullSafe(sums[g])
+            cond = c if cond is None else cond & c
+        merged = current.join(sums, on=cond, how="full_outer").select(
+            *[F.coalesce(current[g], sums[g]).alias(g) for g in group],
+            (F.coalesce(current[count], F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0)))
+            .cast("bigint").alias(count))
+    if not keep_zero:
+        merged = merged.where(F.col(count) != 0)
+    rows = merged.select(F.lit(bucket).cast("int").alias("bucket"), *group, count)
+    store.write_report(table, rows, tag=batch_id)
+
+
+def _run_deltas(deltas: DataFrame, store: TableStore, checkpoint: str, table: str,
+                group: Sequence[str], count: str, bucket: int, trigger: dict | None,
+                keep_zero: bool = False) -> StreamingQuery:
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            apply_deltas(store, table, batch, group, count, batch_id, bucket, keep_zero)
+
+    return (deltas.writeStream.queryName(f"incremental_{table}").foreachBatch(batch_fn)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def stream_counts(writes: DataFrame, store: TableStore, checkpoint: str, table: str,
+                  dims: Sequence[str], count: str, per_day: bool, bucket: int,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``table`` (stored rows per ``dims``, per day if ``per_day``) current incrementally."""
+    group = (["m_date"] if per_day else []) + list(dims)
+    return _run_deltas(contribution_deltas(writes, dims, per_day), store, checkpoint, table,
+                       group, count, bucket, trigger)
+
+
+def stream_daily_users(writes: DataFrame, store: TableStore, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """``user_daily_report`` (bucket 0) by streaming deduplication of ``(day, fsa, fsid)``.
+
+    Every write of a key has the same user and day, so a user-day counts once
+    it is first seen and never needs retracting; Spark's streaming
+    ``dropDuplicates`` keeps that set in the state store, in the JVM. Read
+    with ``webtally.streaming.jobs.read_daily_users`` for the zero days.
+    """
+    pairs = writes.select(day_start("m_date").alias("m_date"), "fsa", "fsid").dropDuplicates()
+    return _run_deltas(pairs.select("m_date", F.lit(1).cast("bigint").alias("delta")), store,
+                       checkpoint, "user_daily_report", ["m_date"], "users", 0, trigger)
+
+
+def stream_new_users(writes: DataFrame, store: TableStore, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """``newuser_daily_report`` (bucket 1) from per-user first-day state, late rows included.
+
+    Days with rows but no new user keep a 0 row; read with ``read_new_users``
+    for the days without any row.
+    """
+    return _run_deltas(first_day_deltas(writes), store, checkpoint, "newuser_daily_report",
+                       ["m_date"], "newusers", 1, trigger, keep_zero=True)
+
+
+def read_new_users(store: TableStore) -> DataFrame:
+    """``newuser_daily_report`` with a zero row for each day of its span without rows."""
+    from webtally.streaming.jobs import _zero_filled
+
+    return _zero_filled(store.spark, store.read_report("newuser_daily_report"), "newusers", 1)
+
+
+def stream_page_views(writes: DataFrame, store: TableStore, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """``page_view_report`` (bucket 5, rows per day and path), updated by deltas."""
+    return stream_counts(writes, store, checkpoint, "page_view_report", ["location_path"],
+                         "count", True, 5, trigger)
+
+
+def stream_browser_events(writes: DataFrame, store: TableStore, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """``browser_events`` (bucket 4, all-time rows per browser), updated by deltas."""
+    return stream_counts(writes, store, checkpoint, "browser_events", ["config_browser"],
+                         "browser_count", False, 4, trigger)
