@@ -107,3 +107,16 @@ def test_replayed_batch_is_applied_once(spark, scratch):
         incremental.apply_deltas(store, "page_view_report", deltas, ["m_date", "location_path"],
                                  "count", 7, 5)
     assert [r["count"] for r in store.read_report("page_view_report").collect()] == [1]
+
+
+# A rewrite of visitor a's first key on day 0, which changes its kept hit.
+FIRST_KEY_REWRITE = [(13, 0, "-1", "a", "s1", "/x", "Opera")]
+
+
+@pytest.mark.parametrize("job,table,batch", [
+    (incremental.stream_daily_audience, "daily_audience", audience.daily_audience),
+    (incremental.stream_total_audience, "total_audience", audience.total_audience),
+])
+def test_incremental_audience(spark, scratch, job, table, batch):
+    store = _run(spark, scratch, job, BATCHES + [FIRST_KEY_REWRITE, REWRITE])
+    _same(store.read_report(table), batch(golden_log(spark, ROWS + FIRST_KEY_REWRITE + REWRITE)))

@@ -31,8 +31,10 @@ REPORT_JOBS = {
     "daily-users-recount": jobs.stream_daily_users,
     "new-users-recount": jobs.stream_new_users,
     "browser-events-recount": jobs.stream_browser_events,
-    "daily-audience": jobs.stream_daily_audience,
-    "total-audience": jobs.stream_total_audience,
+    "daily-audience": incremental.stream_daily_audience,
+    "total-audience": incremental.stream_total_audience,
+    "daily-audience-recount": jobs.stream_daily_audience,
+    "total-audience-recount": jobs.stream_total_audience,
     "sessions": jobs.stream_sessions,
 }
 

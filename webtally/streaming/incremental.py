@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
@@ -98,8 +100,73 @@ def first_day_deltas(writes: DataFrame) -> DataFrame:
                                     "append", GroupStateTimeout.NoTimeout))
 
 
+# (bucket, dimension column, code column) of the daily and all-time audience breakdowns.
+DAILY_AUDIENCE = ((2, "location_country_name", "location_country_code"), (3, "config_device", None),
+                  (4, "config_browser", None), (6, "location_browser_lan", None),
+                  (7, "location_city_name", None), (8, "location_os", None),
+                  (9, "config_resolution", None))
+TOTAL_AUDIENCE = DAILY_AUDIENCE[:4]
+
+
+def first_hit_deltas(writes: DataFrame, breakdowns=DAILY_AUDIENCE, per_day: bool = True) -> DataFrame:
+    """+1/-1 contributions of a stream of log writes to the audience breakdowns.
+
+    State per visitor (and day) holds its first second and, for each log key
+    at that second, the latest write's ``seq`` and attributes; the kept hit is
+    the key whose latest write has the smallest ``seq``. Rows after the first
+    second change nothing; an earlier row restarts the state at its second. A
+    change of kept hit retracts the old hit's breakdown rows and adds the new.
+    """
+    dims = sorted({c for _b, d, code in breakdowns for c in (d, code) if c})
+    group = ["day", "fsa"] if per_day else ["fsa"]
+    out_fields = ("bucket int, " + ("m_date long, " if per_day else "")
+                  + "dimension string, dimension_code string, delta long")
+
+    def kept(entries: dict) -> list | None:
+        return min(entries.values(), key=lambda e: e[0]) if entries else None
+
+    def rows_for(hit: list | None, day: int | None, sign: int) -> list[tuple]:
+        if hit is None:
+            return []
+        values = dict(zip(dims, hit[1:]))
+        return [(b, *([day] if per_day else []), values[d], values[c] if c else None, sign)
+                for b, d, c in breakdowns]
+
+    def first_hit(key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        t_min = int(rows["m_date"].min())
+        if state.exists:
+            t0, entries = int(state.get[0]), json.loads(state.get[1])
+        else:
+            t0, entries = t_min, {}
+        if t_min > t0:
+            return
+        before = kept(entries)
+        if t_min < t0:
+            t0, entries = t_min, {}
+        for row in rows[rows["m_date"] == t0].itertuples(index=False):
+            k = json.dumps([row.userid, row.fsid])
+            if k not in entries or int(row.seq) > entries[k][0]:
+                entries[k] = [int(row.seq)] + [getattr(row, d) for d in dims]
+        after = kept(entries)
+        state.update((t0, json.dumps(entries)))
+        if after == before:
+            return
+        day = int(key[0]) if per_day else None
+        out = rows_for(before, day, -1) + rows_for(after, day, 1)
+        yield pd.DataFrame(out, columns=[f.split()[0] for f in out_fields.split(", ")])
+
+    source = writes.select("seq", "m_date", "userid", "fsa", "fsid", *dims)
+    if per_day:
+        source = source.withColumn("day", day_start("m_date"))
+    return (source.groupBy(*group)
+            .applyInPandasWithState(first_hit, out_fields, "t0 long, entries string",
+                                    "append", GroupStateTimeout.NoTimeout))
+
+
 def apply_deltas(store: TableStore, table: str, deltas: DataFrame, group: Sequence[str],
-                 count: str, batch_id: int, bucket: int, keep_zero: bool = False) -> None:
+                 count: str, batch_id: int, bucket: int | None, keep_zero: bool = False) -> None:
     """Add a micro-batch's summed deltas to ``table``, exactly once.
 
     The new version of the table carries the batch id as its tag; a replayed
@@ -124,7 +191,8 @@ def apply_deltas(store: TableStore, table: str, deltas: DataFrame, group: Sequen
             .cast("bigint").alias(count))
     if not keep_zero:
         merged = merged.where(F.col(count) != 0)
-    rows = merged.select(F.lit(bucket).cast("int").alias("bucket"), *group, count)
+    rows = (merged.select(*group, count) if bucket is None
+            else merged.select(F.lit(bucket).cast("int").alias("bucket"), *group, count))
     store.write_report(table, rows, tag=batch_id)
 
 
@@ -174,6 +242,22 @@ def stream_new_users(writes: DataFrame, store: TableStore, checkpoint: str,
                        ["m_date"], "newusers", 1, trigger, keep_zero=True)
 
 
+def stream_daily_audience(writes: DataFrame, store: TableStore, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """The seven daily breakdowns, stacked in ``daily_audience``, updated by deltas."""
+    return _run_deltas(first_hit_deltas(writes, DAILY_AUDIENCE, True), store, checkpoint,
+                       "daily_audience", ["bucket", "m_date", "dimension", "dimension_code"],
+                       "count", None, trigger)
+
+
+def stream_total_audience(writes: DataFrame, store: TableStore, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """The four all-time breakdowns, stacked in ``total_audience``, updated by deltas."""
+    return _run_deltas(first_hit_deltas(writes, TOTAL_AUDIENCE, False), store, checkpoint,
+                       "total_audience", ["bucket", "dimension", "dimension_code"],
+                       "count", None, trigger)
+
+
 def read_new_users(store: TableStore) -> DataFrame:
     """``newuser_daily_report`` with a zero row for each day of its span without rows."""
     from webtally.streaming.jobs import _zero_filled
