@@ -73,6 +73,9 @@ def test_audience_streams(spark, scratch, job, table, batch):
 
 def test_fanout_keeps_recent_days(spark, scratch):
     store = _run(spark, scratch, jobs.stream_fanout, BATCHES)
+    assert store.read_log(jobs.LOG, merged=True).count() == len(ROWS)
+    assert store.read_log(jobs.LOG).count() == len(ROWS) + len(BATCHES[-1])
+    store.compact_log(jobs.LOG, sorted({r["day"] for r in store.read_log(jobs.LOG).collect()}))
     assert store.read_log(jobs.LOG).count() == len(ROWS)
     recent = jobs.read_recent_log(store).collect()
     assert sorted(r["seq"] for r in recent) == [11]

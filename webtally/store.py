@@ -2,11 +2,14 @@
 
 Two layouts, both plain Parquet readable by any engine:
 
-* **Log tables** (large) are partitioned by ``day``. An upsert reads only the
-  day partitions its batch touches, merges them with the batch (per key the
-  highest ``seq`` wins), stages the merged rows under the store and then
-  overwrites just those partitions (dynamic partition overwrite). An upsert
-  never empties a day, so no partition ever needs deleting.
+* **Log tables** (large) are partitioned by ``day`` and written in one of two
+  ways. ``append_log`` appends a batch to its days (merge on read: readers
+  keep the latest write per key), which costs only the batch. ``upsert_log``
+  reads the day partitions its batch touches, merges them with the batch (per
+  key the highest ``seq`` wins), stages the merged rows under the store and
+  then overwrites just those partitions (dynamic partition overwrite); it also
+  serves ``compact_log``. Neither ever empties a day, so no partition ever
+  needs deleting.
 * **Report tables** (small aggregates) are versioned snapshots: each write
   produces a complete new version folder, and a one-row entry in the table's
   ``_versions`` folder makes it current once the data is committed. Replacing
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from webtally.functions.time import day_start
-from webtally.operators.log import merge_writes
+from webtally.operators.log import merge_writes, stored_log
 from webtally.schemas import LOG_KEY, VISIT_LOG_COLUMNS, VISIT_LOG_SCHEMA
 
 _VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
@@ -85,15 +88,38 @@ class TableStore:
         """Start an empty generation of a log table; earlier generations are left as they are."""
         self.write_report(name, self.spark.createDataFrame([], _STORED_LOG_SCHEMA), partition_by="day")
 
-    def read_log(self, name: str, days: Sequence[int] | None = None) -> DataFrame:
-        """A day-partitioned log table (empty when absent), optionally pruned to ``days``."""
+    def read_log(self, name: str, days: Sequence[int] | None = None,
+                 merged: bool = False) -> DataFrame:
+        """A day-partitioned log table (empty when absent), optionally pruned to ``days``.
+
+        ``merged`` keeps only the latest write of each key, for tables filled
+        with ``append_log``.
+        """
         path = self._log_folder(name)
         if path is None or not _exists(self.spark, path):
             return self.spark.createDataFrame([], _STORED_LOG_SCHEMA)
         df = self.spark.read.schema(_STORED_LOG_SCHEMA).parquet(path)
         if days is not None:
             df = df.where(F.col("day").isin(list(days)))
-        return df
+        return stored_log(df) if merged else df
+
+    def append_log(self, name: str, writes: DataFrame) -> list[int]:
+        """Append log writes to their day partitions (merge on read); returns the touched days.
+
+        The write costs only the batch itself. Readers that need one row per
+        key use ``read_log(..., merged=True)``, which keeps the latest write
+        of each key, so replays and later writes need no rewrite here;
+        ``compact_log`` folds a day's writes down when reads should be cheaper.
+        """
+        batch = writes.select(*VISIT_LOG_COLUMNS).withColumn("day", day_start("m_date"))
+        days = sorted(r[0] for r in batch.select("day").distinct().collect())
+        if days:
+            batch.write.mode("append").partitionBy("day").parquet(self._log_folder(name, create=True))
+        return days
+
+    def compact_log(self, name: str, days: Sequence[int]) -> None:
+        """Rewrite the given day partitions with one row per key (the latest write)."""
+        self.upsert_log(name, self.read_log(name, days).select(*VISIT_LOG_COLUMNS))
 
     def upsert_log(self, name: str, writes: DataFrame, key: Sequence[str] = LOG_KEY) -> list[int]:
         """Upsert log writes by key (highest ``seq`` wins); returns the touched days.
