@@ -76,3 +76,17 @@ def test_cluster_settings_respect_submitted_values(spark):
     apply_cluster_settings(spark)
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_versions_roll_over_into_a_new_epoch(spark, scratch, monkeypatch):
+    import webtally.store as store_module
+
+    monkeypatch.setattr(store_module, "VERSIONS_PER_EPOCH", 2)
+    store = TableStore(spark, scratch)
+    schema = "bucket int, config_browser string, browser_count bigint"
+    for n in range(5):
+        store.write_report("browser_events", spark.createDataFrame([(4, "x", n)], schema), tag=n)
+    assert [r["browser_count"] for r in store.read_report("browser_events").collect()] == [4]
+    assert store.current_tag("browser_events") == 4
+    import os
+    assert len(os.listdir(f"{scratch}/browser_events/_versions")) == 3

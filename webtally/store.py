@@ -14,7 +14,8 @@ Two layouts, both plain Parquet readable by any engine:
   produces a complete new version folder, and a one-row entry in the table's
   ``_versions`` folder makes it current once the data is committed. Replacing
   whole days or keys is then an anti-join plus a union, and a reader never sees
-  a half-written report.
+  a half-written report. Version entries sit in epoch folders of
+  ``VERSIONS_PER_EPOCH``, so the lookup cost does not grow with a stream's age.
 
 A store is single-writer; several writers to one table need an external lock.
 """
@@ -32,6 +33,10 @@ from webtally.functions.time import day_start
 from webtally.operators.log import merge_writes, stored_log
 from webtally.schemas import LOG_KEY, VISIT_LOG_COLUMNS, VISIT_LOG_SCHEMA
 
+# Version entries are grouped in epoch folders so that finding the current
+# version reads at most this many small files, however long a stream has run.
+VERSIONS_PER_EPOCH = 1000
+
 _VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
                                  T.StructField("folder", T.StringType(), False),
                                  T.StructField("tag", T.LongType(), True)])
@@ -54,6 +59,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same run."""
     jvm = spark.sparkContext._jvm
@@ -145,9 +160,11 @@ class TableStore:
     # ------------------------------------------------------------ report tables
 
     def _current_version(self, name: str) -> tuple[int, str, int | None] | None:
-        versions = f"{self.path(name)}/_versions"
-        if not _exists(self.spark, versions):
+        epochs = sorted(n for n in _child_names(self.spark, f"{self.path(name)}/_versions")
+                        if n.startswith("epoch="))
+        if not epochs:
             return None
+        versions = f"{self.path(name)}/_versions/{epochs[-1]}"
         row = (self.spark.read.schema(_VERSIONS_SCHEMA).parquet(versions)
                .agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version"),
                     F.max_by("tag", "version").alias("tag"))
@@ -180,8 +197,9 @@ class TableStore:
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.parquet(f"{self.path(name)}/{folder}")
+        epoch = f"epoch={version // VERSIONS_PER_EPOCH:08d}"
         (self.spark.createDataFrame([(version, folder, tag)], _VERSIONS_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.path(name)}/_versions"))
+         .write.mode("append").parquet(f"{self.path(name)}/_versions/{epoch}"))
 
     def replace_days(self, name: str, rows: DataFrame, days: DataFrame,
                      day_col: str = "m_date") -> None:
