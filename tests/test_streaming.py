@@ -123,3 +123,8 @@ FIRST_KEY_REWRITE = [(13, 0, "-1", "a", "s1", "/x", "Opera")]
 def test_incremental_audience(spark, scratch, job, table, batch):
     store = _run(spark, scratch, job, BATCHES + [FIRST_KEY_REWRITE, REWRITE])
     _same(store.read_report(table), batch(golden_log(spark, ROWS + FIRST_KEY_REWRITE + REWRITE)))
+
+
+def test_incremental_sessions(spark, scratch):
+    store = _run(spark, scratch, incremental.stream_sessions, BATCHES)
+    _same(incremental.read_sessions(store), sessions.session_overview(golden_log(spark)))

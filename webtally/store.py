@@ -157,6 +157,42 @@ class TableStore:
         _remove_own_folder(self.spark, staging)
         return days
 
+    def upsert_by_day(self, name: str, rows: DataFrame, key: Sequence[str],
+                      day_col: str = "m_date") -> None:
+        """Upsert report rows by ``key`` into a table partitioned by ``day_col``.
+
+        Only the days the rows belong to are read and rewritten (staged, then a
+        dynamic partition overwrite). Meant for absolute values, so applying
+        the same rows twice leaves the same table.
+        """
+        days = sorted(r[0] for r in rows.select(day_col).distinct().collect())
+        if not days:
+            return
+        folder = self._log_folder(name, create=True)
+        incoming = rows.select(*rows.columns)
+        if _exists(self.spark, folder):
+            existing = (self.spark.read.parquet(folder).where(F.col(day_col).isin(days))
+                        .select(*rows.columns))
+            keys = incoming.select(*key)
+            cond = None
+            for k in key:
+                c = existing[k].eqNullSafe(keys[k])
+                cond = c if cond is None else cond & c
+            incoming = existing.join(keys, on=cond, how="left_anti").unionByName(incoming)
+        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+        incoming.write.partitionBy(day_col).parquet(staging)
+        (self.spark.read.parquet(staging).select(*rows.columns)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(day_col).parquet(folder))
+        _remove_own_folder(self.spark, staging)
+
+    def read_by_day(self, name: str, schema: T.StructType) -> DataFrame:
+        """A table written by ``upsert_by_day`` (empty of ``schema`` when absent)."""
+        folder = self._log_folder(name)
+        if folder is None or not _exists(self.spark, folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+
     # ------------------------------------------------------------ report tables
 
     def _current_version(self, name: str) -> tuple[int, str, int | None] | None:

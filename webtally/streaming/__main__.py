@@ -35,7 +35,8 @@ REPORT_JOBS = {
     "total-audience": incremental.stream_total_audience,
     "daily-audience-recount": jobs.stream_daily_audience,
     "total-audience-recount": jobs.stream_total_audience,
-    "sessions": jobs.stream_sessions,
+    "sessions": incremental.stream_sessions,
+    "sessions-recount": jobs.stream_sessions,
 }
 
 

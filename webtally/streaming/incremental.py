@@ -258,6 +258,74 @@ def stream_total_audience(writes: DataFrame, store: TableStore, checkpoint: str,
                        "count", None, trigger)
 
 
+SESSION_SCHEMA = T.StructType([T.StructField("fsa", T.StringType()),
+                               T.StructField("m_date", T.LongType()),
+                               T.StructField("duration", T.LongType()),
+                               T.StructField("nb_session", T.LongType())])
+
+
+def session_rows(writes: DataFrame, timeout: int = 30) -> DataFrame:
+    """Absolute session-overview rows of the visitor-days a micro-batch changes.
+
+    State per ``(day, fsa)`` holds each busy second with its distinct log keys
+    (at most 86,400 seconds a day). A new key at any second, late or not,
+    recomputes the visitor-day from that state: gaps between busy seconds
+    give the durations, and each key beyond the first in a second starts a
+    session of its own.
+    """
+    def visitor_day(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        seconds = json.loads(state.get[0]) if state.exists else {}
+        changed = False
+        for row in rows.itertuples(index=False):
+            keys = seconds.setdefault(str(int(row.m_date)), [])
+            k = f"{row.userid}\u0000{row.fsid}"
+            if k not in keys:
+                keys.append(k)
+                changed = True
+        if not changed:
+            return
+        state.update((json.dumps(seconds),))
+        busy = sorted((int(t), len(ks)) for t, ks in seconds.items())
+        duration, sessions = 0, 1 + busy[0][1] - 1
+        for (prev, _c), (t, c) in zip(busy, busy[1:]):
+            gap = t - prev
+            if gap <= timeout:
+                duration += gap
+            else:
+                sessions += 1
+            sessions += c - 1
+        yield pd.DataFrame([(key[1], int(key[0]), duration, sessions)],
+                           columns=SESSION_SCHEMA.fieldNames())
+
+    return (writes.select(day_start("m_date").alias("day"), "fsa", "m_date", "userid", "fsid")
+            .groupBy("day", "fsa")
+            .applyInPandasWithState(visitor_day, SESSION_SCHEMA, "seconds string", "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def stream_sessions(writes: DataFrame, store: TableStore, checkpoint: str, timeout: int = 30,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """``session_overview`` kept current from per-visitor-day state, open sessions included.
+
+    The rows are absolute, so upserting them by ``(m_date, fsa)`` into the
+    day-partitioned report is safe to repeat when a batch is replayed.
+    """
+    def batch_fn(batch: DataFrame, _bid: int) -> None:
+        if not batch.isEmpty():
+            store.upsert_by_day("session_overview", batch, ["m_date", "fsa"])
+
+    return (session_rows(writes, timeout).writeStream.queryName("incremental_session_overview")
+            .foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def read_sessions(store: TableStore) -> DataFrame:
+    """The session overview kept by ``stream_sessions``."""
+    return store.read_by_day("session_overview", SESSION_SCHEMA)
+
+
 def read_new_users(store: TableStore) -> DataFrame:
     """``newuser_daily_report`` with a zero row for each day of its span without rows."""
     from webtally.streaming.jobs import _zero_filled
