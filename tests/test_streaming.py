@@ -85,18 +85,19 @@ def test_fanout_keeps_recent_days(spark, scratch):
 REWRITE = [(12, 10, "-1", "a", "s1", "/pay", "Opera")]
 
 
-@pytest.mark.parametrize("job,table,batch", [
-    (incremental.stream_page_views, "page_view_report", traffic.page_views),
-    (incremental.stream_browser_events, "browser_events", audience.hits_per_browser),
+@pytest.mark.parametrize("job,reader,batch", [
+    (incremental.stream_page_views, incremental.read_page_views, traffic.page_views),
+    (incremental.stream_browser_events, lambda s: s.read_report("browser_events"),
+     audience.hits_per_browser),
 ])
-def test_incremental_counts_retract_replaced_writes(spark, scratch, job, table, batch):
+def test_incremental_counts_retract_replaced_writes(spark, scratch, job, reader, batch):
     store = _run(spark, scratch, job, BATCHES + [REWRITE, REWRITE])
-    _same(store.read_report(table), batch(golden_log(spark, ROWS + REWRITE)))
+    _same(reader(store), batch(golden_log(spark, ROWS + REWRITE)))
 
 
 def test_incremental_daily_and_new_users(spark, scratch):
     store = _run(spark, f"{scratch}/users", incremental.stream_daily_users, BATCHES)
-    _same(jobs.read_daily_users(store), traffic.users_per_day(golden_log(spark)).selectExpr(
+    _same(incremental.read_daily_users(store), traffic.users_per_day(golden_log(spark)).selectExpr(
         "CAST(0 AS INT) AS bucket", "day AS m_date", "users"))
     store = _run(spark, f"{scratch}/new", incremental.stream_new_users, BATCHES)
     _same(incremental.read_new_users(store), traffic.new_users_per_day(golden_log(spark)).selectExpr(
@@ -105,24 +106,31 @@ def test_incremental_daily_and_new_users(spark, scratch):
 
 def test_replayed_batch_is_applied_once(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
-    deltas = spark.createDataFrame([(1704067200, "/home", 1)], "m_date bigint, location_path string, delta bigint")
+    deltas = spark.createDataFrame([(1704067200, "/home", 1), (1704153600, "/cart", 2)],
+                                   "m_date bigint, location_path string, delta bigint")
+    for _ in range(2):
+        incremental.apply_deltas_by_day(store, "page_view_report", deltas,
+                                        ["m_date", "location_path"], "count", 7, 5)
+    assert sorted(r["count"] for r in incremental.read_page_views(store).collect()) == [1, 2]
+    totals = spark.createDataFrame([("Chrome", 1)], "config_browser string, delta bigint")
     for _ in range(2):
-        incremental.apply_deltas(store, "page_view_report", deltas, ["m_date", "location_path"],
-                                 "count", 7, 5)
-    assert [r["count"] for r in store.read_report("page_view_report").collect()] == [1]
+        incremental.apply_deltas(store, "browser_events", totals, ["config_browser"],
+                                 "browser_count", 7, 4)
+    assert [r["browser_count"] for r in store.read_report("browser_events").collect()] == [1]
 
 
 # A rewrite of visitor a's first key on day 0, which changes its kept hit.
 FIRST_KEY_REWRITE = [(13, 0, "-1", "a", "s1", "/x", "Opera")]
 
 
-@pytest.mark.parametrize("job,table,batch", [
-    (incremental.stream_daily_audience, "daily_audience", audience.daily_audience),
-    (incremental.stream_total_audience, "total_audience", audience.total_audience),
+@pytest.mark.parametrize("job,reader,batch", [
+    (incremental.stream_daily_audience, incremental.read_daily_audience, audience.daily_audience),
+    (incremental.stream_total_audience, lambda s: s.read_report("total_audience"),
+     audience.total_audience),
 ])
-def test_incremental_audience(spark, scratch, job, table, batch):
+def test_incremental_audience(spark, scratch, job, reader, batch):
     store = _run(spark, scratch, job, BATCHES + [FIRST_KEY_REWRITE, REWRITE])
-    _same(store.read_report(table), batch(golden_log(spark, ROWS + FIRST_KEY_REWRITE + REWRITE)))
+    _same(reader(store), batch(golden_log(spark, ROWS + FIRST_KEY_REWRITE + REWRITE)))
 
 
 def test_incremental_sessions(spark, scratch):

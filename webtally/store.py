@@ -171,26 +171,33 @@ class TableStore:
         folder = self._log_folder(name, create=True)
         incoming = rows.select(*rows.columns)
         if _exists(self.spark, folder):
-            existing = (self.spark.read.parquet(folder).where(F.col(day_col).isin(days))
-                        .select(*rows.columns))
+            existing = (self.spark.read.schema(rows.schema).parquet(folder)
+                        .where(F.col(day_col).isin(days)).select(*rows.columns))
             keys = incoming.select(*key)
             cond = None
             for k in key:
                 c = existing[k].eqNullSafe(keys[k])
                 cond = c if cond is None else cond & c
             incoming = existing.join(keys, on=cond, how="left_anti").unionByName(incoming)
+        self.replace_by_day(name, incoming, day_col)
+
+    def replace_by_day(self, name: str, rows: DataFrame, day_col: str = "m_date") -> None:
+        """Make ``rows`` the whole content of the days they hold, in a table partitioned by day.
+
+        Days without rows in ``rows`` are left as they are.
+        """
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        incoming.write.partitionBy(day_col).parquet(staging)
-        (self.spark.read.parquet(staging).select(*rows.columns)
+        rows.write.partitionBy(day_col).parquet(staging)
+        (self.spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(day_col).parquet(folder))
+         .partitionBy(day_col).parquet(self._log_folder(name, create=True)))
         _remove_own_folder(self.spark, staging)
 
-    def read_by_day(self, name: str, schema: T.StructType) -> DataFrame:
-        """A table written by ``upsert_by_day`` (empty of ``schema`` when absent)."""
+    def read_by_day(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """A day-partitioned report table, or None when absent."""
         folder = self._log_folder(name)
         if folder is None or not _exists(self.spark, folder):
-            return self.spark.createDataFrame([], schema)
+            return None
         return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
     # ------------------------------------------------------------ report tables

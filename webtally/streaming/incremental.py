@@ -196,11 +196,74 @@ def apply_deltas(store: TableStore, table: str, deltas: DataFrame, group: Sequen
     store.write_report(table, rows, tag=batch_id)
 
 
+def _report_schema(group: Sequence[str], count: str, bucket: int | None) -> T.StructType:
+    fields = [T.StructField("bucket", T.IntegerType())] if bucket is not None else []
+    types = {"m_date": T.LongType(), "bucket": T.IntegerType()}
+    fields += [T.StructField(g, types.get(g, T.StringType())) for g in group]
+    return T.StructType(fields + [T.StructField(count, T.LongType())])
+
+
+def apply_deltas_by_day(store: TableStore, table: str, deltas: DataFrame, group: Sequence[str],
+                        count: str, batch_id: int, bucket: int | None,
+                        keep_zero: bool = False) -> None:
+    """Add a micro-batch's deltas to a day-partitioned report, exactly once per day.
+
+    Only the days the deltas touch (a short list) are read and rewritten. Every row of a
+    rewritten day carries the batch id (``_batch``); a replayed batch skips the
+    days already carrying its id, which also covers a commit that finished for
+    some days only. A day never empties: a retraction always comes with an
+    addition on the same day, or (new users) zero rows are kept.
+    """
+    schema = _report_schema(group, count, bucket)
+    marked = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
+    sums = deltas.groupBy(*group).agg(F.sum("delta").cast("bigint").alias("_d"))
+    value_cols = [c for c in group if c != "m_date"]
+    existing = store.read_by_day(table, marked)
+    if existing is not None:
+        touched = [r[0] for r in sums.select("m_date").distinct().collect()]
+        existing = existing.where(F.col("m_date").isin(touched))
+        done = [r[0] for r in existing.where(F.col("_batch") >= F.lit(batch_id))
+                .select("m_date").distinct().collect()]
+        if done:
+            sums = sums.where(~F.col("m_date").isin(done))
+            existing = existing.where(~F.col("m_date").isin(done))
+        e, d = existing.alias("e"), sums.alias("d")
+        cond = F.col("e.m_date") == F.col("d.m_date")
+        for g in value_cols:
+            cond = cond & F.col(f"e.{g}").eqNullSafe(F.col(f"d.{g}"))
+        merged = e.join(d, on=cond, how="full_outer").select(
+            *[F.coalesce(F.col(f"e.{g}"), F.col(f"d.{g}")).alias(g) for g in group],
+            (F.coalesce(F.col(f"e.{count}"), F.lit(0)) + F.coalesce(F.col("d._d"), F.lit(0)))
+            .cast("bigint").alias(count))
+    else:
+        merged = sums.select(*group, F.col("_d").alias(count))
+    if not keep_zero:
+        merged = merged.where(F.col(count) != 0)
+    if bucket is not None:
+        merged = merged.withColumn("bucket", F.lit(bucket).cast("int"))
+    rows = merged.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("_batch"))
+    store.replace_by_day(table, rows)
+
+
+def read_day_report(store: TableStore, table: str, group: Sequence[str], count: str,
+                    bucket: int | None) -> DataFrame:
+    """A day-partitioned delta report (empty when absent), without its batch marker."""
+    schema = _report_schema(group, count, bucket)
+    table_df = store.read_by_day(table, schema)
+    return store.spark.createDataFrame([], schema) if table_df is None else table_df
+
+
 def _run_deltas(deltas: DataFrame, store: TableStore, checkpoint: str, table: str,
-                group: Sequence[str], count: str, bucket: int, trigger: dict | None,
+                group: Sequence[str], count: str, bucket: int | None, trigger: dict | None,
                 keep_zero: bool = False) -> StreamingQuery:
+    per_day = "m_date" in group
+
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
+        if batch.isEmpty():
+            return
+        if per_day:
+            apply_deltas_by_day(store, table, batch, group, count, batch_id, bucket, keep_zero)
+        else:
             apply_deltas(store, table, batch, group, count, batch_id, bucket, keep_zero)
 
     return (deltas.writeStream.queryName(f"incremental_{table}").foreachBatch(batch_fn)
@@ -224,7 +287,7 @@ def stream_daily_users(writes: DataFrame, store: TableStore, checkpoint: str,
     Every write of a key has the same user and day, so a user-day counts once
     it is first seen and never needs retracting; Spark's streaming
     ``dropDuplicates`` keeps that set in the state store, in the JVM. Read
-    with ``webtally.streaming.jobs.read_daily_users`` for the zero days.
+    with ``read_daily_users`` for the zero days.
     """
     pairs = writes.select(day_start("m_date").alias("m_date"), "fsa", "fsid").dropDuplicates()
     return _run_deltas(pairs.select("m_date", F.lit(1).cast("bigint").alias("delta")), store,
@@ -326,11 +389,31 @@ def read_sessions(store: TableStore) -> DataFrame:
     return store.read_by_day("session_overview", SESSION_SCHEMA)
 
 
+def read_page_views(store: TableStore) -> DataFrame:
+    """``page_view_report`` kept by ``stream_page_views``."""
+    return read_day_report(store, "page_view_report", ["m_date", "location_path"], "count", 5)
+
+
+def read_daily_audience(store: TableStore) -> DataFrame:
+    """``daily_audience`` kept by ``stream_daily_audience``."""
+    return read_day_report(store, "daily_audience",
+                           ["bucket", "m_date", "dimension", "dimension_code"], "count", None)
+
+
+def read_daily_users(store: TableStore) -> DataFrame:
+    """``user_daily_report`` with a zero row for each day of its span without rows."""
+    from webtally.streaming.jobs import _zero_filled
+
+    report = read_day_report(store, "user_daily_report", ["m_date"], "users", 0)
+    return _zero_filled(store.spark, report, "users", 0)
+
+
 def read_new_users(store: TableStore) -> DataFrame:
     """``newuser_daily_report`` with a zero row for each day of its span without rows."""
     from webtally.streaming.jobs import _zero_filled
 
-    return _zero_filled(store.spark, store.read_report("newuser_daily_report"), "newusers", 1)
+    report = read_day_report(store, "newuser_daily_report", ["m_date"], "newusers", 1)
+    return _zero_filled(store.spark, report, "newusers", 1)
 
 
 def stream_page_views(writes: DataFrame, store: TableStore, checkpoint: str,
