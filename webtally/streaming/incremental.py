@@ -1,15 +1,17 @@
-"""Incremental hit counts: per-batch work proportional to the batch, not to its days.
-
-The streaming state store keeps, for every log key, the attributes of its
-latest write. A write with a higher ``seq`` retracts the key's old
-contribution (-1) and adds the new one (+1); a replay or an older write changes
-nothing. The deltas of a micro-batch are summed per report row and added to
-the stored report, together with the batch id, so a batch that is replayed
-after a failure is recognised and not applied twice.
-
-This is the form of ``stream_page_views`` and ``stream_browser_events`` that
-never re-reads a day of the log: the state store is the keyed log, holding
-only the columns the report needs.
+"""Incremental streaming reports: per-batch work proportional to the batch, not to its days.
+
+The streaming state store holds what each report needs to know about the past:
+for page views and browser rows, the latest write of every log key; for new
+users, each user's first day; for the audience, each visitor's first-second
+keys; for sessions, each visitor-day's busy seconds. A change emits +1/-1
+deltas (or, for sessions, an absolute row), and a replay or an older write
+changes nothing. Daily users need no custom state: Spark's streaming
+``dropDuplicates`` of user-days does it in the JVM.
+
+Deltas of a micro-batch are summed per report row and added to the stored
+report together with the batch id, so a batch replayed after a failure is
+recognised and not applied twice. Per-day reports are day-partitioned and only
+the touched days are rewritten.
 """
 
 from __future__ import annotations
