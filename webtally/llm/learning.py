@@ -63,7 +63,7 @@ def fit_lasso(x: Sparse, y: np.ndarray, lasso: float, steps: int = 400) -> tuple
     lasso: penalty on the mean loss per row; the intercept has none.
     """
     n = max(len(y), 1)
-    weights, base = np.zeros(x.shape[1]), float(np.log((y.sum() + 0.5) / (n - y.sum() + 0.5)))
+    weights, base = np.zeros(x.shape[1]), float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
     curve = 0.25 * (np.bincount(x.row, x.value**2, x.shape[0]).max(initial=0) + 1)
     fast, fast_base, pace = weights, base, 1.0
     for _ in range(steps):
