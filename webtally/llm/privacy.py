@@ -102,7 +102,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, allowed: float, support
     joint = written(joint.filter(F.col("n") >= support).drop("n"))
 
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    n_term = words.join(joint.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    n_term = words.groupBy("term").agg(F.count("*").alias("n_term"))  # before the join, as common terms have many rows
     total = texts.agg(F.count("*").alias("total"))
     told = F.log(F.col("both") * F.col("total") / (F.col("n_entity") * F.col("n_term")))
     telling = joint.join(n_term, "term").join(F.broadcast(total)).filter(told >= allowed * F.log(F.col("total") / F.col("n_entity"))).filter("total > n_entity")
