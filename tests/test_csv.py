@@ -93,3 +93,22 @@ def test_accounts_from_raw_csv_files(spark, tmp_path):
     got = {r["login"]: r for r in loaders.load_accounts(lines).collect()}
     assert got["bob"]["alias"] == "Bob, B." and got["amy"]["alias"] == "Amy Two"
     assert lines.select("file_name").distinct().collect()[0][0] == "part-1.csv"
+
+
+def test_raw_files_are_read_in_the_order_of_their_names(spark, tmp_path):
+    """A small old export beside a large new one: the new one wins, whichever Spark reads first."""
+    from webtally.sources.csv_exports import read_csv_lines
+
+    filler = "".join(f"user{i},pw-dummy,U,u@mail.example,2020-01-01\n" for i in range(2000))
+    (tmp_path / "2024.csv").write_text(filler + "amy,pw-dummy-1,Old,a@mail.example,2020-01-31\n")
+    (tmp_path / "2025.csv").write_text("amy,pw-dummy-2,New,a@mail.example,2020-01-31\n")
+    got = loaders.load_accounts(read_csv_lines(spark, str(tmp_path)))
+    assert got.where("login = 'amy'").first()["alias"] == "New" and got.count() == 2001
+
+
+def test_field_with_very_many_quotes(spark):
+    from webtally.functions.csv_fields import split_csv_line
+
+    quotes = '""' * 20_000
+    row = spark.createDataFrame([(f'a,"{quotes}",b',)], "line string").select(split_csv_line("line").alias("f")).first()
+    assert row["f"] == ["a", '"' * 20_000, "b"]

@@ -71,7 +71,7 @@ def test_reset_tables_gives_empty_typed_tables(spark, scratch):
 def test_cluster_settings_respect_submitted_values(spark):
     from webtally.config import apply_cluster_settings, shuffle_partitions
 
-    assert shuffle_partitions(10**9) == 200 and shuffle_partitions(10**14) == 50_000
+    assert shuffle_partitions(10**9) == 200 and shuffle_partitions(10**14) == 10**14 // 2**28
     before = spark.conf.get("spark.sql.shuffle.partitions")
     apply_cluster_settings(spark)
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"

@@ -136,3 +136,16 @@ def test_incremental_audience(spark, scratch, job, reader, batch):
 def test_incremental_sessions(spark, scratch):
     store = _run(spark, scratch, incremental.stream_sessions, BATCHES)
     _same(incremental.read_sessions(store), sessions.session_overview(golden_log(spark)))
+
+
+def test_a_new_checkpoint_does_not_go_on_with_another_streams_table(spark, scratch):
+    """A second stream on the same store stops with an error and leaves the report as it was."""
+    from pyspark.errors import StreamingQueryException
+
+    store = _run(spark, f"{scratch}/one", incremental.stream_page_views, BATCHES)
+    before = sorted(map(tuple, incremental.read_page_views(store).collect()))
+    stream = jobs.log_write_stream(spark, f"{scratch}/one/landing")
+    query = incremental.stream_page_views(stream, store, f"{scratch}/other", trigger=TRIGGER)
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        query.awaitTermination()
+    assert sorted(map(tuple, incremental.read_page_views(store).collect())) == before

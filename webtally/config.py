@@ -12,13 +12,12 @@ from pyspark.sql import SparkSession
 # Target bytes per shuffle partition before adaptive coalescing.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def shuffle_partitions(input_bytes: int) -> int:
     """Initial shuffle partitions for ``input_bytes`` of input (AQE coalesces the rest)."""
     wanted = input_bytes // TARGET_PARTITION_BYTES
-    return int(min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, wanted)))
+    return int(max(MIN_SHUFFLE_PARTITIONS, wanted))
 
 
 def cluster_settings(input_bytes: int | None = None) -> dict[str, str]:

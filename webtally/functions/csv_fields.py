@@ -13,9 +13,10 @@ from pyspark.sql import Column, functions as F
 
 # One field after its leading comma: a quoted run (doubled quotes allowed, the
 # closing quote optional at the end of the line) plus any tail, or a plain run.
-FIELD_PATTERN = ',("[^"]*(?:""[^"]*)*"?[^,]*|[^,]*)'
+# Possessive, so that a field with many quotes can't exhaust the stack.
+FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"?[^,]*|[^,]*)'
 # A field that starts with a quote: its quoted body and its tail.
-QUOTED_PATTERN = '^"([^"]*(?:""[^"]*)*)"?(.*)$'
+QUOTED_PATTERN = '(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 
 def split_csv_line(line: str | Column) -> Column:

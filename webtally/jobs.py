@@ -115,7 +115,7 @@ def backfill_page_views(spark: SparkSession, tables_dir: str, store_root: str |
 
 
 def users_on_date_job(spark: SparkSession, tables_dir: str, store_root: str, day: int,
-                      table: str = "user_daily_report") -> None:
+                      table: str = "user_date_report") -> None:
     """One-shot user count of ``day``, upserted by date into a date-keyed table."""
     store = TableStore(spark, store_root)
     store.upsert_report(table, trf.users_on_date(spark, tables_dir, day), ["date"])

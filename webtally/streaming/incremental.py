@@ -255,14 +255,44 @@ def read_day_report(store: TableStore, table: str, group: Sequence[str], count:
     return store.spark.createDataFrame([], schema) if table_df is None else table_df
 
 
+def claim_table(store: TableStore, table: str, checkpoint: str, exists: bool) -> None:
+    """Make sure that ``table`` is kept by the stream of ``checkpoint`` and by no other.
+
+    A stream with a new checkpoint counts its batches from 0 and knows nothing of
+    the rows behind the table, so it must not go on with another stream's or a batch
+    job's table: it stops with an error instead of losing or doubling rows.
+    """
+    found = store.spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()
+    stream = json.loads(found[0])["id"]
+    owners = store.read_report(f"{table}_stream")
+    owner = None if owners is None else owners.first()[0]
+    if owner is None and not exists:
+        store.write_report(f"{table}_stream", store.spark.createDataFrame([(stream,)], "stream string"))
+    elif owner != stream:
+        raise ValueError(f"{table} was built by another stream or by a batch job. Go on with that stream's "
+                         "checkpoint, or give this stream a store of its own to rebuild the table in")
+
+
 def _run_deltas(deltas: DataFrame, store: TableStore, checkpoint: str, table: str,
                 group: Sequence[str], count: str, bucket: int | None, trigger: dict | None,
                 keep_zero: bool = False) -> StreamingQuery:
     per_day = "m_date" in group
+    claimed = []
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch = batch.persist()  # several actions follow; the state functions run once
+        try:
+            if not batch.isEmpty():
+                apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not claimed:
+            known = (store.read_by_day(table, _report_schema(group, count, bucket)) if per_day
+                     else store.read_report(table))
+            claim_table(store, table, checkpoint, known is not None)
+            claimed.append(table)
         if per_day:
             apply_deltas_by_day(store, table, batch, group, count, batch_id, bucket, keep_zero)
         else:
@@ -377,9 +407,20 @@ def stream_sessions(writes: DataFrame, store: TableStore, checkpoint: str, timeo
     The rows are absolute, so upserting them by ``(m_date, fsa)`` into the
     day-partitioned report is safe to repeat when a batch is replayed.
     """
+    claimed = []
+
     def batch_fn(batch: DataFrame, _bid: int) -> None:
-        if not batch.isEmpty():
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            if not claimed:
+                known = store.read_by_day("session_overview", SESSION_SCHEMA)
+                claim_table(store, "session_overview", checkpoint, known is not None)
+                claimed.append(True)
             store.upsert_by_day("session_overview", batch, ["m_date", "fsa"])
+        finally:
+            batch.unpersist()
 
     return (session_rows(writes, timeout).writeStream.queryName("incremental_session_overview")
             .foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
