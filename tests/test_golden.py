@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from golden import DAY, DAY0, ROWS, golden_log, write_tables
-from webtally.operators import sessions
+from webtally.operators import sessions, visits
 from webtally.operators.log import merge_writes
 from webtally.plans import audience, traffic
 from webtally.schemas import VISIT_LOG_SCHEMA
@@ -82,3 +82,15 @@ def test_upsert_replaces_the_row_of_its_key(spark):
     paths = {r["m_date"] - DAY0: r["location_path"] for r in merged if r["fsa"] == "a"}
     assert paths[10] == "/pay"
     assert VISIT_LOG_SCHEMA.fieldNames() == log.columns
+
+
+def test_sessions_and_steps_when_hits_share_seconds(spark):
+    # One visitor: three hits in second 0, one in 20, two in 30, one in 61; a lone hit after midnight.
+    hits = [(0, "/a"), (0, "/b"), (0, "/c"), (20, "/d"), (30, None), (30, "/f"), (61, "/g"), (DAY, "/h")]
+    log = golden_log(spark, [(i, at, "-1", "v", f"s{i}", path, None) for i, (at, path) in enumerate(hits)])
+    got = sorted((r["seq"], r["started"] - DAY0, r["ended"] - DAY0, r["hits"], r["entry_path"], r["exit_path"])
+                 for r in visits.visit_sessions(log).collect())
+    assert got == [(0, 0, 0, 1, "/a", "/a"), (1, 0, 0, 1, "/b", "/b"), (2, 0, 30, 3, "/c", None),
+                   (5, 30, 30, 1, "/f", "/f"), (6, 61, 61, 1, "/g", "/g"), (7, DAY, DAY, 1, "/h", "/h")]
+    steps = {(r["from_path"], r["to_path"]): r["count"] for r in visits.page_flow(log).collect()}
+    assert steps == dict.fromkeys([("/a", "/b"), ("/b", "/c"), ("/c", "/d"), ("/d", None), (None, "/f"), ("/f", "/g")], 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from golden import DAY, DAY0, ROWS, write_tables
 from webtally import jobs
 from webtally.store import TableStore
@@ -49,3 +51,32 @@ def test_command_line_runs_a_job(spark, scratch):
     jobs.main(["sessions", "--tables", tables, "--store", f"{scratch}/store"])
     rows = TableStore(spark, f"{scratch}/store").read_report("session_overview").collect()
     assert len(rows) == 6
+
+
+def test_total_audience_job_writes_each_table(spark, scratch):
+    jobs.total_audience_job(spark, write_tables(spark, f"{scratch}/tables"), f"{scratch}/store")
+    store = TableStore(spark, f"{scratch}/store")
+    browsers = store.read_report("browser_report_total").collect()
+    assert {r["config_browser"]: r["browser_count"] for r in browsers} == {"Chrome": 1, None: 1, "Safari": 1}
+    assert [tuple(r) for r in store.read_report("location_report_total").collect()] == [(2, None, None, 3)]
+
+
+@pytest.mark.parametrize(("report", "rows"), [("daily-users", 4), ("user-daily", 6), ("visit-sessions", 8)])
+def test_report_job_replaces_its_table(spark, scratch, report, rows):
+    tables = write_tables(spark, f"{scratch}/tables")
+    for _ in range(2):
+        jobs.main([report, "--tables", tables, "--store", f"{scratch}/store"])
+    assert TableStore(spark, f"{scratch}/store").read_report(jobs.REPORTS[report][1]).count() == rows
+
+
+def test_corrected_visit_export_replaces_the_earlier_one(spark, scratch):
+    # Made-up export lines: the correction is shorter, so its lines have lower numbers.
+    def export(name, lines):
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/{name}")
+        jobs.main(["visits", "--raw", "--input", f"{scratch}/{name}", "--store", f"{scratch}/store", "--load-time", str(DAY0)])
+
+    rest = ",x" * 14
+    export("first", [f"u1,a,s1,old{rest}", f"u2,a,s1,old{rest}", f"u3,a,s1,old{rest}"])
+    export("second", [f"u3,a,s1,new{rest}"])
+    log = TableStore(spark, f"{scratch}/store").read_log("fsa_log_visit").collect()
+    assert {r["userid"]: r["idsite"] for r in log} == {"u1": "old", "u2": "old", "u3": "new"}

@@ -27,12 +27,38 @@ from webtally.operators.log import recent_days, stored_log
 from webtally.operators.sessions import session_overview
 from webtally.plans import audience as aud
 from webtally.plans import traffic as trf
+from webtally.plans import visits as vis
 from webtally.plans.common import DayRange, visit_log
-from webtally.schemas import DECLARED_TABLES, VISIT_LOG_COLUMNS
+from webtally.schemas import DECLARED_TABLES, SECONDS_PER_DAY, VISIT_LOG_COLUMNS
+from webtally.sources.csv_exports import read_csv_lines
 from webtally.store import TableStore, work_root
 
 TRAFFIC_TABLES = {0: "user_daily_report", 1: "newuser_daily_report", 5: "page_view_report"}
 
+# Reports that can run alone: the plan, and the table that it replaces whole.
+REPORTS = {
+    "daily-users": (trf.daily_users, "user_daily_report"),
+    "new-users": (trf.daily_new_users, "newuser_daily_report"),
+    "user-daily": (trf.user_daily, "user_daily"),
+    "total-countries": (aud.total_countries, "location_report_total"),
+    "total-devices": (aud.total_devices, "device_report_total"),
+    "total-browsers": (aud.total_browsers, "browser_report_total"),
+    "total-languages": (aud.total_languages, "browser_language_report_total"),
+    "browser-events": (aud.browser_events, "browser_events"),
+    "visit-sessions": (vis.visit_sessions, "visit_sessions"),
+    "session-lengths": (vis.session_lengths, "session_lengths"),
+    "page-flow": (vis.page_flow, "page_flow"),
+    "retention": (vis.visitor_retention, "visitor_retention"),
+    "crawlers": (vis.crawler_share, "crawler_share"),
+    "site-traffic": (vis.site_traffic, "site_traffic"),
+}
+
+
+def report_job(spark: SparkSession, report: str, tables_dir: str, store_root: str) -> None:
+    """Compute one of ``REPORTS`` over the whole log and replace its table."""
+    plan, table = REPORTS[report]
+    TableStore(spark, store_root).write_report(table, plan(spark, tables_dir))
+
 
 def _recomputed_days(spark: SparkSession, writes: DataFrame, days: DayRange | None) -> DataFrame:
     return day_spine(spark, writes, days, name="m_date")
@@ -53,6 +79,14 @@ def traffic_job(spark: SparkSession, tables_dir: str, store_root: str,
         "bucket", "m_date", "location_path", "count"), spine)
 
 
+def _unstacked(stacked: DataFrame, spec: aud.Breakdown, *group: str) -> DataFrame:
+    """One breakdown of a stacked audience report, under its own column names."""
+    dims = [F.col(source).alias(name) for source, (_, name) in
+            zip(("dimension", "dimension_code"), spec.dims, strict=False)]
+    return stacked.where(F.col("bucket") == spec.bucket).select(
+        "bucket", *group, *dims, F.col("count").alias(spec.count))
+
+
 def audience_job(spark: SparkSession, tables_dir: str, store_root: str,
                  days: DayRange | None = None) -> None:
     """The seven daily audience tables from one read of the log and one set of first hits."""
@@ -61,20 +95,16 @@ def audience_job(spark: SparkSession, tables_dir: str, store_root: str,
     stacked = aud.daily_audience(writes, days).checkpoint()
     spine = _recomputed_days(spark, writes.select("m_date"), days)
     for spec in aud.DAILY_BREAKDOWNS:
-        dims = [F.col("dimension").alias(spec.dims[0][1])]
-        if len(spec.dims) > 1:
-            dims.append(F.col("dimension_code").alias(spec.dims[1][1]))
-        rows = stacked.where(F.col("bucket") == spec.bucket).select(
-            "bucket", "m_date", *dims, F.col("count").alias(spec.count))
-        store.replace_days(spec.table, rows, spine)
+        store.replace_days(spec.table, _unstacked(stacked, spec, "m_date"), spine)
 
 
 def total_audience_job(spark: SparkSession, tables_dir: str, store_root: str) -> None:
-    """The four all-time breakdowns, each to ``<table>_total``, and ``browser_events``."""
+    """The four all-time breakdowns from one read of the log, each to ``<table>_total``, and ``browser_events``."""
     store = TableStore(spark, store_root)
     writes = visit_log(spark, tables_dir)
+    stacked = aud.total_audience(writes).checkpoint()
     for spec in aud.TOTAL_BREAKDOWNS:
-        store.write_report(f"{spec.table}_total", aud.total_breakdown(writes, spec))
+        store.write_report(f"{spec.table}_total", _unstacked(stacked, spec))
     store.write_report("browser_events", aud.hits_per_browser(writes))
 
 
@@ -135,30 +165,40 @@ def recent_log_job(spark: SparkSession, tables_dir: str, store_root: str,
     store.write_report(table, rows)
 
 
-def load_accounts_job(spark: SparkSession, lines_path: str, store_root: str) -> None:
-    """Upsert an account export (a table of numbered lines) into ``fsa_user`` by login."""
-    rows = loaders.load_accounts(spark.read.parquet(lines_path).select("line_id", "line"))
-    TableStore(spark, store_root).upsert_report("fsa_user", rows, ["login"])
+def _lines(spark: SparkSession, path: str, raw: bool) -> DataFrame:
+    """Numbered lines of an export: a Parquet table of them, or its ``raw`` CSV files."""
+    return (read_csv_lines(spark, path) if raw else spark.read.parquet(path)).select("line_id", "line")
 
 
-def load_sites_job(spark: SparkSession, lines_path: str, store_root: str) -> None:
+def load_accounts_job(spark: SparkSession, path: str, store_root: str, raw: bool = False) -> None:
+    """Upsert an account export into ``fsa_user`` by login."""
+    TableStore(spark, store_root).upsert_report(
+        "fsa_user", loaders.load_accounts(_lines(spark, path, raw)), ["login"])
+
+
+def load_sites_job(spark: SparkSession, path: str, store_root: str, raw: bool = False) -> None:
     """Upsert a site export into ``fsa_site`` by site id."""
-    rows = loaders.load_sites(spark.read.parquet(lines_path).select("line_id", "line"))
-    TableStore(spark, store_root).upsert_report("fsa_site", rows, ["idsite"])
+    TableStore(spark, store_root).upsert_report(
+        "fsa_site", loaders.load_sites(_lines(spark, path, raw)), ["idsite"])
 
 
-def load_visits_job(spark: SparkSession, lines_path: str, store_root: str, m_date: int,
-                    table: str = "fsa_log_visit") -> None:
+def load_visits_job(spark: SparkSession, path: str, store_root: str, m_date: int,
+                    table: str = "fsa_log_visit", raw: bool = False) -> None:
     """Upsert a visit export stamped ``m_date`` into the log table.
 
-    Lines become writes ordered by their line id; columns the export lacks stay null.
+    Lines become writes ordered by their line id, after all stored writes of that
+    time, so a corrected export replaces an earlier one. Columns the export
+    lacks stay null.
     """
-    lines = spark.read.parquet(lines_path).select("line_id", "line")
-    rows = loaders.split_lines(lines, loaders.VISIT_CSV_FIELDS).withColumn(
-        "m_date", F.lit(m_date).cast("bigint")).withColumnRenamed("line_id", "seq")
+    store = TableStore(spark, store_root)
+    stored = store.read_log(table, [m_date - m_date % SECONDS_PER_DAY]).where(F.col("m_date") == m_date)
+    after = stored.agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
+    rows = (loaders.split_lines(_lines(spark, path, raw), loaders.VISIT_CSV_FIELDS)
+            .withColumn("m_date", F.lit(m_date).cast("bigint"))
+            .withColumn("seq", F.col("line_id") + F.lit(after)))
     full = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c)
                          for c in VISIT_LOG_COLUMNS])
-    TableStore(spark, store_root).upsert_log(table, full)
+    store.upsert_log(table, full)
 
 
 def reset_tables(spark: SparkSession, store_root: str, names: list[str] | None = None) -> list[str]:
@@ -192,9 +232,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="webtally.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["traffic", "audience", "totals", "sessions", "backfill",
                                         "log", "recent", "accounts", "sites", "visits", "reset",
-                                        "users-on-date"])
+                                        "users-on-date", *REPORTS])
     parser.add_argument("--tables", help="folder of input tables")
-    parser.add_argument("--input", help="input path (CSV line tables)")
+    parser.add_argument("--input", help="an export: a Parquet table of its lines, or with --raw its CSV files")
+    parser.add_argument("--raw", action="store_true", help="--input holds CSV files")
     parser.add_argument("--store", required=True, help="folder of stored tables")
     parser.add_argument("--days", help="half-open day range START:END (yyyy-mm-dd)")
     parser.add_argument("--day", help="one day (yyyy-mm-dd)")
@@ -213,11 +254,13 @@ def main(argv: list[str] | None = None) -> None:
                                                     args.first_only),
         "log": lambda: log_upsert_job(spark, args.tables, args.store),
         "recent": lambda: recent_log_job(spark, args.tables, args.store),
-        "accounts": lambda: load_accounts_job(spark, args.input, args.store),
-        "sites": lambda: load_sites_job(spark, args.input, args.store),
-        "visits": lambda: load_visits_job(spark, args.input, args.store, args.load_time),
+        "accounts": lambda: load_accounts_job(spark, args.input, args.store, args.raw),
+        "sites": lambda: load_sites_job(spark, args.input, args.store, args.raw),
+        "visits": lambda: load_visits_job(spark, args.input, args.store, args.load_time,
+                                          raw=args.raw),
         "reset": lambda: reset_tables(spark, args.store),
         "users-on-date": lambda: users_on_date_job(spark, args.tables, args.store, _day(args.day)),
+        **{name: lambda name=name: report_job(spark, name, args.tables, args.store) for name in REPORTS},
     }
     run[args.job]()
 

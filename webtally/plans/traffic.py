@@ -162,13 +162,14 @@ def dated_users(dated: DataFrame, day: int, date_col: str = "date") -> DataFrame
 
 
 def user_days(writes: DataFrame) -> DataFrame:
-    """Per user and day: ``userid, fsa, fsid, date, ck_new`` (first day of the pair).
+    """The last day of each login and user: ``userid, fsa, fsid, date, ck_new``.
 
-    One row per distinct ``(day, userid, fsa, fsid)``; ``ck_new`` is true on the
-    day the ``(fsa, fsid)`` pair was first seen.
+    One row per ``(userid, fsa, fsid)``, as a later day replaces an earlier one;
+    ``ck_new`` is true while that day is the first of the ``(fsa, fsid)`` pair.
     """
-    rows = writes.select(day_start("m_date").alias("day"), "userid", "fsa", "fsid").distinct()
-    first = F.min("day").over(Window.partitionBy("fsa", "fsid"))
+    day = day_start("m_date")
+    rows = writes.groupBy("userid", "fsa", "fsid").agg(F.max(day).alias("day"), F.min(day).alias("first"))
+    first = F.min("first").over(Window.partitionBy("fsa", "fsid"))
     return rows.select("userid", "fsa", "fsid",
                        F.date_from_unix_date((F.col("day") / F.lit(SECONDS_PER_DAY)).cast("int"))
                        .alias("date"),
@@ -236,7 +237,7 @@ def users_on_date(spark: SparkSession, tables_dir: str, day: int = DEFAULT_USERS
 
 
 def user_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-user daily table ``userid, fsa, fsid, date, ck_new``."""
+    """The last day of each login and user, and whether the user was new then."""
     return user_days(visit_log(spark, tables_dir, ["m_date", "userid", "fsa", "fsid"]))
 
 
@@ -328,5 +329,5 @@ USER_DAILY_SQL = """
 WITH rows AS (SELECT DISTINCT m_date - m_date % 86400 AS day, userid, fsa, fsid FROM visit_log)
 SELECT userid, fsa, fsid, DATE '1970-01-01' + (day // 86400)::INTEGER AS date,
        day = min(day) OVER (PARTITION BY fsa, fsid) AS ck_new
-FROM rows
+FROM rows QUALIFY row_number() OVER (PARTITION BY userid, fsa, fsid ORDER BY day DESC) = 1
 """
