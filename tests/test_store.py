@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from golden import DAY, DAY0, ROWS, golden_log, write_tables
 from webtally import jobs
 from webtally.schemas import DECLARED_TABLES
@@ -78,15 +80,11 @@ def test_cluster_settings_respect_submitted_values(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-def test_versions_roll_over_into_a_new_epoch(spark, scratch, monkeypatch):
-    import webtally.store as store_module
-
-    monkeypatch.setattr(store_module, "VERSIONS_PER_EPOCH", 2)
+def test_superseded_and_half_written_versions(spark, scratch):
     store = TableStore(spark, scratch)
     schema = "bucket int, config_browser string, browser_count bigint"
-    for n in range(5):
-        store.write_report("browser_events", spark.createDataFrame([(4, "x", n)], schema), tag=n)
-    assert [r["browser_count"] for r in store.read_report("browser_events").collect()] == [4]
-    assert store.current_tag("browser_events") == 4
-    import os
-    assert len(os.listdir(f"{scratch}/browser_events/_versions")) == 3
+    for n in range(6):
+        store.write_report("browser_events", spark.createDataFrame([(4, "x", n)], schema))
+    assert len(os.listdir(f"{scratch}/browser_events")) == 4  # of the older ones, those this store wrote are gone
+    os.makedirs(f"{scratch}/browser_events/v00000007-dead-")
+    assert [r["browser_count"] for r in store.read_report("browser_events").collect()] == [5]

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from golden import ROWS, golden_log
+from golden import DAY, DAY0, ROWS, golden_log, write_tables
 from support import rows_of
+from webtally import jobs as batch_jobs
 from webtally.operators import sessions
 from webtally.plans import audience, traffic
+from webtally.schemas import LOG, RECENT_LOG
 from webtally.store import TableStore
-from webtally.streaming import incremental, jobs
+from webtally.streaming import jobs, reports
 
 TRIGGER = {"availableNow": True}
 
@@ -37,115 +39,54 @@ def _same(a, b):
     assert rows_of(a.toPandas()) == rows_of(b.toPandas())
 
 
-def test_page_views_stream(spark, scratch):
-    store = _run(spark, scratch, jobs.stream_page_views, BATCHES)
-    _same(store.read_report("page_view_report"), traffic.page_views(golden_log(spark)))
+# Later writes: one replaces row 2's path and browser, one changes visitor a's first hit.
+REWRITES = [(12, 10, "-1", "a", "s1", "/pay", "Opera"), (13, 0, "-1", "a", "s1", "/x", "Opera")]
 
 
-def test_daily_users_stream_fills_empty_days(spark, scratch):
-    store = _run(spark, scratch, jobs.stream_daily_users, BATCHES)
-    expected = traffic.users_per_day(golden_log(spark)).selectExpr(
-        "CAST(0 AS INT) AS bucket", "day AS m_date", "users")
-    _same(jobs.read_daily_users(store), expected)
+def _expected(spark, rows):
+    """Each table and what batch plans give for it."""
+    log = golden_log(spark, rows)
+    counts = [("user_daily_report", traffic.users_per_day(log), "users", 0), ("newuser_daily_report", traffic.new_users_per_day(log), "newusers", 1)]
+    tables = {table: counted.selectExpr(f"{bucket} AS bucket", "day AS m_date", name) for table, counted, name, bucket in counts}
+    tables |= {"page_view_report": traffic.page_views(log), "session_overview": sessions.session_overview(log), "browser_events": audience.hits_per_browser(log)}
+    tables |= {spec.table: audience.daily_breakdown(log, spec) for spec in audience.DAILY_BREAKDOWNS}
+    return tables | {f"{spec.table}_total": audience.total_breakdown(log, spec) for spec in audience.TOTAL_BREAKDOWNS}
 
 
-def test_new_users_stream_moves_first_day_earlier(spark, scratch):
-    store = _run(spark, scratch, jobs.stream_new_users, BATCHES)
-    expected = traffic.new_users_per_day(golden_log(spark)).selectExpr(
-        "CAST(1 AS INT) AS bucket", "day AS m_date", "newusers")
-    _same(store.read_report("newuser_daily_report"), expected)
+def test_every_report_is_current_after_late_rows_replays_rewrites_and_restarts(spark, scratch):
+    store = _run(spark, scratch, reports.stream_reports, [*BATCHES, REWRITES, REWRITES])
+    for table, expected in _expected(spark, ROWS + REWRITES).items():
+        _same(store.read_report(table), expected)
 
 
-def test_sessions_stream(spark, scratch):
-    store = _run(spark, scratch, jobs.stream_sessions, BATCHES)
-    _same(store.read_report("session_overview"), sessions.session_overview(golden_log(spark)))
+def test_batch_jobs_and_streams_share_their_tables(spark, scratch):
+    folder, root = write_tables(spark, f"{scratch}/tables"), f"{scratch}/store"
+    store = TableStore(spark, root)
+    batch_jobs.traffic_job(spark, folder, root)
+    with pytest.raises(ValueError, match="Store the log first"):
+        _run(spark, scratch, reports.stream_reports, [REWRITES])
+    batch_jobs.log_upsert_job(spark, folder, root)
+    late = [(14, 5, "-1", "new", "n1", "/home", "Opera")]
+    _run(spark, scratch, reports.stream_reports, [late])
+    expected = _expected(spark, ROWS + REWRITES + late)  # the writes of the stream that stopped are still there to read
+    _same(store.read_report("page_view_report"), expected["page_view_report"])
+    batch_jobs.traffic_job(spark, folder, root, days=(DAY0, DAY0 + DAY))
+    day0, later = (store.read_report("page_view_report").where(c) for c in (f"m_date = {DAY0}", f"m_date > {DAY0}"))
+    _same(day0, traffic.page_views(golden_log(spark)).where(f"m_date = {DAY0}"))
+    _same(later, expected["page_view_report"].where(f"m_date > {DAY0}"))
 
 
-@pytest.mark.parametrize("job,table,batch", [
-    (jobs.stream_daily_audience, "daily_audience", audience.daily_audience),
-    (jobs.stream_total_audience, "total_audience", audience.total_audience),
-    (jobs.stream_browser_events, "browser_events", audience.hits_per_browser),
-])
-def test_audience_streams(spark, scratch, job, table, batch):
-    store = _run(spark, scratch, job, BATCHES)
-    _same(store.read_report(table), batch(golden_log(spark)))
+def test_a_new_checkpoint_ends_in_the_same_tables(spark, scratch):
+    store = _run(spark, scratch, lambda *a, trigger: reports.stream_reports(*a, ["page-views"], trigger), BATCHES)
+    stream = jobs.log_write_stream(spark, f"{scratch}/landing")
+    reports.stream_reports(stream, store, f"{scratch}/other", ["page-views"], TRIGGER).awaitTermination()
+    _same(store.read_report("page_view_report"), traffic.page_views(golden_log(spark)))
 
 
 def test_fanout_keeps_recent_days(spark, scratch):
     store = _run(spark, scratch, jobs.stream_fanout, BATCHES)
-    assert store.read_log(jobs.LOG, merged=True).count() == len(ROWS)
-    assert store.read_log(jobs.LOG).count() == len(ROWS) + len(BATCHES[-1])
-    store.compact_log(jobs.LOG, sorted({r["day"] for r in store.read_log(jobs.LOG).collect()}))
-    assert store.read_log(jobs.LOG).count() == len(ROWS)
-    recent = jobs.read_recent_log(store).collect()
-    assert sorted(r["seq"] for r in recent) == [11]
-
-
-# A later write that replaces row 2's path and browser, after everything else.
-REWRITE = [(12, 10, "-1", "a", "s1", "/pay", "Opera")]
-
-
-@pytest.mark.parametrize("job,reader,batch", [
-    (incremental.stream_page_views, incremental.read_page_views, traffic.page_views),
-    (incremental.stream_browser_events, lambda s: s.read_report("browser_events"),
-     audience.hits_per_browser),
-])
-def test_incremental_counts_retract_replaced_writes(spark, scratch, job, reader, batch):
-    store = _run(spark, scratch, job, BATCHES + [REWRITE, REWRITE])
-    _same(reader(store), batch(golden_log(spark, ROWS + REWRITE)))
-
-
-def test_incremental_daily_and_new_users(spark, scratch):
-    store = _run(spark, f"{scratch}/users", incremental.stream_daily_users, BATCHES)
-    _same(incremental.read_daily_users(store), traffic.users_per_day(golden_log(spark)).selectExpr(
-        "CAST(0 AS INT) AS bucket", "day AS m_date", "users"))
-    store = _run(spark, f"{scratch}/new", incremental.stream_new_users, BATCHES)
-    _same(incremental.read_new_users(store), traffic.new_users_per_day(golden_log(spark)).selectExpr(
-        "CAST(1 AS INT) AS bucket", "day AS m_date", "newusers"))
-
-
-def test_replayed_batch_is_applied_once(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store")
-    deltas = spark.createDataFrame([(1704067200, "/home", 1), (1704153600, "/cart", 2)],
-                                   "m_date bigint, location_path string, delta bigint")
-    for _ in range(2):
-        incremental.apply_deltas_by_day(store, "page_view_report", deltas,
-                                        ["m_date", "location_path"], "count", 7, 5)
-    assert sorted(r["count"] for r in incremental.read_page_views(store).collect()) == [1, 2]
-    totals = spark.createDataFrame([("Chrome", 1)], "config_browser string, delta bigint")
-    for _ in range(2):
-        incremental.apply_deltas(store, "browser_events", totals, ["config_browser"],
-                                 "browser_count", 7, 4)
-    assert [r["browser_count"] for r in store.read_report("browser_events").collect()] == [1]
-
-
-# A rewrite of visitor a's first key on day 0, which changes its kept hit.
-FIRST_KEY_REWRITE = [(13, 0, "-1", "a", "s1", "/x", "Opera")]
-
-
-@pytest.mark.parametrize("job,reader,batch", [
-    (incremental.stream_daily_audience, incremental.read_daily_audience, audience.daily_audience),
-    (incremental.stream_total_audience, lambda s: s.read_report("total_audience"),
-     audience.total_audience),
-])
-def test_incremental_audience(spark, scratch, job, reader, batch):
-    store = _run(spark, scratch, job, BATCHES + [FIRST_KEY_REWRITE, REWRITE])
-    _same(reader(store), batch(golden_log(spark, ROWS + FIRST_KEY_REWRITE + REWRITE)))
-
-
-def test_incremental_sessions(spark, scratch):
-    store = _run(spark, scratch, incremental.stream_sessions, BATCHES)
-    _same(incremental.read_sessions(store), sessions.session_overview(golden_log(spark)))
-
-
-def test_a_new_checkpoint_does_not_go_on_with_another_streams_table(spark, scratch):
-    """A second stream on the same store stops with an error and leaves the report as it was."""
-    from pyspark.errors import StreamingQueryException
-
-    store = _run(spark, f"{scratch}/one", incremental.stream_page_views, BATCHES)
-    before = sorted(map(tuple, incremental.read_page_views(store).collect()))
-    stream = jobs.log_write_stream(spark, f"{scratch}/one/landing")
-    query = incremental.stream_page_views(stream, store, f"{scratch}/other", trigger=TRIGGER)
-    with pytest.raises(StreamingQueryException, match="another stream"):
-        query.awaitTermination()
-    assert sorted(map(tuple, incremental.read_page_views(store).collect())) == before
+    assert store.read_log(LOG, merged=True).count() == len(ROWS)
+    assert store.read_log(LOG).count() == len(ROWS) + len(BATCHES[-1])
+    store.compact_log(LOG, sorted({r["day"] for r in store.read_log(LOG).collect()}))
+    assert store.read_log(LOG).count() == len(ROWS)
+    assert [r["seq"] for r in store.read_log(RECENT_LOG, merged=True).collect()] == [11]

@@ -29,9 +29,6 @@ def cluster_settings(input_bytes: int | None = None) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.parquet.filterPushdown": "true",
-        # Per-key streaming state (incremental reports) lives off-heap in RocksDB.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if input_bytes:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(input_bytes))

@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from webtally.config import apply_cluster_settings
 from webtally.operators import loaders
-from webtally.operators.counting import day_spine
-from webtally.operators.log import recent_days, stored_log
+from webtally.operators.counting import day_spine, span_spine
+from webtally.operators.log import recent_days, stored_log, with_day
 from webtally.operators.sessions import session_overview
 from webtally.plans import audience as aud
 from webtally.plans import traffic as trf
 from webtally.plans import visits as vis
 from webtally.plans.common import DayRange, visit_log
-from webtally.schemas import DECLARED_TABLES, SECONDS_PER_DAY, VISIT_LOG_COLUMNS
+from webtally.schemas import DECLARED_TABLES, LOG, RECENT_LOG, SECONDS_PER_DAY, VISIT_LOG_COLUMNS
 from webtally.sources.csv_exports import read_csv_lines
 from webtally.store import TableStore, work_root
 
@@ -60,17 +60,19 @@ def report_job(spark: SparkSession, report: str, tables_dir: str, store_root: st
     TableStore(spark, store_root).write_report(table, plan(spark, tables_dir))
 
 
-def _recomputed_days(spark: SparkSession, writes: DataFrame, days: DayRange | None) -> DataFrame:
-    return day_spine(spark, writes, days, name="m_date")
+def _recomputed_days(report: DataFrame, days: DayRange | None) -> DataFrame:
+    """The days of the range; without one, those from the first to the last of the recomputed ``report``."""
+    if days is not None:
+        return day_spine(report.sparkSession, report, days, name="m_date")
+    return span_spine(report, "m_date", "m_date", "m_date")
 
 
 def traffic_job(spark: SparkSession, tables_dir: str, store_root: str,
                 days: DayRange | None = None) -> None:
     """Daily users, new users and page views from one read of the log, each to its table."""
     store = TableStore(spark, store_root)
-    writes = visit_log(spark, tables_dir)
-    stacked = trf.traffic(writes, days).checkpoint()
-    spine = _recomputed_days(spark, writes.select("m_date"), days)
+    stacked = trf.traffic(visit_log(spark, tables_dir), days).checkpoint()
+    spine = _recomputed_days(stacked, days)
     store.replace_days("user_daily_report", stacked.where("bucket = 0").select(
         "bucket", "m_date", F.col("count").alias("users")), spine)
     store.replace_days("newuser_daily_report", stacked.where("bucket = 1").select(
@@ -79,23 +81,14 @@ def traffic_job(spark: SparkSession, tables_dir: str, store_root: str,
         "bucket", "m_date", "location_path", "count"), spine)
 
 
-def _unstacked(stacked: DataFrame, spec: aud.Breakdown, *group: str) -> DataFrame:
-    """One breakdown of a stacked audience report, under its own column names."""
-    dims = [F.col(source).alias(name) for source, (_, name) in
-            zip(("dimension", "dimension_code"), spec.dims, strict=False)]
-    return stacked.where(F.col("bucket") == spec.bucket).select(
-        "bucket", *group, *dims, F.col("count").alias(spec.count))
-
-
 def audience_job(spark: SparkSession, tables_dir: str, store_root: str,
                  days: DayRange | None = None) -> None:
     """The seven daily audience tables from one read of the log and one set of first hits."""
     store = TableStore(spark, store_root)
-    writes = visit_log(spark, tables_dir)
-    stacked = aud.daily_audience(writes, days).checkpoint()
-    spine = _recomputed_days(spark, writes.select("m_date"), days)
+    stacked = aud.daily_audience(visit_log(spark, tables_dir), days).checkpoint()
+    spine = _recomputed_days(stacked, days)
     for spec in aud.DAILY_BREAKDOWNS:
-        store.replace_days(spec.table, _unstacked(stacked, spec, "m_date"), spine)
+        store.replace_days(spec.table, aud.unstacked(stacked, spec, "m_date"), spine)
 
 
 def total_audience_job(spark: SparkSession, tables_dir: str, store_root: str) -> None:
@@ -104,7 +97,7 @@ def total_audience_job(spark: SparkSession, tables_dir: str, store_root: str) ->
     writes = visit_log(spark, tables_dir)
     stacked = aud.total_audience(writes).checkpoint()
     for spec in aud.TOTAL_BREAKDOWNS:
-        store.write_report(f"{spec.table}_total", _unstacked(stacked, spec))
+        store.write_report(f"{spec.table}_total", aud.unstacked(stacked, spec))
     store.write_report("browser_events", aud.hits_per_browser(writes))
 
 
@@ -115,8 +108,8 @@ def sessions_job(spark: SparkSession, tables_dir: str, store_root: str,
     writes = visit_log(spark, tables_dir, ["m_date", "userid", "fsa", "fsid"])
     if days is not None:
         writes = writes.where((F.col("m_date") >= days[0]) & (F.col("m_date") < days[1]))
-    store.replace_days("session_overview", session_overview(writes, timeout),
-                       _recomputed_days(spark, writes, days))
+    overview = session_overview(writes, timeout).checkpoint()
+    store.replace_days("session_overview", overview, _recomputed_days(overview, days))
 
 
 def backfill_page_views_job(spark: SparkSession, tables_dir: str, store_root: str,
@@ -124,12 +117,8 @@ def backfill_page_views_job(spark: SparkSession, tables_dir: str, store_root: st
     """Recompute and store the page-view report for every day of the range; returns the table."""
     store = TableStore(spark, store_root)
     writes = visit_log(spark, tables_dir, ["seq", "m_date", "userid", "fsa", "fsid", "location_path"])
-    if first_only:
-        rows = trf.first_day_page_views(writes)
-        store.upsert_report("page_view_report", rows, ["m_date", "location_path"])
-    else:
-        rows = trf.page_views(writes, days)
-        store.replace_days("page_view_report", rows, _recomputed_days(spark, writes, days))
+    rows = (trf.first_day_page_views(writes) if first_only else trf.page_views(writes, days)).checkpoint()
+    store.replace_days("page_view_report", rows, _recomputed_days(rows, None if first_only else days))
     return store.read_report("page_view_report")
 
 
@@ -152,17 +141,16 @@ def users_on_date_job(spark: SparkSession, tables_dir: str, store_root: str, day
 
 
 def log_upsert_job(spark: SparkSession, tables_dir: str, store_root: str,
-                   table: str = "fsa_log_visit") -> None:
+                   table: str = LOG) -> None:
     """Apply the raw log's writes to the keyed, day-partitioned log table."""
     TableStore(spark, store_root).upsert_log(table, visit_log(spark, tables_dir))
 
 
 def recent_log_job(spark: SparkSession, tables_dir: str, store_root: str,
-                   table: str = "fsa_log_past_twodate", days: int = 2) -> None:
+                   table: str = RECENT_LOG, days: int = 2) -> None:
     """Write the recent log (newest ``days`` days), replacing its older content."""
-    store = TableStore(spark, store_root)
     rows = stored_log(recent_days(visit_log(spark, tables_dir), days)).select(*VISIT_LOG_COLUMNS)
-    store.write_report(table, rows)
+    TableStore(spark, store_root).write_report(table, with_day(rows), partition_by="day")
 
 
 def _lines(spark: SparkSession, path: str, raw: bool) -> DataFrame:
@@ -183,7 +171,7 @@ def load_sites_job(spark: SparkSession, path: str, store_root: str, raw: bool =
 
 
 def load_visits_job(spark: SparkSession, path: str, store_root: str, m_date: int,
-                    table: str = "fsa_log_visit", raw: bool = False) -> None:
+                    table: str = LOG, raw: bool = False) -> None:
     """Upsert a visit export stamped ``m_date`` into the log table.
 
     Lines become writes ordered by their line id, after all stored writes of that
@@ -207,7 +195,7 @@ def reset_tables(spark: SparkSession, store_root: str, names: list[str] | None =
     names = list(DECLARED_TABLES) if names is None else names
     for name in names:
         schema, _key = DECLARED_TABLES[name]
-        if name == "fsa_log_visit":
+        if name == LOG:
             store.reset_log(name)
         else:
             store.write_report(name, spark.createDataFrame([], schema))

@@ -92,6 +92,14 @@ def stacked_breakdowns(kept: DataFrame, specs: tuple[Breakdown, ...],
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def unstacked(stacked: DataFrame, spec: Breakdown, *group: str) -> DataFrame:
+    """One breakdown of a stacked audience report, under its own column names."""
+    dims = [F.col(source).alias(name) for source, (_, name) in
+            zip(("dimension", "dimension_code"), spec.dims, strict=False)]
+    return stacked.where(F.col("bucket") == spec.bucket).select(
+        "bucket", *group, *dims, F.col("count").alias(spec.count))
+
+
 def daily_audience(writes: DataFrame, days: DayRange | None = None) -> DataFrame:
     """The seven daily breakdowns stacked: ``bucket, m_date, dimension, dimension_code, count``."""
     dims = sorted({src for spec in DAILY_BREAKDOWNS for src in spec.sources})

@@ -8,7 +8,9 @@ from webtally.functions.time import day_start
 from webtally.operators import ingest as ops
 from webtally.operators.log import stored_log
 from webtally.operators.sessions import session_overview
+from webtally.plans.audience import AUDIENCE_REPORTS_SQL
 from webtally.plans.common import as_int, hit_messages, visit_log
+from webtally.plans.traffic import TRAFFIC_REPORTS_SQL
 from webtally.schemas import HIT_COLUMNS, LOG_KEY
 
 
@@ -149,3 +151,11 @@ VISITOR_HISTORY_LOOKUP_SQL = _classified(True) + """
 )
 SELECT hits.seq, hits.fsa, stored.stored_hits FROM hits JOIN stored ON hits.fsa = stored.fsa
 """
+
+# The ten daily reports of the accepted messages: the reports' own SQL over the hits in place of the visit log.
+LIVE_REPORTS_SQL = _classified(True) + f"""
+, visit_log AS (SELECT * FROM hits)
+SELECT bucket, m_date, dimension, dimension_code, count FROM ({AUDIENCE_REPORTS_SQL})
+UNION ALL
+SELECT bucket, m_date, location_path, NULL, count FROM ({TRAFFIC_REPORTS_SQL})
+"""

@@ -14,6 +14,9 @@ SECONDS_PER_DAY = 86400
 # Key of the stored visit log: a later write (higher seq) to a key replaces it.
 LOG_KEY = ("m_date", "userid", "fsa", "fsid")
 
+# Stored tables of the visit log and of its newest days.
+LOG, RECENT_LOG = "fsa_log_visit", "fsa_log_past_twodate"
+
 # Columns of the stored visit log, in storage order.
 VISIT_LOG_COLUMNS = (
     "seq", "m_date", "userid", "fsa", "fsid", "idsite", "location_ipv4",

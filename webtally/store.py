@@ -1,21 +1,16 @@
 """Keyed Parquet tables: the visit log and the reports.
 
-Two layouts, both plain Parquet readable by any engine:
-
-* **Log tables** (large) are partitioned by ``day`` and written in one of two
-  ways. ``append_log`` appends a batch to its days (merge on read: readers
-  keep the latest write per key), which costs only the batch. ``upsert_log``
-  reads the day partitions its batch touches, merges them with the batch (per
-  key the highest ``seq`` wins), stages the merged rows under the store and
-  then overwrites just those partitions (dynamic partition overwrite); it also
-  serves ``compact_log``. Neither ever empties a day, so no partition ever
-  needs deleting.
-* **Report tables** (small aggregates) are versioned snapshots: each write
-  produces a complete new version folder, and a one-row entry in the table's
-  ``_versions`` folder makes it current once the data is committed. Replacing
-  whole days or keys is then an anti-join plus a union, and a reader never sees
-  a half-written report. Version entries sit in epoch folders of
-  ``VERSIONS_PER_EPOCH``, so the lookup cost does not grow with a stream's age.
+Two layouts, both plain Parquet:
+
+* **Tables by day**: the visit log and every per-day report. A write replaces whole
+  days (dynamic partition overwrite) or, for the log, appends a batch to its days;
+  readers then keep the latest write per key. A replaced day also gets one row of
+  nulls, so that a day that lost its rows is overwritten too; readers leave it out.
+* **Snapshots**: small tables without days. Each write is a complete new version.
+
+The current version is the newest folder that was written to its end, which Spark marks
+with ``_SUCCESS``; so a reader never sees a half-written version. Versions that a store
+object wrote and superseded itself are removed after ``KEPT_VERSIONS`` newer ones.
 
 A store is single-writer; several writers to one table need an external lock.
 """
@@ -24,22 +19,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from webtally.functions.time import day_start
 from webtally.operators.log import merge_writes, stored_log
 from webtally.schemas import LOG_KEY, VISIT_LOG_COLUMNS, VISIT_LOG_SCHEMA
 
-# Version entries are grouped in epoch folders so that finding the current
-# version reads at most this many small files, however long a stream has run.
-VERSIONS_PER_EPOCH = 1000
+KEPT_VERSIONS = 3
+# Files a day of an appended log may have before it is compacted.
+FILES_PER_DAY = 200
+# Partition column of per-day reports; the rows keep their own day column.
+REPORT_DAY = "report_day"
 
-_VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
-                                 T.StructField("folder", T.StringType(), False),
-                                 T.StructField("tag", T.LongType(), True)])
 _STORED_LOG_SCHEMA = T.StructType(list(VISIT_LOG_SCHEMA.fields) + [T.StructField("day", T.LongType(), True)])
 
 
@@ -59,29 +55,39 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` that were written to their end, oldest first."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
+    """Delete a folder this process created in the same run."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def same_key(a: DataFrame, b: DataFrame, key: Sequence[str]) -> Column:
+    """Join condition: equal in every column of ``key``, nulls included."""
+    return reduce(and_, [a[k].eqNullSafe(b[k]) for k in key])
+
+
+def days_frame(spark: SparkSession, days: Sequence[int | None], name: str = "m_date") -> DataFrame:
+    """A short list of days as a one-column DataFrame in one partition."""
+    values = F.array(*[F.lit(d).cast("bigint") for d in days]) if days else F.array().cast("array<bigint>")
+    return spark.range(0, 1, 1, 1).select(F.explode(values).alias(name))
+
+
 class TableStore:
     """A folder of keyed tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -123,13 +129,15 @@ class TableStore:
 
         The write costs only the batch itself. Readers that need one row per
         key use ``read_log(..., merged=True)``, which keeps the latest write
-        of each key, so replays and later writes need no rewrite here;
-        ``compact_log`` folds a day's writes down when reads should be cheaper.
+        of each key, so replays and later writes need no rewrite here. Days
+        that have gathered many small files are compacted.
         """
         batch = writes.select(*VISIT_LOG_COLUMNS).withColumn("day", day_start("m_date"))
         days = sorted(r[0] for r in batch.select("day").distinct().collect())
         if days:
             batch.write.mode("append").partitionBy("day").parquet(self._log_folder(name, create=True))
+            if len(self.read_log(name, days).inputFiles()) > FILES_PER_DAY * len(days):
+                self.compact_log(name, days)
         return days
 
     def compact_log(self, name: str, days: Sequence[int]) -> None:
@@ -147,128 +155,87 @@ class TableStore:
         days = sorted(r[0] for r in batch.select("day").distinct().collect())
         if not days:
             return []
-        existing = self.read_log(name, days)
-        merged = merge_writes(existing, batch, key)
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        merged.write.partitionBy("day").parquet(staging)
-        (self.spark.read.schema(_STORED_LOG_SCHEMA).parquet(staging)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self._log_folder(name, create=True)))
-        _remove_own_folder(self.spark, staging)
+        merged = merge_writes(self.read_log(name, days), batch, key)
+        self._overwrite_days(merged, "day", self._log_folder(name, create=True))
         return days
 
-    def upsert_by_day(self, name: str, rows: DataFrame, key: Sequence[str],
-                      day_col: str = "m_date") -> None:
-        """Upsert report rows by ``key`` into a table partitioned by ``day_col``.
-
-        Only the days the rows belong to are read and rewritten (staged, then a
-        dynamic partition overwrite). Meant for absolute values, so applying
-        the same rows twice leaves the same table.
-        """
-        days = sorted(r[0] for r in rows.select(day_col).distinct().collect())
-        if not days:
-            return
-        folder = self._log_folder(name, create=True)
-        incoming = rows.select(*rows.columns)
-        if _exists(self.spark, folder):
-            existing = (self.spark.read.schema(rows.schema).parquet(folder)
-                        .where(F.col(day_col).isin(days)).select(*rows.columns))
-            keys = incoming.select(*key)
-            cond = None
-            for k in key:
-                c = existing[k].eqNullSafe(keys[k])
-                cond = c if cond is None else cond & c
-            incoming = existing.join(keys, on=cond, how="left_anti").unionByName(incoming)
-        self.replace_by_day(name, incoming, day_col)
-
-    def replace_by_day(self, name: str, rows: DataFrame, day_col: str = "m_date") -> None:
-        """Make ``rows`` the whole content of the days they hold, in a table partitioned by day.
-
-        Days without rows in ``rows`` are left as they are.
-        """
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(day_col).parquet(staging)
-        (self.spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(day_col).parquet(self._log_folder(name, create=True)))
-        _remove_own_folder(self.spark, staging)
-
-    def read_by_day(self, name: str, schema: T.StructType) -> DataFrame | None:
-        """A day-partitioned report table, or None when absent."""
-        folder = self._log_folder(name)
-        if folder is None or not _exists(self.spark, folder):
-            return None
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+    @staticmethod
+    def _overwrite_days(rows: DataFrame, partition: str, folder: str) -> None:
+        """Replace the partitions that ``rows`` hold; these may come from the same table, as all are written before any is replaced."""
+        (rows.hint("rebalance", partition).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(folder))
 
     # ------------------------------------------------------------ report tables
 
-    def _current_version(self, name: str) -> tuple[int, str, int | None] | None:
-        epochs = sorted(n for n in _child_names(self.spark, f"{self.path(name)}/_versions")
-                        if n.startswith("epoch="))
-        if not epochs:
+    def _current_version(self, name: str) -> tuple[int, str, str | None] | None:
+        """Number, folder and partition column of the current version."""
+        versions = _complete_versions(self.spark, self.path(name))
+        if not versions:
             return None
-        versions = f"{self.path(name)}/_versions/{epochs[-1]}"
-        row = (self.spark.read.schema(_VERSIONS_SCHEMA).parquet(versions)
-               .agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version"),
-                    F.max_by("tag", "version").alias("tag"))
-               .first())
-        return row["version"], row["folder"], row["tag"]
-
-    def current_tag(self, name: str) -> int | None:
-        """The tag (for instance a micro-batch id) written with the current version."""
-        current = self._current_version(name)
-        return None if current is None else current[2]
+        number, _, partition = versions[-1][1:].split("-")
+        return int(number), versions[-1], partition or None
+
+    def has(self, name: str) -> bool:
+        """Whether the table was ever written."""
+        return self._current_version(name) is not None
 
-    def read_report(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The current version of a report table, or None (empty of ``schema``) when absent."""
+    def read_report(self, name: str, schema: T.StructType | None = None,
+                    days: Sequence[int] | None = None) -> DataFrame | None:
+        """A report table, or None (empty of ``schema``) when absent; of a table by day, optionally only ``days``."""
         current = self._current_version(name)
         if current is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path(name)}/{current[1]}")
+        rows = self.spark.read.parquet(f"{self.path(name)}/{current[1]}")
+        if current[2] != REPORT_DAY:
+            return rows
+        if days is not None:
+            rows = rows.where(F.col(REPORT_DAY).isin(list(days)))
+        return rows.drop(REPORT_DAY).dropna(how="all")
 
-    def write_report(self, name: str, rows: DataFrame, partition_by: str | None = None,
-                     tag: int | None = None) -> None:
-        """Write ``rows`` as the new current version of a report table.
+    def write_report(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Write ``rows`` as the new current version of a table.
 
         Each version gets a fresh folder, so a write that died half-way never
-        collides with the next one; the version entry (with its optional
-        ``tag``) is appended only after the data is committed, which makes the
-        data and its tag current together.
+        collides with the next one.
         """
         current = self._current_version(name)
         version = (current[0] if current else 0) + 1
-        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}-{partition_by or ''}"
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.parquet(f"{self.path(name)}/{folder}")
-        epoch = f"epoch={version // VERSIONS_PER_EPOCH:08d}"
-        (self.spark.createDataFrame([(version, folder, tag)], _VERSIONS_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.path(name)}/_versions/{epoch}"))
+        written = self._written.setdefault(name, [])
+        written.append(f"{self.path(name)}/{folder}")
+        while len(written) > KEPT_VERSIONS + 1:
+            _remove_own_folder(self.spark, written.pop(0))
 
-    def replace_days(self, name: str, rows: DataFrame, days: DataFrame,
+    def replace_days(self, name: str, rows: DataFrame, days: DataFrame | Sequence[int],
                      day_col: str = "m_date") -> None:
-        """Replace every row of the recomputed ``days`` (a one-column DataFrame) with ``rows``.
+        """Make ``rows`` the whole content of ``days`` (a list or a one-column DataFrame) in a table by day.
 
-        A recomputed day that now has no rows loses its stale rows.
+        Only those days are written, and one that now has no rows loses its stale
+        rows. A table that was a snapshot becomes one by day.
         """
-        current = self.read_report(name)
-        if current is None:
-            self.write_report(name, rows)
-            return
-        days = days.select(F.col(days.columns[0]).alias(day_col)).distinct()
-        kept = current.join(days, on=day_col, how="left_anti").select(*current.columns)
-        self.write_report(name, kept.unionByName(rows.select(*current.columns)))
+        def placed(report: DataFrame) -> DataFrame:
+            return report.withColumn(REPORT_DAY, day_start(day_col))
+
+        if not isinstance(days, DataFrame):
+            days = days_frame(self.spark, days)
+        emptied = days.select(F.col(days.columns[0]).alias(REPORT_DAY)).distinct()
+        content = placed(rows).unionByName(emptied, allowMissingColumns=True)
+        current = self._current_version(name)
+        if current is None or current[2] != REPORT_DAY:
+            start = placed(rows.limit(0) if current is None else self.read_report(name))
+            no_day = days_frame(self.spark, [None], REPORT_DAY)  # keeps the columns of a table without days
+            self.write_report(name, start.unionByName(no_day, allowMissingColumns=True), partition_by=REPORT_DAY)
+            current = self._current_version(name)
+        self._overwrite_days(content, REPORT_DAY, f"{self.path(name)}/{current[1]}")
 
     def upsert_report(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert new keys and overwrite existing ones; keys compare null-safely."""
+        """Insert new keys into a snapshot and overwrite existing ones; keys compare null-safely."""
         current = self.read_report(name)
         if current is None:
             self.write_report(name, rows)
             return
         incoming = rows.select(*current.columns)
-        keys = incoming.select(*key)
-        cond = None
-        for k in key:
-            c = current[k].eqNullSafe(keys[k])
-            cond = c if cond is None else cond & c
-        kept = current.join(keys, on=cond, how="left_anti")
+        kept = current.join(incoming, same_key(current, incoming, key), "left_anti")
         self.write_report(name, kept.unionByName(incoming))
