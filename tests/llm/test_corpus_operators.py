@@ -165,3 +165,13 @@ def test_mix_reaches_its_targets(spark):
     assert found.groupby("source")["weight"].sum()["hot"] / total == pytest.approx(0.5, abs=0.01)
     assert found.groupby("lang")["weight"].sum()["en"] / total == pytest.approx(0.8, abs=0.01)
     assert found["drawn"].mean() == pytest.approx(0.5, abs=0.05)
+
+
+def test_drawn_documents_have_the_target_shares(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "IF(id % 20 = 0, 'small', 'hot') AS source", "id % 30 + 1 AS n")
+    shares = {"source": spark.createDataFrame([("small", 0.2), ("hot", 0.8)], "source string, share double")}
+    found = mixed(docs, {"source": F.col("source")}, F.col("n"), shares=shares).select("doc_id", "mix.*").toPandas()
+    drawn = found["tokens"] * found["copies"]
+    assert drawn[found["source"] == "small"].sum() / drawn.sum() == pytest.approx(0.2, abs=0.01)
+    assert found["tokens"][found["drawn"]].sum() / found["tokens"].sum() == pytest.approx(0.9, abs=0.01)
+    assert (found["drawn"] == (found["copies"] > 0)).all()

@@ -1,8 +1,8 @@
 """Mixing of documents to target shares of tokens by source, language and topic.
 
 Documents that agree in all three form a cell. Iterative proportional fitting scales the cells' tokens to
-one set of target shares after the other until all hold. Documents are then drawn with probabilities in
-proportion to their cell's scale.
+one set of target shares after the other until all hold. Documents are then drawn in proportion to their
+cell's scale: some not at all, and those of parts that are to grow more than once.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def raked(cells: DataFrame, shares: dict[str, DataFrame], near: float = 1e-3, ro
 
 
 def _draw_scale(cells: DataFrame, keep: float) -> float:
-    """The factor on weight per token with which the share `keep` of all tokens is expected to be drawn."""
-    ratio = F.col("weight") / F.col("tokens")
+    """The factor on weight per token with which the share `keep` of all wanted tokens is expected to be drawn once or more."""
+    cells, ratio = cells.filter("weight > 0"), F.col("weight") / F.col("tokens")
     low, high = 1e-6, 1e6
     for _ in range(3):
         tried = [low * (high / low) ** (i / 40) for i in range(41)]
@@ -54,11 +54,14 @@ def _draw_scale(cells: DataFrame, keep: float) -> float:
 
 
 def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, id_col: str = "doc_id", shares: dict[str, DataFrame] | None = None, keep: float = 0.9, power: float = 0.7, seed: int = 0) -> DataFrame:
-    """`docs` with one column more, `mix`: the values of `columns`, `tokens`, `weight`, `probability` and whether the document is `drawn`.
+    """`docs` with one column more, `mix`: the values of `columns`, `tokens`, `weight`, `probability`, whether the document is `drawn` and its `copies`.
 
     columns: what is mixed, such as source, language and topic; nulls are a value of their own. shares: for each,
     a table of that column and its target `share`, by default the present shares raised to `power`. weight: how
-    many times a document counts in the target mix. keep: the share of tokens to draw; probabilities stop at 1.
+    many times a document counts in the target mix. copies: how many times it is drawn; only with each document
+    repeated so often do the drawn ones have the target shares. keep: the share of tokens to draw at least once. The
+    nearer it is to 1, and the further the targets are from the present shares, the more often small parts are repeated.
+    probability: that of being drawn at all.
     A document's draw depends on its id and `seed` alone, so repeated rows share it. Documents have one token at least.
     A column of `docs` named `mix` is replaced.
     """
@@ -69,9 +72,10 @@ def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, id_col: s
     weighted = raked(cells, shares)
     scale = _draw_scale(weighted, keep)
     ratio = F.col("weight") / F.col("tokens")
-    factors = written(weighted.select(*(F.col(c).alias(f"_{c}") for c in columns), ratio.alias("_weight"), F.least(ratio * scale, F.lit(1.0)).alias("_probability")))
+    factors = written(weighted.select(*(F.col(c).alias(f"_{c}") for c in columns), ratio.alias("_weight"), (ratio * scale).alias("_expected")))
     chance = F.xxhash64(F.lit(seed), F.col(id_col)) / F.lit(2.0**64) + 0.5
-    probability = F.coalesce("_probability", F.lit(0.0))  # a value without a target share is not wanted
-    mix = F.struct(*(F.col(f"mix.{c}") for c in columns), "mix.tokens", F.coalesce("_weight", F.lit(0.0)).alias("weight"), probability.alias("probability"), (chance < probability).alias("drawn"))
+    expected = F.coalesce("_expected", F.lit(0.0))  # a value without a target share is not wanted
+    copies = F.floor(expected) + (chance < expected - F.floor(expected)).cast("long")
+    mix = F.struct(*(F.col(f"mix.{c}") for c in columns), "mix.tokens", F.coalesce("_weight", F.lit(0.0)).alias("weight"), F.least(expected, F.lit(1.0)).alias("probability"), (copies > 0).alias("drawn"), copies.alias("copies"))
     same = reduce(lambda a, b: a & b, [F.col(f"mix.{c}") == F.col(f"_{c}") for c in columns])
-    return rows.join(factors, same, "left").withColumn("mix", mix).drop("_weight", "_probability", *(f"_{c}" for c in columns))
+    return rows.join(factors, same, "left").withColumn("mix", mix).drop("_weight", "_expected", *(f"_{c}" for c in columns))

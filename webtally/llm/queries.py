@@ -91,5 +91,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's weight and probability in a mix in which large sources, languages and topics count for less, and whether it is drawn."""
+    """Every document's weight and probability in a mix in which large sources, languages and topics count for less, and how many times it is drawn."""
     return mixed_documents(table(spark, folder, "documents")).select("doc_id", "mix.*")
