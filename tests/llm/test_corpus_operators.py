@@ -145,6 +145,15 @@ def test_identifiers_and_terms_that_disclose_them(spark):
     assert [rows[i].all_text for i in (10, 65, 66)] == [""] * 3 and rows[65].clean is None
 
 
+def test_terms_disclose_from_afar_and_without_the_identifier(spark):
+    # invented names and addresses
+    texts = [f"{'Gleamhook' if i < 9 else 'nobody'} {' '.join(words(i, 60))} {'write to g.h@mail.example' if i < 8 else ''}" for i in range(200)]
+    texts += [f"brindlewick {' '.join(words(300, 60))} b.w@mail.example"] * 9
+    rows = {r.doc_id: r.found for r in personal_data(documents(spark, texts)).select("doc_id", places(F.col("spans")).alias("found")).collect()}
+    assert all("term:0:9" in rows[i] for i in range(9))
+    assert not any("term" in rows[i] for i in range(200, 209))  # copies are one text, which proves nothing
+
+
 def test_models_find_held_out_labels(spark):
     texts = [" ".join(words(i, 60)) + (" nastyword" if i % 4 == 0 else "") for i in range(400)]
     texts = [t.replace(" ", "### ") if i % 5 == 0 else t for i, t in enumerate(texts)] + [None, ""]

@@ -1,9 +1,9 @@
 """Personal data in texts: identifiers by their form, and terms that give them away.
 
-Patterns find e-mail and IP addresses, card and phone numbers. A term near them is as good as the identifier itself
-if whoever reads it can tell the identifier. How much it tells is estimated from the corpus: the pointwise mutual
-information of term and identifier, against the information in the identifier. Terms that disclose more
-than an allowed share are found as well wherever they stand in a text with that identifier.
+Patterns find e-mail and IP addresses, card and phone numbers. A term is as good as the identifier itself
+if whoever reads it can tell the identifier. How much it tells is estimated from the texts of the corpus that hold
+them: the pointwise mutual information of term and identifier, against the information in the identifier. Terms that
+disclose more than an allowed share are found as well wherever they stand, also in texts without that identifier.
 
 Everything here is Spark column expressions and joins.
 """
@@ -23,8 +23,8 @@ KINDS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Letters and digits that make up a term, at least; and the characters on either side of an identifier in which terms are looked for.
-TERM, NEAR = r"[\p{L}\p{N}]{3,}", 60
+#: Letters and digits that make up a term, at least.
+TERM = r"[\p{L}\p{N}]{3,}"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -84,32 +84,42 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
 
 
-def disclosing_terms(found: DataFrame, texts: DataFrame, allowed: float, support: int) -> DataFrame:
-    """`id`, `terms`: for each text, the terms that disclose one of its identifiers.
+def _terms(text: Column, spans: Column) -> Column:
+    """The different terms of a text, in lower case, without those that are part of an identifier."""
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
+    add = lambda state, s: F.struct(F.concat(state.parts, F.array(F.substring(text, state.at + 1, F.greatest(s.start - state.at, F.lit(0))))).alias("parts"), F.greatest(state.at, s.end).alias("at"))
+    free = F.aggregate(spans, start, add, lambda s: F.concat_ws(" ", s.parts, F.substring(text, s.at + 1, F.char_length(text))))
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.when(F.size(spans) > 0, free).otherwise(text)), F.lit(TERM), F.lit(0)))
 
-    found: `id`, `text`, `base`; texts: `text` of the whole corpus. A term counts from `support` different
-    surroundings of the identifier on, so that copies of one passage prove nothing.
+
+def disclosing_terms(found: DataFrame, allowed: float) -> DataFrame:
+    """`id`, `terms`: for each text with such terms, those that disclose an identifier of any text.
+
+    found: `id`, `text`, `base` of the whole corpus. Texts with the same terms and identifiers are copies and count as one.
+    Of the texts in which a term and an identifier meet, one counts as chance alone would have it: a rare word beside
+    an identifier proves nothing, and the rarer the identifier, the fewer texts prove enough.
     """
-    spans = found.filter(F.size("base") > 0).select("id", "text", F.explode("base").alias("s"))
-    before = F.substring("text", F.greatest(F.col("s.start") - NEAR, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(NEAR)))
-    after = F.substring("text", F.col("s.end") + 1, F.lit(NEAR))
-    # words that the window cuts are left out
-    around = F.concat_ws(" ", F.regexp_replace(before, r"^[\p{L}\p{N}]+", ""), F.regexp_replace(after, r"[\p{L}\p{N}]+$", ""))
-    near = written(spans.select("id", F.xxhash64("s.kind", "s.value").alias("entity"), F.lower(around).alias("around")))
-    often = near.groupBy("entity").agg(F.count_distinct("id").alias("n_entity"), F.count_distinct("around").alias("n")).filter(F.col("n") >= support)
-    terms = near.join(often, "entity").select("id", "entity", "n_entity", "around", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term"))
-    joint = terms.groupBy("entity", "term").agg(F.count_distinct("id").alias("both"), F.count_distinct("around").alias("n"), F.first("n_entity").alias("n_entity"))
-    joint = written(joint.filter(F.col("n") >= support).drop("n"))
-
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    n_term = words.groupBy("term").agg(F.count("*").alias("n_term"))  # before the join, as common terms have many rows
-    total = texts.agg(F.count("*").alias("total"))
-    told = F.log(F.col("both") * F.col("total") / (F.col("n_entity") * F.col("n_term")))
-    telling = joint.join(n_term, "term").join(F.broadcast(total)).filter(told >= allowed * F.log(F.col("total") / F.col("n_entity"))).filter("total > n_entity")
-    return written(terms.join(telling.select("entity", "term"), ["entity", "term"]).groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms")))
-
-
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", allowed: float = 0.9, support: int = 3) -> DataFrame:
+    entities = F.array_distinct(F.transform("base", lambda s: F.xxhash64(s.kind, s.value)))
+    parts = written(found.select("id", entities.alias("entities"), _terms(F.col("text"), F.col("base")).alias("terms")).withColumn("copy", F.xxhash64("entities", "terms")))
+    copies = written(parts.groupBy("copy").agg(F.count("*").alias("copies")).filter("copies > 1"))
+    texts = parts.join(copies, "copy", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
+    number = F.round(F.sum("share"))  # of different texts
+    total = texts.agg(number.alias("total"))
+
+    often = texts.select("share", F.explode("entities").alias("entity")).groupBy("entity").agg(number.alias("n_entity")).filter("n_entity > 1")
+    where = written(parts.select("copy", F.explode("entities").alias("entity")).distinct().join(often, "entity"))
+    met = texts.join(where, "copy").select("entity", "n_entity", "share", F.explode("terms").alias("term"))
+    joint = written(met.groupBy("entity", "term").agg(number.alias("both"), F.first("n_entity").alias("n_entity")).filter("both > 1"))
+
+    n_term = texts.select("share", F.explode("terms").alias("term")).groupBy("term").agg(number.alias("n_term"))  # before the join, as common terms have many rows
+    chance = F.col("n_entity") / F.col("total")
+    told = F.log((F.col("both") - 1 + chance) / (F.col("n_term") * chance))
+    telling = joint.join(n_term, "term").join(F.broadcast(total)).filter(told >= -allowed * F.log(chance)).filter("total > n_entity")
+    telling = written(telling.select("term").distinct())
+    return written(parts.select("id", F.explode("terms").alias("term")).join(telling, "term").groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms")))
+
+
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", allowed: float = 0.9) -> DataFrame:
     """`docs` with two columns more: `base`, the identifiers of each text, and `spans`, these and the terms that disclose them.
 
     Spans are ordered by start, then kind; their places are in code points, `end` exclusive. allowed: the share of an
@@ -118,7 +128,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.withColumn("base", identifiers(text))
-    terms = disclosing_terms(docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("base", identifiers(F.col("text"))), docs.select(text.alias("text")), allowed, support)
+    terms = disclosing_terms(docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("base", identifiers(F.col("text"))), allowed)
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     placed = F.when(F.col("_terms").isNotNull(), matches(text, pattern)).otherwise(F.array().cast(_SPANS))
     free = F.filter(placed, lambda s: ~F.exists("base", lambda b: (b.start < s.end) & (s.start < b.end)))
