@@ -35,7 +35,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def to_target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn, some of them repeatedly, so that sources, languages and topics have their target shares."""
-    return mixed_documents(docs).withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).select(docs.columns)
+    return mixed_documents(docs, docs.columns).withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).select(docs.columns)
 
 
 def to_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from webtally.llm.near_copies import near_copies
 from webtally.llm.packing import first_fit_decreasing, packed
 from webtally.llm.privacy import personal_data, places, sanitised
 from webtally.llm.quality import quality_scores
+from webtally.llm.queries import mixed_documents
 from webtally.llm.token_counts import token_counts
 from webtally.llm.top_products import quantised, top_products
 from webtally.llm.toxicity import toxicity_scores
@@ -184,3 +185,11 @@ def test_drawn_documents_have_the_target_shares(spark):
     assert drawn[found["source"] == "small"].sum() / drawn.sum() == pytest.approx(0.2, abs=0.01)
     assert found["tokens"][found["drawn"]].sum() / found["tokens"].sum() == pytest.approx(0.9, abs=0.01)
     assert (found["drawn"] == (found["copies"] > 0)).all()
+
+
+def test_texts_without_spaces_weigh_their_tokens(spark):
+    texts = documents(spark, ["数据" * 300, "value\n" * 300, None]).selectExpr("*", "'a' AS source", "'zh' AS lang")
+    counted = {r.doc_id: r.n_tokens for r in token_counts(texts).collect()}
+    found = mixed_documents(texts, texts.columns)
+    assert found.columns == [*texts.columns, "mix"]
+    assert {r.doc_id: r.mix.tokens for r in found.collect()} == {0: counted[0], 1: counted[1], 2: 1} and min(counted[0], counted[1]) > 100

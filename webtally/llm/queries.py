@@ -12,7 +12,7 @@ from webtally.llm.near_copies import near_copies
 from webtally.llm.packing import packed
 from webtally.llm.privacy import KINDS, count_of, personal_data, places
 from webtally.llm.quality import quality_scores
-from webtally.llm.scratch import shared_folder
+from webtally.llm.scratch import shared_folder, written
 from webtally.llm.token_counts import token_counts
 from webtally.llm.top_products import quantised, top_products
 from webtally.llm.toxicity import toxicity_scores
@@ -82,14 +82,15 @@ def document_privacy(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(places(F.col("base")), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """Documents mixed by source, language and topic. No topic is given, so the kind of text stands for it."""
+def mixed_documents(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """The columns `kept` of documents mixed by source, language and topic. No topic is given, so the kind of text stands for it."""
     text = F.coalesce("text", F.lit(""))
     topic = F.when(text.contains(" | "), "table").when(F.char_length(text) < 500, "note").when(F.char_length(text) < 5000, "article").otherwise("long read")
-    words = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
-    return mixed(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}, words)
+    parts = docs.withColumn("mix", F.struct("source", "lang", topic.alias("topic")))
+    counted = written(token_counts(parts, carried=[*(c for c in kept if c != "doc_id"), "mix"]))
+    return mixed(counted, {c: F.col(f"mix.{c}") for c in ("source", "lang", "topic")}, F.col("n_tokens")).select(*kept, "mix")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight and probability in a mix in which large sources, languages and topics count for less, and how many times it is drawn."""
-    return mixed_documents(table(spark, folder, "documents")).select("doc_id", "mix.*")
+    return mixed_documents(table(spark, folder, "documents"), ["doc_id"]).select("doc_id", "mix.*")

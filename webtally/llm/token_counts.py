@@ -148,8 +148,8 @@ def _words(text: str) -> list[str]:
     return words
 
 
-def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text", limit: int = 1024) -> DataFrame:
-    """One row per row of `docs`: `id_col`, `n_bytes`, `n_tokens`, `over_limit` (more than `limit` tokens).
+def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text", limit: int = 1024, carried: list[str] | None = None) -> DataFrame:
+    """One row per row of `docs`: `id_col`, `n_bytes`, `n_tokens`, `over_limit` (more than `limit` tokens), and the columns `carried`.
 
     tokenizer: a byte-level BPE vocabulary in the JSON format of the `tokenizers` library, by default
     `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names. Counts are that library's, with no
@@ -162,8 +162,10 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
         tokenized = Tokenized(merges.value, len)
         for batch in batches:
             counts = [sum(c) for c in tokenized(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "n_bytes": batch.column("n_bytes"), "n_tokens": pa.array(counts, pa.int64())})
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in schema.names[:-1]), pa.array(counts, pa.int64())], schema.names)
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    return rows.mapInArrow(count, "id long, n_bytes long, n_tokens long").select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"), *(F.col(c).alias(f"_{i}") for i, c in enumerate(carried or [])))
+    schema = rows.drop("text").schema.add("n_tokens", "long")
+    found = rows.mapInArrow(count, schema)
+    return found.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), *(F.col(f"_{i}").alias(c) for i, c in enumerate(carried or [])))
