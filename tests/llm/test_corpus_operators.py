@@ -193,3 +193,9 @@ def test_texts_without_spaces_weigh_their_tokens(spark):
     found = mixed_documents(texts, texts.columns)
     assert found.columns == [*texts.columns, "mix"]
     assert {r.doc_id: r.mix.tokens for r in found.collect()} == {0: counted[0], 1: counted[1], 2: 1} and min(counted[0], counted[1]) > 100
+
+
+def test_other_versions_of_a_revisit_keep_their_payload(spark):
+    pages = spark.createDataFrame([(1, "u", "x" * 200), (2, "u", "x" * 200), (2, "u", "y" * 200)], "page_id long, url string, html string")
+    found = sorted((r.record_id, bytes(r.payload[:1]), r.record_type, r.refers_to) for r in archive_rows(pages).collect())
+    assert found == [("1", b"x", "response", None), ("2", b"x", "revisit", "1"), ("2", b"y", "response", None)]

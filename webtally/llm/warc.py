@@ -152,11 +152,12 @@ def read_archives(files: DataFrame, split: int = 8 << 20) -> DataFrame:
 def archive_rows(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html", least: int = 100) -> DataFrame:
     """Rows for `write_archives`: pages whose payload of `least` bytes or more an earlier id also has become revisits of it.
 
-    Null bodies are empty payloads. Rows that repeat an id are archived each.
+    Null bodies are empty payloads. Rows that repeat an id are archived each, with the payload where only another of them is a copy.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("uri"), F.encode(F.coalesce(F.col(body_col), F.lit("")), "UTF-8").alias("payload"))
-    digests = rows.filter(F.octet_length("payload") >= least).select("id", F.unhex(F.sha2("payload", 256)).alias("digest"))
+    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= least, F.unhex(F.sha2("payload", 256))))
+    digests = rows.filter("digest IS NOT NULL").select("id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    revisits = digests.join(firsts, "digest").filter("id != first").select("id", "first").distinct()
+    revisits = digests.join(firsts, "digest").filter("id != first").select("id", "digest", "first").distinct()
     kind: Column = F.when(F.col("first").isNull(), "response").otherwise("revisit")
-    return rows.join(revisits, "id", "left").select(F.col("id").cast("string").alias("record_id"), kind.alias("record_type"), F.col("first").cast("string").alias("refers_to"), "uri", "payload")
+    return rows.join(revisits, ["id", "digest"], "left").select(F.col("id").cast("string").alias("record_id"), kind.alias("record_type"), F.col("first").cast("string").alias("refers_to"), "uri", "payload")
