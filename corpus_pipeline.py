@@ -12,7 +12,7 @@ from webtally.llm.near_copies import near_copies
 from webtally.llm.packing import packed
 from webtally.llm.privacy import personal_data, sanitised
 from webtally.llm.queries import TOXICITY, mixed_documents, toxicity_labels
-from webtally.llm.scratch import shared_folder
+from webtally.llm.scratch import shared_folder, written
 from webtally.llm.toxicity import toxicity_scores
 
 
@@ -23,8 +23,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near-copies."""
-    return docs.join(near_copies(docs).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group of near-copies, once. Rows without an id all stay."""
+    repeated = written(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id"))
+    once = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    single = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return single.union(once).join(near_copies(docs).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

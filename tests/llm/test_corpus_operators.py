@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_copies
 from webtally.llm.components import components
 from webtally.llm.fingerprints import compared_versions
 from webtally.llm.mixing import mixed
@@ -199,3 +200,9 @@ def test_other_versions_of_a_revisit_keep_their_payload(spark):
     pages = spark.createDataFrame([(1, "u", "x" * 200), (2, "u", "x" * 200), (2, "u", "y" * 200)], "page_id long, url string, html string")
     found = sorted((r.record_id, bytes(r.payload[:1]), r.record_type, r.refers_to) for r in archive_rows(pages).collect())
     assert found == [("1", b"x", "response", None), ("2", b"x", "revisit", "1"), ("2", b"y", "response", None)]
+
+
+def test_repeated_rows_leave_one_document(spark):
+    text = " ".join(words(7, 40))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "another text"), (None, text), (None, text)], "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in without_copies(spark, docs, "").collect()) == [0, 0, 1, 3]
