@@ -14,7 +14,7 @@ from corpus_pipeline import without_copies
 from webtally.llm.components import components
 from webtally.llm.fingerprints import compared_versions
 from webtally.llm.mixing import mixed
-from webtally.llm.near_copies import near_copies
+from webtally.llm.near_copies import _likely, near_copies
 from webtally.llm.packing import first_fit_decreasing, packed
 from webtally.llm.privacy import personal_data, places, sanitised
 from webtally.llm.quality import quality_scores
@@ -206,3 +206,9 @@ def test_repeated_rows_leave_one_document(spark):
     text = " ".join(words(7, 40))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "another text"), (None, text), (None, text)], "doc_id long, text string")
     assert sorted(r.doc_id or 0 for r in without_copies(spark, docs, "").collect()) == [0, 0, 1, 3]
+
+
+def test_pairs_with_two_fifths_of_a_sketch_are_compared(spark):
+    sketches = spark.createDataFrame([(1, list(range(48))), (2, [*range(14), *range(100, 134)]), (3, [*range(0, 44, 2), *range(50, 76)])], "id long, sketch array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    assert [tuple(r) for r in _likely(pairs, sketches, 48).collect()] == [(1, 3)]

@@ -116,7 +116,7 @@ def _links_in_block(sets: list[np.ndarray], side: np.ndarray, low: int, k: int,
             runs = mixed(runs + s[i : i + len(runs)])
         earlier.append(runs[s[: len(runs)].view(np.int64) < low])
     least = np.minimum(np.minimum.outer(n, n), k)
-    wanted = (2 * _in_common(sketches) >= least) & (_in_common(earlier) == 0)
+    wanted = (5 * _in_common(sketches) >= 2 * least) & (_in_common(earlier) == 0)
     wanted &= 100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n)
     if side.any() and not side.all():
         wanted &= side[:, None] != side[None, :]
@@ -160,11 +160,11 @@ def _short_list_pairs(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, k: int) -> DataFrame:
-    """Pairs whose union's sketch is at least half shared, six deviations below a similarity of 0.8."""
+    """Pairs whose union's sketch is at least two fifths shared, almost seven deviations below a similarity of 0.8."""
     sides = [sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"s{x}")) for x in "ab"]
     union = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, k)
     shared = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
-    return pairs.join(sides[0], "a").join(sides[1], "b").filter(2 * shared >= F.size(union)).select("a", "b")
+    return pairs.join(sides[0], "a").join(sides[1], "b").filter(5 * shared >= 2 * F.size(union)).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
