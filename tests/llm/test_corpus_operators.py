@@ -212,3 +212,9 @@ def test_pairs_with_two_fifths_of_a_sketch_are_compared(spark):
     sketches = spark.createDataFrame([(1, list(range(48))), (2, [*range(14), *range(100, 134)]), (3, [*range(0, 44, 2), *range(50, 76)])], "id long, sketch array<long>")
     pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
     assert [tuple(r) for r in _likely(pairs, sketches, 48).collect()] == [(1, 3)]
+
+
+def test_identical_pieces_are_dealt_to_all_groups(spark):
+    docs = spark.range(20_000).selectExpr("CAST(NULL AS long) AS doc_id", "'' AS text")
+    sizes = packed(docs).groupBy(F.expr("sequence_id DIV 4294967296")).count().toPandas()["count"]
+    assert len(sizes) == 3 and sizes.max() < 8000

@@ -70,14 +70,15 @@ def packed(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
     document ends with `end_id`, so null and empty texts are one token long. Repeated rows are packed
     each for itself; a null id stays null. Other columns of `docs` are left out.
     """
-    pieces = stored(token_pieces(docs, tokenizer, id_col, text_col, room, end_id))
+    # the stored number deals out identical pieces too
+    pieces = stored(token_pieces(docs, tokenizer, id_col, text_col, room, end_id).withColumn("number", F.monotonically_increasing_id()))
     groups = pieces.count() // GROUP + 1
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
         bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), room)
-        return rows.assign(sequence_id=rows["part"] * 2**32 + bins, offset=offsets).drop(columns="part")
+        return rows.assign(sequence_id=rows["part"] * 2**32 + bins, offset=offsets).drop(columns=["part", "number"])
 
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", "number"), F.lit(groups)))
     found = dealt.groupBy("part").applyInPandas(pack, f"{_PIECES}, sequence_id long, offset long")
     return found.withColumnRenamed("doc_id", id_col)
