@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables of a folder: `documents`, `embeddings`, `pages`, `labels`."""
+"""The corpus operators applied to the tables of a folder: `documents`, `embeddings`, `pages`, `labels`, `benchmark`."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webtally.llm.adaptive_rules import rule_verdicts
+from webtally.llm.lexical_search import ranked
 from webtally.llm.mixing import mixed
 from webtally.llm.near_copies import near_copies
 from webtally.llm.packing import packed
@@ -17,6 +19,7 @@ from webtally.llm.token_counts import token_counts
 from webtally.llm.top_products import quantised, top_products
 from webtally.llm.toxicity import toxicity_scores
 from webtally.llm.warc import archive_rows, read_archives, write_archives
+from webtally.llm.whitening import fit_whitening
 
 #: The order in which toxicity is judged.
 TOXICITY = ["toxic_english", "toxic_other", "toxic"]
@@ -94,3 +97,23 @@ def mixed_documents(docs: DataFrame, kept: list[str]) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight and probability in a mix in which large sources, languages and topics count for less, and how many times it is drawn."""
     return mixed_documents(table(spark, folder, "documents"), ["doc_id"]).select("doc_id", "mix.*")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are kept by rules whose thresholds follow the texts of their language and source."""
+    found = rule_verdicts(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lines", "failed")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 main directions of all, a row for each, with what the directions explain."""
+    vectors = table(spark, folder, "embeddings")
+    fit = fit_whitening(vectors, "vec_id", "embedding")
+    explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
+    rows = fit.apply(vectors, "vec_id", "embedding").select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that come closest to each benchmark item in their words, to see which items the corpus gives away."""
+    return ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

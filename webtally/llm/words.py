@@ -49,7 +49,7 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def _slices(data: bytes) -> Iterator[bytes]:
+def slices(data: bytes) -> Iterator[bytes]:
     """`data` in slices of about a megabyte that end at white space, to bound the arrays made from one."""
     at = 0
     while len(data) - at > _SLICE:
@@ -65,7 +65,7 @@ def _slices(data: bytes) -> Iterator[bytes]:
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash for each word, in order; none for null or empty text."""
     found = []
-    for part in _slices((text or "").encode("utf-8", "surrogatepass").lower()):
+    for part in slices((text or "").encode("utf-8", "surrogatepass").lower()):
         codes = np.frombuffer(part, np.uint8)
         word = np.concatenate(([False], ~_SPACE[codes], [False]))
         edges = np.flatnonzero(word[1:] != word[:-1])
