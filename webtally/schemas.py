@@ -61,17 +61,6 @@ HIT_JSON_REQUIRED_KEYS = (
 COUNTRY_KEYS = ("country_code", "country_name")
 CITY_KEYS = ("city",)
 
-# Every leaf is read as text: a JSON number or boolean keeps its JSON spelling.
-HIT_JSON_SCHEMA = T.StructType(
-    [T.StructField("userId", T.StringType(), True)]
-    + [T.StructField(k, T.StringType(), True)
-       for k in HIT_JSON_REQUIRED_KEYS if k not in ("country", "city")]
-    + [T.StructField("country", T.StructType(
-        [T.StructField(k, T.StringType(), True) for k in COUNTRY_KEYS]), True),
-       T.StructField("city", T.StructType(
-           [T.StructField(k, T.StringType(), True) for k in CITY_KEYS]), True)]
-)
-
 # Headerless CSV exports, fields by position.
 ACCOUNT_FIELDS = ("login", "password", "alias", "email", "date_registered")
 SITE_FIELDS = ("idsite", "url", "name", "login")
