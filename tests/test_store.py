@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from golden import DAY, DAY0, ROWS, golden_log, write_tables
 from webtally import jobs
 from webtally.schemas import DECLARED_TABLES
@@ -88,3 +90,30 @@ def test_superseded_and_half_written_versions(spark, scratch):
     assert len(os.listdir(f"{scratch}/browser_events")) == 4  # of the older ones, those this store wrote are gone
     os.makedirs(f"{scratch}/browser_events/v00000007-dead-")
     assert [r["browser_count"] for r in store.read_report("browser_events").collect()] == [5]
+
+
+def test_a_writer_that_stops_halfway_leaves_all_days_as_they_were(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    store.upsert_log("log", golden_log(spark))
+    store.replace_days("views", golden_log(spark).select("m_date", "location_path"), [DAY0])
+    before = sorted(store.read_log("log").collect()), sorted(store.read_report("views").collect(), key=str)
+
+    def stop(*_):
+        raise OSError("the writer stopped here, after all rows were written")
+
+    monkeypatch.setattr(type(store._files), "put", stop)
+    for write in (lambda: store.upsert_log("log", golden_log(spark, [(20, 1, "-1", "z", "z1", "/new", "Opera")])),
+                  lambda: store.replace_days("views", golden_log(spark, []).select("m_date", "location_path"), [DAY0, DAY0 + DAY])):
+        with pytest.raises(OSError, match="stopped here"):
+            write()
+    later = TableStore(spark, scratch)
+    assert (sorted(later.read_log("log").collect()), sorted(later.read_report("views").collect(), key=str)) == before
+
+
+def test_replaced_days_are_removed_once_no_recent_version_lists_them(spark, scratch):
+    store = TableStore(spark, scratch)
+    for n in range(7):
+        days = [DAY0, DAY0 + DAY] if n == 0 else [DAY0]
+        store.replace_days("views", spark.createDataFrame([(d, n) for d in days], "m_date bigint, n int"), days)
+    assert {(r["m_date"], r["n"]) for r in store.read_report("views").collect()} == {(DAY0, 6), (DAY0 + DAY, 0)}
+    assert len(os.listdir(f"{scratch}/views")) == 5  # four recent versions, and the first one for its second day

@@ -1,28 +1,28 @@
 """Keyed Parquet tables: the visit log and the reports.
 
-Two layouts, both plain Parquet:
+Every write makes a new version of its table: a folder with the rows it brings, and a commit
+file that lists the files of the whole table, part by part, old ones included.
 
-* **Tables by day**: the visit log and every per-day report. A write replaces whole
-  days (dynamic partition overwrite) or, for the log, appends a batch to its days;
-  readers then keep the latest write per key. A replaced day also gets one row of
-  nulls, so that a day that lost its rows is overwritten too; readers leave it out.
-* **Snapshots**: small tables without days. Each write is a complete new version.
+* **Tables by day** (the log, per-day reports) and **by key** replace or extend only the
+  parts that a write touches; readers of an appended table merge its rows.
+* **Snapshots** have a single part, replaced whole.
 
-The current version is the newest folder that was written to its end, which Spark marks
-with ``_SUCCESS``; so a reader never sees a half-written version. Versions that a store
-object wrote and superseded itself are removed after ``KEPT_VERSIONS`` newer ones.
+Readers take the newest version that has a commit file. It is put in place by a rename once
+all rows are written, so whenever a writer stops, all parts stay as they were before. Files
+that a store object wrote itself are removed when the last ``KEPT_VERSIONS`` versions before the current one no longer list them.
 
 A store is single-writer; several writers to one table need an external lock.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -31,10 +31,11 @@ from webtally.operators.log import merge_writes, stored_log
 from webtally.schemas import LOG_KEY, VISIT_LOG_COLUMNS, VISIT_LOG_SCHEMA
 
 KEPT_VERSIONS = 3
-# Files a day of an appended log may have before it is compacted.
-FILES_PER_DAY = 200
-# Partition column of per-day reports; the rows keep their own day column.
-REPORT_DAY = "report_day"
+# Files a part of an appended table may have before it is compacted.
+FILES_PER_PART = 200
+# Partition columns that readers don't see: the rows keep their own day or key columns.
+REPORT_DAY, KEY_BUCKET = "report_day", "key_bucket"
+KEY_BUCKETS = 64
 
 _STORED_LOG_SCHEMA = T.StructType(list(VISIT_LOG_SCHEMA.fields) + [T.StructField("day", T.LongType(), True)])
 
@@ -47,27 +48,50 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+@dataclass
+class Version:
+    """What a commit file says. Paths are relative to the table's folder."""
 
+    number: int
+    name: str
+    schema: T.StructType
+    #: The column that tells parts apart, and each part's folders by its value; a snapshot has one part.
+    by: str | None
+    parts: dict[str, list[str]]
+    #: The version of the log that a report was computed from, where a stream keeps it current.
+    reflects: str | None = None
 
-def _complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders under ``path`` that were written to their end, oldest first."""
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    return sorted(status.getPath().getParent().getName() for status in found or [])
 
+class _Files:
+    """Small files and folders in whatever file system holds the store."""
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._io = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+        self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self, pattern: str) -> list[str]:
+        return sorted(s.getPath().toString() for s in self._system.globStatus(self._path(pattern)) or [])
+
+    def read(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def put(self, path: str, text: str) -> None:
+        """Write a file that appears with all of its text or not at all."""
+        begun = self._path(f"{path}.begun")
+        stream = self._system.create(begun, True)
+        stream.write(text.encode())
+        stream.close()
+        if not self._system.rename(begun, self._path(path)):
+            raise OSError(f"can't put {path} in place")
+
+    def remove_own(self, path: str) -> None:
+        """Delete a folder that this process created in the same run."""
+        self._system.delete(self._path(path), True)
 
 
 def same_key(a: DataFrame, b: DataFrame, key: Sequence[str]) -> Column:
@@ -81,154 +105,186 @@ def days_frame(spark: SparkSession, days: Sequence[int | None], name: str = "m_d
     return spark.range(0, 1, 1, 1).select(F.explode(values).alias(name))
 
 
+def key_bucket(*key: str) -> Column:
+    """The part of a table by key that holds a row."""
+    return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
+
+
 class TableStore:
     """A folder of keyed tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: dict[str, list[str]] = {}
+        self._files = _Files(spark, self.root)
+        self._made: dict[str, set[str]] = {}
+        self._recent: dict[str, list[Version]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # ------------------------------------------------------------ log tables
-    # A log table is a sequence of generations (see ``reset_log``); the current
-    # generation is a day-partitioned Parquet folder.
+    # ------------------------------------------------------------ versions
 
-    def _log_folder(self, name: str, create: bool = False) -> str | None:
-        current = self._current_version(name)
-        if current is None:
-            if not create:
-                return None
-            self.reset_log(name)
-            current = self._current_version(name)
-        return f"{self.path(name)}/{current[1]}"
+    def current(self, name: str) -> Version | None:
+        """The newest version of a table that was committed."""
+        commits = self._files.names(f"{self.path(name)}/v=*/_commit")
+        if not commits:
+            return None
+        folder = commits[-1].split("/")[-2]
+        told = json.loads(self._files.read(commits[-1]))
+        return Version(int(folder[2:].split("-")[0]), folder, T.StructType.fromJson(told["schema"]), told["by"], told["parts"], told["reflects"])
+
+    def next_name(self, name: str) -> str:
+        """A folder name for the table's next version."""
+        current = self.current(name)
+        return f"v={(current.number if current else 0) + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _commit(self, name: str, rows: DataFrame, by: str | None = None, replaced: Sequence[object] | None = None,
+                extend: bool = False, reflects: str | None = None, folder: str | None = None) -> Version:
+        """Write ``rows`` as a new version of a table.
+
+        They replace the whole table; with ``replaced``, only those parts and the ones they hold; with ``extend``, nothing.
+        """
+        folder = folder or self.next_name(name)
+        current = self.current(name)
+        target = f"{self.path(name)}/{folder}"
+        if by:
+            rows.hint("rebalance", by).write.partitionBy(by).parquet(target)
+            brought = {p.split("=")[-1]: [f"{folder}/{p.split('/')[-1]}"] for p in self._files.names(f"{target}/{by}=*")}
+        else:
+            rows.write.parquet(target)
+            brought = {"": [folder]}
+        parts = dict(brought)
+        if current and current.by == by and (extend or replaced is not None):
+            gone = {str(value) for value in replaced or []}
+            for value, folders in current.parts.items():
+                if extend and value in brought:
+                    parts[value] = folders + brought[value]
+                elif value not in gone and value not in brought:
+                    parts[value] = folders
+        version = Version(int(folder[2:].split("-")[0]), folder, rows.schema, by, parts, reflects)
+        self._files.put(f"{target}/_commit", json.dumps({"schema": rows.schema.jsonValue(), "by": by, "parts": parts, "reflects": reflects}))
+        self._forget(name, version, {path for folders in brought.values() for path in folders})
+        return version
+
+    def _forget(self, name: str, version: Version, paths: set[str]) -> None:
+        """Remove what this store wrote and no recent version lists."""
+        recent = self._recent[name] = [*self._recent.get(name, []), version][-KEPT_VERSIONS - 1:]
+        listed = {path for v in recent for folders in v.parts.values() for path in folders}
+        held = {path.split("/")[0] for path in listed} | {v.name for v in recent}
+        made = self._made.setdefault(name, set())
+        made |= paths | {version.name}
+        for path in sorted(made):
+            if path not in listed and path not in held:
+                self._files.remove_own(f"{self.path(name)}/{path}")
+                made.discard(path)
+
+    def _rows(self, name: str, version: Version, values: Sequence[object] | None = None) -> DataFrame:
+        """The rows of a version, optionally only of some parts."""
+        wanted = version.parts.keys() if values is None else [str(v) for v in values if str(v) in version.parts]
+        paths = [f"{self.path(name)}/{folder}" for value in wanted for folder in version.parts[value]]
+        if not paths:
+            return self.spark.createDataFrame([], version.schema)
+        rows = self.spark.read.schema(version.schema).option("basePath", self.path(name)).parquet(*paths)
+        return rows.select(*version.schema.names)
+
+    # ------------------------------------------------------------ log tables
 
     def reset_log(self, name: str) -> None:
-        """Start an empty generation of a log table; earlier generations are left as they are."""
-        self.write_report(name, self.spark.createDataFrame([], _STORED_LOG_SCHEMA), partition_by="day")
+        """Make a log table empty."""
+        self._commit(name, self.spark.createDataFrame([], _STORED_LOG_SCHEMA), "day")
 
     def read_log(self, name: str, days: Sequence[int] | None = None,
                  merged: bool = False) -> DataFrame:
-        """A day-partitioned log table (empty when absent), optionally pruned to ``days``.
+        """A log table by day (empty when absent), optionally only ``days``.
 
         ``merged`` keeps only the latest write of each key, for tables filled
         with ``append_log``.
         """
-        path = self._log_folder(name)
-        if path is None or not _exists(self.spark, path):
+        version = self.current(name)
+        if version is None:
             return self.spark.createDataFrame([], _STORED_LOG_SCHEMA)
-        df = self.spark.read.schema(_STORED_LOG_SCHEMA).parquet(path)
-        if days is not None:
-            df = df.where(F.col("day").isin(list(days)))
-        return stored_log(df) if merged else df
+        rows = self._rows(name, version, days)
+        return stored_log(rows) if merged else rows
 
-    def append_log(self, name: str, writes: DataFrame) -> list[int]:
-        """Append log writes to their day partitions (merge on read); returns the touched days.
+    def append_log(self, name: str, writes: DataFrame, folder: str | None = None) -> list[int]:
+        """Append log writes to their days (merge on read); returns the touched days.
 
         The write costs only the batch itself. Readers that need one row per
         key use ``read_log(..., merged=True)``, which keeps the latest write
-        of each key, so replays and later writes need no rewrite here. Days
-        that have gathered many small files are compacted.
+        of each key, so replays and later writes need no rewrite here. Rows are sorted by visitor, so
+        that a search for a few of them skips most pages. Days that have gathered many small files are compacted.
         """
         batch = writes.select(*VISIT_LOG_COLUMNS).withColumn("day", day_start("m_date"))
         days = sorted(r[0] for r in batch.select("day").distinct().collect())
         if days:
-            batch.write.mode("append").partitionBy("day").parquet(self._log_folder(name, create=True))
-            if len(self.read_log(name, days).inputFiles()) > FILES_PER_DAY * len(days):
-                self.compact_log(name, days)
+            version = self._commit(name, batch.sortWithinPartitions("day", "fsa"), "day", extend=True, folder=folder)
+            full = [day for day in days if len(version.parts[str(day)]) > FILES_PER_PART]
+            if full and folder is None:
+                self.compact_log(name, full)
         return days
 
     def compact_log(self, name: str, days: Sequence[int]) -> None:
-        """Rewrite the given day partitions with one row per key (the latest write)."""
-        self.upsert_log(name, self.read_log(name, days).select(*VISIT_LOG_COLUMNS))
+        """Rewrite the given days with one row per key (the latest write)."""
+        self._commit(name, self.read_log(name, days, merged=True), "day", replaced=days)
 
     def upsert_log(self, name: str, writes: DataFrame, key: Sequence[str] = LOG_KEY) -> list[int]:
         """Upsert log writes by key (highest ``seq`` wins); returns the touched days.
 
-        Only the touched day partitions are read and rewritten. The touched
-        days are a short list (one entry per UTC day in the batch), which also
-        gives static partition pruning on the read.
+        Only the touched days are read and rewritten. They are a short list
+        (one entry per UTC day in the batch).
         """
         batch = writes.select(*VISIT_LOG_COLUMNS).withColumn("day", day_start("m_date"))
         days = sorted(r[0] for r in batch.select("day").distinct().collect())
-        if not days:
-            return []
-        merged = merge_writes(self.read_log(name, days), batch, key)
-        self._overwrite_days(merged, "day", self._log_folder(name, create=True))
+        if days:
+            self._commit(name, merge_writes(self.read_log(name, days), batch, key), "day", replaced=days)
         return days
 
-    @staticmethod
-    def _overwrite_days(rows: DataFrame, partition: str, folder: str) -> None:
-        """Replace the partitions that ``rows`` hold; these may come from the same table, as all are written before any is replaced."""
-        (rows.hint("rebalance", partition).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(folder))
+    # ------------------------------------------------------------ tables by key
 
-    # ------------------------------------------------------------ report tables
+    def append_keyed(self, name: str, rows: DataFrame, key: Sequence[str], reflects: str | None = None, anew: bool = False) -> int:
+        """Append rows to a table in ``KEY_BUCKETS`` parts by key, or with ``anew`` replace it; returns the most files that a part has."""
+        version = self._commit(name, rows.withColumn(KEY_BUCKET, key_bucket(*key)), KEY_BUCKET, extend=not anew, reflects=reflects)
+        return max(map(len, version.parts.values()), default=0)
 
-    def _current_version(self, name: str) -> tuple[int, str, str | None] | None:
-        """Number, folder and partition column of the current version."""
-        versions = _complete_versions(self.spark, self.path(name))
-        if not versions:
-            return None
-        number, _, partition = versions[-1][1:].split("-")
-        return int(number), versions[-1], partition or None
+    def read_keyed(self, name: str, schema: T.StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Rows of a table by key, optionally only those of some ``key_bucket`` values; empty of ``schema`` when absent."""
+        version = self.current(name)
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self._rows(name, version, buckets).drop(KEY_BUCKET)
+
+    # ------------------------------------------------------------ report tables
 
     def has(self, name: str) -> bool:
         """Whether the table was ever written."""
-        return self._current_version(name) is not None
+        return self.current(name) is not None
 
     def read_report(self, name: str, schema: T.StructType | None = None,
                     days: Sequence[int] | None = None) -> DataFrame | None:
         """A report table, or None (empty of ``schema``) when absent; of a table by day, optionally only ``days``."""
-        current = self._current_version(name)
-        if current is None:
+        version = self.current(name)
+        if version is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(f"{self.path(name)}/{current[1]}")
-        if current[2] != REPORT_DAY:
-            return rows
-        if days is not None:
-            rows = rows.where(F.col(REPORT_DAY).isin(list(days)))
-        return rows.drop(REPORT_DAY).dropna(how="all")
-
-    def write_report(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Write ``rows`` as the new current version of a table.
-
-        Each version gets a fresh folder, so a write that died half-way never
-        collides with the next one.
-        """
-        current = self._current_version(name)
-        version = (current[0] if current else 0) + 1
-        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}-{partition_by or ''}"
-        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(f"{self.path(name)}/{folder}")
-        written = self._written.setdefault(name, [])
-        written.append(f"{self.path(name)}/{folder}")
-        while len(written) > KEPT_VERSIONS + 1:
-            _remove_own_folder(self.spark, written.pop(0))
+        return self._rows(name, version, days if version.by == REPORT_DAY else None).drop(REPORT_DAY)
+
+    def write_report(self, name: str, rows: DataFrame, partition_by: str | None = None, reflects: str | None = None) -> None:
+        """Write ``rows`` as the whole content of a table."""
+        self._commit(name, rows, partition_by, reflects=reflects)
 
     def replace_days(self, name: str, rows: DataFrame, days: DataFrame | Sequence[int],
-                     day_col: str = "m_date") -> None:
+                     day_col: str = "m_date", reflects: str | None = None) -> None:
         """Make ``rows`` the whole content of ``days`` (a list or a one-column DataFrame) in a table by day.
 
         Only those days are written, and one that now has no rows loses its stale
         rows. A table that was a snapshot becomes one by day.
         """
-        def placed(report: DataFrame) -> DataFrame:
-            return report.withColumn(REPORT_DAY, day_start(day_col))
-
-        if not isinstance(days, DataFrame):
-            days = days_frame(self.spark, days)
-        emptied = days.select(F.col(days.columns[0]).alias(REPORT_DAY)).distinct()
-        content = placed(rows).unionByName(emptied, allowMissingColumns=True)
-        current = self._current_version(name)
-        if current is None or current[2] != REPORT_DAY:
-            start = placed(rows.limit(0) if current is None else self.read_report(name))
-            no_day = days_frame(self.spark, [None], REPORT_DAY)  # keeps the columns of a table without days
-            self.write_report(name, start.unionByName(no_day, allowMissingColumns=True), partition_by=REPORT_DAY)
-            current = self._current_version(name)
-        self._overwrite_days(content, REPORT_DAY, f"{self.path(name)}/{current[1]}")
+        if isinstance(days, DataFrame):
+            days = [r[0] for r in days.distinct().collect()]  # one number a day
+        current = self.current(name)
+        if current is not None and current.by != REPORT_DAY:
+            self._commit(name, self.read_report(name).withColumn(REPORT_DAY, day_start(day_col)), REPORT_DAY)
+        self._commit(name, rows.withColumn(REPORT_DAY, day_start(day_col)), REPORT_DAY, replaced=days, reflects=reflects)
 
     def upsert_report(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert new keys into a snapshot and overwrite existing ones; keys compare null-safely."""
