@@ -58,7 +58,7 @@ class Version:
     #: The column that tells parts apart, and each part's folders by its value; a snapshot has one part.
     by: str | None
     parts: dict[str, list[str]]
-    #: The version of the log that a report was computed from, where a stream keeps it current.
+    #: The content of the log that a report shows, where a stream keeps it current; of a compacted log, its own content.
     reflects: str | None = None
 
 
@@ -134,19 +134,24 @@ class TableStore:
         told = json.loads(self._files.read(commits[-1]))
         return Version(int(folder[2:].split("-")[0]), folder, T.StructType.fromJson(told["schema"]), told["by"], told["parts"], told["reflects"])
 
-    def next_name(self, name: str) -> str:
-        """A folder name for the table's next version."""
-        current = self.current(name)
-        return f"v={(current.number if current else 0) + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def content(self, name: str) -> str | None:
+        """Names the content of a log table: the version that last changed it, which compaction doesn't."""
+        version = self.current(name)
+        return version and (version.reflects or version.name)
+
+    def reflects(self, name: str) -> str | None:
+        """The content of the log that a report was last kept current with."""
+        version = self.current(name)
+        return version and version.reflects
 
     def _commit(self, name: str, rows: DataFrame, by: str | None = None, replaced: Sequence[object] | None = None,
-                extend: bool = False, reflects: str | None = None, folder: str | None = None) -> Version:
+                extend: bool = False, reflects: str | None = None) -> Version:
         """Write ``rows`` as a new version of a table.
 
         They replace the whole table; with ``replaced``, only those parts and the ones they hold; with ``extend``, nothing.
         """
-        folder = folder or self.next_name(name)
         current = self.current(name)
+        folder = f"v={(current.number if current else 0) + 1:08d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path(name)}/{folder}"
         if by:
             rows.hint("rebalance", by).write.partitionBy(by).parquet(target)
@@ -207,7 +212,7 @@ class TableStore:
         rows = self._rows(name, version, days)
         return stored_log(rows) if merged else rows
 
-    def append_log(self, name: str, writes: DataFrame, folder: str | None = None) -> list[int]:
+    def append_log(self, name: str, writes: DataFrame) -> list[int]:
         """Append log writes to their days (merge on read); returns the touched days.
 
         The write costs only the batch itself. Readers that need one row per
@@ -218,15 +223,15 @@ class TableStore:
         batch = writes.select(*VISIT_LOG_COLUMNS).withColumn("day", day_start("m_date"))
         days = sorted(r[0] for r in batch.select("day").distinct().collect())
         if days:
-            version = self._commit(name, batch.sortWithinPartitions("day", "fsa"), "day", extend=True, folder=folder)
+            version = self._commit(name, batch.sortWithinPartitions("day", "fsa"), "day", extend=True)
             full = [day for day in days if len(version.parts[str(day)]) > FILES_PER_PART]
-            if full and folder is None:
+            if full:
                 self.compact_log(name, full)
         return days
 
     def compact_log(self, name: str, days: Sequence[int]) -> None:
         """Rewrite the given days with one row per key (the latest write)."""
-        self._commit(name, self.read_log(name, days, merged=True), "day", replaced=days)
+        self._commit(name, self.read_log(name, days, merged=True), "day", replaced=days, reflects=self.content(name))
 
     def upsert_log(self, name: str, writes: DataFrame, key: Sequence[str] = LOG_KEY) -> list[int]:
         """Upsert log writes by key (highest ``seq`` wins); returns the touched days.

@@ -1,149 +1,214 @@
 """Reports kept current while log writes stream in.
 
-A micro-batch is first added to the stored log. Then every report is computed again, by the
-same plans as in batch jobs, for the days that the batch touches, and replaces those days
-in its table. So late rows, replays, later writes to a key and a new checkpoint all end in the
-same tables, and a batch job can repair a day at any time. A batch reads only the log
-partitions of its days; a longer trigger interval reads them less often.
-
-What isn't bound to a day is kept by the day it began: users by their first day and visitors
-by the day of their first hit. A batch moves only those that it finds earlier.
+A micro-batch changes only what its own visitors add to a report. So their stored hits of the days
+that the batch touches are read once, and every report is computed for them twice, by the same plans as in batch
+jobs: without the batch and with it. The difference is added to the stored counts. Late rows, replays and later
+writes to a key need no rules of their own: a write that is already stored makes no difference.
+
+What isn't bound to a day is kept by key in ``KEY_BUCKETS`` parts, of which a batch reads those of its own keys:
+users by their first second, and visitors by all writes of their first second, from which another first hit follows if one of them is replaced.
+
+Each report's table names the content of the log that it reflects. If that isn't the current one, as after a
+failure between two tables, a batch job or a new set of reports, the report is computed anew from the whole log.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from webtally.functions.time import day_start
 from webtally.operators.counting import span_spine
-from webtally.operators.log import stored_log
 from webtally.operators.sessions import session_overview
-from webtally.operators.visitors import daily_pairs, first_hits
+from webtally.operators.visitors import daily_pairs
 from webtally.plans import audience as aud
 from webtally.plans import traffic as trf
-from webtally.schemas import LOG
-from webtally.store import TableStore, days_frame, same_key
-from webtally.streaming.jobs import run_batches, store_messages
+from webtally.schemas import LOG, VISIT_LOG_COLUMNS
+from webtally.store import FILES_PER_PART, REPORT_DAY, TableStore, days_frame, key_bucket, same_key
+from webtally.streaming.jobs import keep_recent, run_batches, sorted_messages
 
 FIRST_SEEN, FIRST_HITS = "first_seen", "first_hits"
+# So many visitors are named in the search of the log, which then skips pages without them; more are joined only.
+NAMED_VISITORS = 1000
+
+
+@dataclass
+class Change:
+    """What a batch changes: the writes of its visitors in its days ``before`` it and ``after`` it."""
+
+    store: TableStore
+    batch: DataFrame
+    before: DataFrame
+    after: DataFrame
+    days: list[int]
+    #: The content of the log with the batch, and whether reports are computed anew from it.
+    reflects: str
+    anew: bool
+
+    def stored(self, table: str, schema: T.StructType) -> DataFrame:
+        """A report's rows of the touched days."""
+        return self.store.spark.createDataFrame([], schema) if self.anew else self.store.read_report(table, schema, self.days)
+
+    def put(self, table: str, rows: DataFrame, days: Sequence[int] | None = None) -> None:
+        """Replace a report's touched days."""
+        if self.anew:
+            self.store.write_report(table, rows.withColumn(REPORT_DAY, day_start("m_date")), REPORT_DAY, self.reflects)
+        else:
+            self.store.replace_days(table, rows, self.days if days is None else days, reflects=self.reflects)
+
+    def put_totals(self, table: str, stored: DataFrame, difference: DataFrame, count: str) -> None:
+        """Add a difference to a report without days."""
+        self.store.write_report(table, added(stored, difference, count), reflects=self.reflects)
+
+
+def difference(before: DataFrame, after: DataFrame, count: str = "count") -> DataFrame:
+    """How ``count`` changes for each combination of the other columns."""
+    return added(before.withColumn(count, -F.col(count)), after, count)
+
+
+def added(one: DataFrame, other: DataFrame, count: str = "count") -> DataFrame:
+    """The sums of two tables of counts, without those that are 0."""
+    keys = [c for c in one.columns if c != count]
+    return (one.unionByName(other).groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+            .where(F.col(count) != 0).select(*one.columns))
+
+
+def _put_by_day(change: Change, table: str, by_day: DataFrame, count: str, bucket: int) -> None:
+    """Add a difference (``day`` and ``count``) to a table with one row per day, and a 0 for each day up to them that has none."""
+    schema = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("m_date", T.LongType()), T.StructField(count, T.LongType())])
+    stored = change.store.spark.createDataFrame([], schema) if change.anew else change.store.read_report(table, schema)
+    changes = by_day.select(F.lit(bucket).alias("bucket"), F.col("day").alias("m_date"), count)
+    every = stored.select("m_date").union(days_frame(change.store.spark, change.days))
+    zeros = span_spine(every, "m_date", "m_date", "m_date").select(F.lit(bucket).alias("bucket"), "m_date", F.lit(0).cast("bigint").alias(count))
+    rows = stored.unionByName(changes).unionByName(zeros).groupBy("bucket", "m_date").agg(F.sum(count).cast("bigint").alias(count)).checkpoint()
+    same = rows.join(stored, ["bucket", "m_date", count], "left_anti") if not change.anew else rows
+    change.put(table, same, [r[0] for r in same.select("m_date").collect()])
 
 
-def _replace_counts(store: TableStore, table: str, counts: DataFrame, value: str, bucket: int, days: Sequence[int]) -> None:
-    """Replace the counts (``day`` and ``value``) of ``days``, and add a 0 for each day up to them that has no row yet.
-
-    These tables have one row per day, so their days are a short list.
-    """
-    known = store.read_report(table, "m_date bigint").select("m_date")
-    touched = days_frame(store.spark, days)
-    spine = span_spine(known.union(touched), "m_date", "m_date", "m_date")
-    due = [r[0] for r in spine.join(known, "m_date", "left_anti").union(touched).distinct().collect()]
-    every = days_frame(store.spark, due)
-    rows = every.join(counts.withColumnRenamed("day", "m_date"), "m_date", "left").select(
-        F.lit(bucket).cast("int").alias("bucket"), "m_date", F.coalesce(value, F.lit(0)).cast("bigint").alias(value))
-    store.replace_days(table, rows, due)
-
-
-def keep_earliest(store: TableStore, table: str, found: DataFrame, key: Sequence[str]) -> list[int]:
-    """Keep in ``table`` (by day) the earliest row of each ``key``; returns the days whose rows may have changed.
-
-    found: for each key its earliest row, by ``m_date``, of the days that are computed again.
-    """
-    found = found.checkpoint()
-    stored = store.read_report(table, found.schema)
-    known = stored.select(*key, day_start("m_date").alias("_stored"))
-    changed = (found.join(known, same_key(found, known, key), "left")
-               .where(F.col("_stored").isNull() | (F.col("_stored") >= day_start(found["m_date"])))
-               .select(*[found[c] for c in found.columns], "_stored").checkpoint())
-    days = [r[0] for r in changed.select(F.explode(F.array(day_start("m_date"), "_stored")).alias("day"))
-            .where("day IS NOT NULL").distinct().collect()]
-    if days:
-        there = store.read_report(table, found.schema, days)
-        kept = there.join(changed, same_key(there, changed, key), "left_anti")
-        store.replace_days(table, kept.unionByName(changed.drop("_stored")), days)
-    return days
-
-
-def page_views(store: TableStore, writes: DataFrame, days: list[int]) -> None:
+def page_views(change: Change) -> None:
     """``page_view_report``."""
-    store.replace_days("page_view_report", trf.page_views(writes), days)
+    before, after = trf.page_views(change.before), trf.page_views(change.after)
+    change.put("page_view_report", added(change.stored("page_view_report", after.schema), difference(before, after)))
 
 
-def daily_users(store: TableStore, writes: DataFrame, days: list[int]) -> None:
+def daily_users(change: Change) -> None:
     """``user_daily_report``."""
-    users = daily_pairs(writes).groupBy("day").agg(F.count("*").alias("users"))
-    _replace_counts(store, "user_daily_report", users, "users", 0, days)
+    before, after = (daily_pairs(writes).groupBy("day").agg(F.count("*").alias("users")) for writes in (change.before, change.after))
+    _put_by_day(change, "user_daily_report", difference(before, after, "users"), "users", 0)
 
 
-def new_users(store: TableStore, writes: DataFrame, days: list[int]) -> None:
+def _of_keys(change: Change, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a table by key that belong to the keys of ``rows``."""
+    if change.anew:
+        return change.store.spark.createDataFrame([], rows.schema)
+    buckets = [r[0] for r in rows.select(key_bucket(*key)).distinct().collect()]
+    stored, keys = change.store.read_keyed(table, rows.schema, buckets), rows.select(*key).distinct()
+    return stored.join(keys, same_key(stored, keys, key), "left_semi")
+
+
+def _earliest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of each key's first second, once."""
+    first = rows.groupBy(*key).agg(F.min("m_date").alias("m_date"))
+    return rows.join(first, same_key(rows, first, [*key, "m_date"]), "left_semi").distinct()
+
+
+def _keep_earliest(change: Change, table: str, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add to a table by key what comes first in ``rows``; returns its rows of these keys before and after."""
+    before = _earliest(_of_keys(change, table, rows, key), key).checkpoint()
+    after = _earliest(before.unionByName(rows), key).checkpoint()
+    files = change.store.append_keyed(table, after.exceptAll(before), key, change.reflects, change.anew)
+    if files > FILES_PER_PART:
+        change.store.append_keyed(table, _earliest(change.store.read_keyed(table, rows.schema), key), key, change.reflects, anew=True)
+    return before, after
+
+
+def new_users(change: Change) -> None:
     """``first_seen``, each user's first second, and ``newuser_daily_report``."""
-    firsts = writes.groupBy("fsa", "fsid").agg(F.min("m_date").alias("m_date"))
-    changed = sorted({*days, *keep_earliest(store, FIRST_SEEN, firsts, ["fsa", "fsid"])})
-    counts = (store.read_report(FIRST_SEEN, days=changed).groupBy(day_start("m_date").alias("day"))
-              .agg(F.count("*").alias("newusers")))
-    _replace_counts(store, "newuser_daily_report", counts, "newusers", 1, changed)
+    found = change.batch.groupBy("fsa", "fsid").agg(F.min("m_date").alias("m_date"))
+    firsts = _keep_earliest(change, FIRST_SEEN, found, ["fsa", "fsid"])
+    before, after = (rows.groupBy(day_start("m_date").alias("day")).agg(F.count("*").alias("newusers")) for rows in firsts)
+    _put_by_day(change, "newuser_daily_report", difference(before, after, "newusers"), "newusers", 1)
 
 
-def sessions(store: TableStore, writes: DataFrame, days: list[int]) -> None:
-    """``session_overview``, open sessions included."""
-    store.replace_days("session_overview", session_overview(writes), days)
+def sessions(change: Change) -> None:
+    """``session_overview`` of the batch's visitors, open sessions included."""
+    overview, visitors = session_overview(change.after), change.batch.select("fsa").distinct()
+    stored = change.stored("session_overview", overview.schema)
+    change.put("session_overview", stored.join(visitors, same_key(stored, visitors, ["fsa"]), "left_anti").unionByName(overview))
 
 
-def daily_audience(store: TableStore, writes: DataFrame, days: list[int]) -> None:
+def daily_audience(change: Change) -> None:
     """The seven daily audience tables."""
-    stacked = aud.daily_audience(writes).checkpoint()
+    changes = difference(aud.daily_audience(change.before), aud.daily_audience(change.after)).checkpoint()
     for spec in aud.DAILY_BREAKDOWNS:
-        store.replace_days(spec.table, aud.unstacked(stacked, spec, "m_date"), days)
-
-
-def total_audience(store: TableStore, writes: DataFrame, days: list[int]) -> None:
-    """``first_hits``, each visitor's first hit, and the four all-time audience tables."""
-    columns = [*dict.fromkeys(["fsa", "m_date", *(c for spec in aud.TOTAL_BREAKDOWNS for c in spec.sources)])]
-    firsts = first_hits(writes.drop("day"), per_day=False).select(*columns)
-    changed = keep_earliest(store, FIRST_HITS, firsts, ["fsa"])
-    if changed:
-        hits = store.read_report(FIRST_HITS, days=changed).withColumn("day", day_start("m_date"))
-        by_day = aud.stacked_breakdowns(hits, aud.TOTAL_BREAKDOWNS).withColumnRenamed("day", "m_date")
-        store.replace_days("first_hits_counts", by_day, changed)
-    totals = (store.read_report("first_hits_counts").groupBy("bucket", "dimension", "dimension_code")
-              .agg(F.sum("count").alias("count")).checkpoint())
+        rows = aud.unstacked(changes, spec, "m_date")
+        change.put(spec.table, added(change.stored(spec.table, rows.schema), rows, spec.count))
+
+
+def total_audience(change: Change) -> None:
+    """``first_hits``, all writes of each visitor's first second, and the four all-time audience tables."""
+    columns = [*dict.fromkeys(["seq", "m_date", "userid", "fsa", "fsid", *(c for spec in aud.TOTAL_BREAKDOWNS for c in spec.sources)])]
+    before, after = _keep_earliest(change, FIRST_HITS, change.batch.select(*columns), ["fsa"])
+    changes = difference(aud.total_audience(before), aud.total_audience(after)).checkpoint()
     for spec in aud.TOTAL_BREAKDOWNS:
-        store.write_report(f"{spec.table}_total", aud.unstacked(totals, spec))
-
-
-def browser_events(store: TableStore, writes: DataFrame, days: list[int]) -> None:
-    """``browser_events``, summed from a table of its counts by day."""
-    by_day = (stored_log(writes).groupBy(day_start("m_date").alias("m_date"), "config_browser")
-              .agg(F.count("*").alias("browser_count")))
-    store.replace_days("browser_events_by_day", by_day, days)
-    totals = (store.read_report("browser_events_by_day").groupBy("config_browser")
-              .agg(F.sum("browser_count").alias("browser_count")))
-    store.write_report("browser_events", totals.select(F.lit(4).cast("int").alias("bucket"), "config_browser", "browser_count"))
-
-
-#: What a stream can keep current. Each function gets the stored writes of the days it computes again.
-REPORTS: dict[str, Callable[[TableStore, DataFrame, list[int]], None]] = {
-    "page-views": page_views,
-    "daily-users": daily_users,
-    "new-users": new_users,
-    "sessions": sessions,
-    "daily-audience": daily_audience,
-    "total-audience": total_audience,
-    "browser-events": browser_events,
-}
-_TABLES = ("page_view_report", "user_daily_report", "newuser_daily_report", "session_overview", "browser_events",
-           *(spec.table for spec in aud.DAILY_BREAKDOWNS), *(f"{spec.table}_total" for spec in aud.TOTAL_BREAKDOWNS))
+        rows, table = aud.unstacked(changes, spec), f"{spec.table}_total"
+        change.put_totals(table, change.stored(table, rows.schema), rows, spec.count)
 
 
-def refresh(store: TableStore, days: list[int], reports: Sequence[str] = tuple(REPORTS)) -> None:
-    """Compute ``reports`` again for ``days`` of the stored log."""
-    if days:
-        writes = store.read_log(LOG, days)
-        for report in reports:
-            REPORTS[report](store, writes, days)
+def browser_events(change: Change) -> None:
+    """``browser_events``."""
+    before, after = aud.hits_per_browser(change.before), aud.hits_per_browser(change.after)
+    change.put_totals("browser_events", change.stored("browser_events", after.schema), difference(before, after, "browser_count"), "browser_count")
+
+
+#: What a stream can keep current, and the tables that it writes. Those by key come last, so that they are complete if the first is.
+REPORTS: dict[str, tuple[Callable[[Change], None], tuple[str, ...]]] = {
+    "page-views": (page_views, ("page_view_report",)),
+    "daily-users": (daily_users, ("user_daily_report",)),
+    "new-users": (new_users, ("newuser_daily_report", FIRST_SEEN)),
+    "sessions": (sessions, ("session_overview",)),
+    "daily-audience": (daily_audience, tuple(spec.table for spec in aud.DAILY_BREAKDOWNS)),
+    "total-audience": (total_audience, (*(f"{spec.table}_total" for spec in aud.TOTAL_BREAKDOWNS), FIRST_HITS)),
+    "browser-events": (browser_events, ("browser_events",)),
+}
+_TABLES = tuple(table for _, tables in REPORTS.values() for table in tables)
+
+
+def _visitors_writes(store: TableStore, batch: DataFrame, days: list[int]) -> DataFrame:
+    """The stored writes of a batch's visitors in ``days``."""
+    visitors = batch.select("fsa").distinct()
+    stored = store.read_log(LOG, days)
+    named = [r[0] for r in visitors.limit(NAMED_VISITORS + 1).collect()]
+    if len(named) <= NAMED_VISITORS and None not in named:
+        stored = stored.where(F.col("fsa").isin(named))
+    return stored.join(visitors, same_key(stored, visitors, ["fsa"]), "left_semi").select(*VISIT_LOG_COLUMNS)
+
+
+def refresh(store: TableStore, writes: DataFrame, reports: Sequence[str] = tuple(REPORTS)) -> None:
+    """Add log writes to the stored log and bring ``reports`` up to date with it."""
+    batch = writes.select(*VISIT_LOG_COLUMNS)
+    content = store.content(LOG)
+    current = [r for r in reports if content and all(store.reflects(table) == content for table in REPORTS[r][1])]
+    before = _visitors_writes(store, batch, sorted(r[0] for r in batch.select(day_start("m_date")).distinct().collect())).checkpoint() if current else None
+    days = store.append_log(LOG, batch)
+    if not days:
+        return
+    content = store.content(LOG)
+    if current:
+        change = Change(store, batch, before, before.unionByName(batch), days, content, anew=False)
+        for report in current:
+            REPORTS[report][0](change)
+    if stale := [r for r in reports if r not in current]:
+        log = store.read_log(LOG).select(*VISIT_LOG_COLUMNS)
+        days = sorted(r[0] for r in log.select(day_start("m_date")).distinct().collect())
+        change = Change(store, log, log.limit(0), log, days, content, anew=True)
+        for report in stale:
+            REPORTS[report][0](change)
 
 
 def check_log(store: TableStore) -> None:
@@ -156,14 +221,20 @@ def stream_reports(writes: DataFrame, store: TableStore, checkpoint: str, report
                    trigger: dict | None = None) -> StreamingQuery:
     """Add a stream of log writes to the stored log and keep ``reports`` current."""
     check_log(store)
-    return run_batches(writes, lambda batch, _: refresh(store, store.append_log(LOG, batch), reports), checkpoint,
+    return run_batches(writes, lambda batch, _: refresh(store, batch, reports), checkpoint,
                        "reports-" + "-".join(reports), trigger)
 
 
 def stream_site(messages: DataFrame, store: TableStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """The whole site in one job: tracker messages to the logs and to quarantine, and every report kept current."""
     check_log(store)
-    return run_batches(messages, lambda batch, _: refresh(store, store_messages(store, batch)), checkpoint, "site", trigger)
+
+    def keep(batch: DataFrame, _: int) -> None:
+        with sorted_messages(store, batch) as writes:
+            keep_recent(store, writes)
+            refresh(store, writes)
+
+    return run_batches(messages, keep, checkpoint, "site", trigger)
 
 
 def read_audience(store: TableStore, specs: Sequence[aud.Breakdown], suffix: str = "") -> DataFrame:
