@@ -90,3 +90,31 @@ def test_fanout_keeps_recent_days(spark, scratch):
     store.compact_log(LOG, sorted({r["day"] for r in store.read_log(LOG).collect()}))
     assert store.read_log(LOG).count() == len(ROWS)
     assert [r["seq"] for r in store.read_log(RECENT_LOG, merged=True).collect()] == [11]
+
+
+def test_a_failure_between_two_tables_is_made_up_for(spark, scratch, monkeypatch):
+    store = _run(spark, scratch, reports.stream_reports, [ROWS[:8]])
+
+    def fail(_):
+        raise OSError("stopped after some tables were written")
+
+    plain = reports.REPORTS["new-users"]
+    monkeypatch.setitem(reports.REPORTS, "new-users", (fail, plain[1]))
+    with pytest.raises(Exception, match="stopped after some tables"):
+        _run(spark, scratch, reports.stream_reports, [ROWS[8:]])
+    monkeypatch.setitem(reports.REPORTS, "new-users", plain)
+    _run(spark, scratch, reports.stream_reports, [REWRITES])
+    for table, expected in _expected(spark, ROWS + REWRITES).items():
+        _same(store.read_report(table), expected)
+
+
+def test_a_batch_reads_only_its_visitors(spark, scratch):
+    store = TableStore(spark, scratch)
+    reports.refresh(store, golden_log(spark))
+    batch = golden_log(spark, REWRITES)
+    before = reports._visitors_writes(store, batch, [DAY0])
+    assert {r["fsa"] for r in before.collect()} == {"a"}
+    assert "EqualTo(fsa,a)" in before._jdf.queryExecution().toString().replace("In(fsa, [a])", "EqualTo(fsa,a)")
+    change = reports.Change(store, batch, before, before.unionByName(batch), [DAY0], "", anew=False)
+    users = reports._of_keys(change, reports.FIRST_SEEN, batch.select("fsa", "fsid", "m_date"), ["fsa", "fsid"])
+    assert len({f.split("key_bucket=")[1].split("/")[0] for f in users.inputFiles()}) == 1

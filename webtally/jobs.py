@@ -17,6 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -31,6 +32,7 @@ from webtally.plans import visits as vis
 from webtally.plans.common import DayRange, visit_log
 from webtally.schemas import DECLARED_TABLES, LOG, RECENT_LOG, SECONDS_PER_DAY, VISIT_LOG_COLUMNS
 from webtally.sources.csv_exports import read_csv_lines
+from webtally.sources.tables import Tables
 from webtally.store import TableStore, work_root
 
 TRAFFIC_TABLES = {0: "user_daily_report", 1: "newuser_daily_report", 5: "page_view_report"}
@@ -54,7 +56,7 @@ REPORTS = {
 }
 
 
-def report_job(spark: SparkSession, report: str, tables_dir: str, store_root: str) -> None:
+def report_job(spark: SparkSession, report: str, tables_dir: str | Tables, store_root: str) -> None:
     """Compute one of ``REPORTS`` over the whole log and replace its table."""
     plan, table = REPORTS[report]
     TableStore(spark, store_root).write_report(table, plan(spark, tables_dir))
@@ -67,7 +69,7 @@ def _recomputed_days(report: DataFrame, days: DayRange | None) -> DataFrame:
     return span_spine(report, "m_date", "m_date", "m_date")
 
 
-def traffic_job(spark: SparkSession, tables_dir: str, store_root: str,
+def traffic_job(spark: SparkSession, tables_dir: str | Tables, store_root: str,
                 days: DayRange | None = None) -> None:
     """Daily users, new users and page views from one read of the log, each to its table."""
     store = TableStore(spark, store_root)
@@ -81,7 +83,7 @@ def traffic_job(spark: SparkSession, tables_dir: str, store_root: str,
         "bucket", "m_date", "location_path", "count"), spine)
 
 
-def audience_job(spark: SparkSession, tables_dir: str, store_root: str,
+def audience_job(spark: SparkSession, tables_dir: str | Tables, store_root: str,
                  days: DayRange | None = None) -> None:
     """The seven daily audience tables from one read of the log and one set of first hits."""
     store = TableStore(spark, store_root)
@@ -91,7 +93,7 @@ def audience_job(spark: SparkSession, tables_dir: str, store_root: str,
         store.replace_days(spec.table, aud.unstacked(stacked, spec, "m_date"), spine)
 
 
-def total_audience_job(spark: SparkSession, tables_dir: str, store_root: str) -> None:
+def total_audience_job(spark: SparkSession, tables_dir: str | Tables, store_root: str) -> None:
     """The four all-time breakdowns from one read of the log, each to ``<table>_total``, and ``browser_events``."""
     store = TableStore(spark, store_root)
     writes = visit_log(spark, tables_dir)
@@ -101,18 +103,17 @@ def total_audience_job(spark: SparkSession, tables_dir: str, store_root: str) ->
     store.write_report("browser_events", aud.hits_per_browser(writes))
 
 
-def sessions_job(spark: SparkSession, tables_dir: str, store_root: str,
+def sessions_job(spark: SparkSession, tables_dir: str | Tables, store_root: str,
                  days: DayRange | None = None, timeout: int = 30) -> None:
     """The session overview, replacing the recomputed days."""
     store = TableStore(spark, store_root)
-    writes = visit_log(spark, tables_dir, ["m_date", "userid", "fsa", "fsid"])
-    if days is not None:
-        writes = writes.where((F.col("m_date") >= days[0]) & (F.col("m_date") < days[1]))
+    within = None if days is None else (F.col("m_date") >= days[0]) & (F.col("m_date") < days[1])
+    writes = visit_log(spark, tables_dir, ["m_date", "userid", "fsa", "fsid"], within)
     overview = session_overview(writes, timeout).checkpoint()
     store.replace_days("session_overview", overview, _recomputed_days(overview, days))
 
 
-def backfill_page_views_job(spark: SparkSession, tables_dir: str, store_root: str,
+def backfill_page_views_job(spark: SparkSession, tables_dir: str | Tables, store_root: str,
                             days: DayRange | None = None, first_only: bool = False) -> DataFrame:
     """Recompute and store the page-view report for every day of the range; returns the table."""
     store = TableStore(spark, store_root)
@@ -122,7 +123,7 @@ def backfill_page_views_job(spark: SparkSession, tables_dir: str, store_root: st
     return store.read_report("page_view_report")
 
 
-def backfill_page_views(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+def backfill_page_views(spark: SparkSession, tables_dir: str | Tables, store_root: str | None = None,
                         days: DayRange | None = None) -> DataFrame:
     """Backfill every day of the log into a page-view table and return the stored table.
 
@@ -133,20 +134,32 @@ def backfill_page_views(spark: SparkSession, tables_dir: str, store_root: str |
     return backfill_page_views_job(spark, tables_dir, root, days)
 
 
-def users_on_date_job(spark: SparkSession, tables_dir: str, store_root: str, day: int,
-                      table: str = "user_date_report") -> None:
+def users_on_date_job(spark: SparkSession, tables_dir: str | Tables, store_root: str, day: int,
+                      table: str = "users_on_date") -> None:
     """One-shot user count of ``day``, upserted by date into a date-keyed table."""
     store = TableStore(spark, store_root)
     store.upsert_report(table, trf.users_on_date(spark, tables_dir, day), ["date"])
 
 
-def log_upsert_job(spark: SparkSession, tables_dir: str, store_root: str,
+def log_upsert_job(spark: SparkSession, tables_dir: str | Tables, store_root: str,
                    table: str = LOG) -> None:
     """Apply the raw log's writes to the keyed, day-partitioned log table."""
     TableStore(spark, store_root).upsert_log(table, visit_log(spark, tables_dir))
 
 
-def recent_log_job(spark: SparkSession, tables_dir: str, store_root: str,
+def move_log(spark: SparkSession, tables_dir: str | Tables, store_root: str | None = None,
+             fmt: str = "orc", options: Mapping[str, str] | None = None) -> DataFrame:
+    """Move the visit log to a store of another format, as when the site changes its database; returns it from there.
+
+    Writes are upserted by log key, so moving a log again changes nothing. Without ``store_root`` the store is
+    a fresh folder under the session's ``spark.checkpoint.dir``.
+    """
+    store = TableStore(spark, store_root or f"{work_root(spark)}/moved-{uuid.uuid4().hex[:12]}", fmt, options)
+    store.upsert_log(LOG, visit_log(spark, tables_dir))
+    return store.read_log(LOG).select(*VISIT_LOG_COLUMNS)
+
+
+def recent_log_job(spark: SparkSession, tables_dir: str | Tables, store_root: str,
                    table: str = RECENT_LOG, days: int = 2) -> None:
     """Write the recent log (newest ``days`` days), replacing its older content."""
     rows = stored_log(recent_days(visit_log(spark, tables_dir), days)).select(*VISIT_LOG_COLUMNS)
@@ -216,12 +229,20 @@ def _days(text: str | None) -> DayRange | None:
     return _day(start), _day(end)
 
 
+def _options(given: list[str]) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in given)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="webtally.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["traffic", "audience", "totals", "sessions", "backfill",
-                                        "log", "recent", "accounts", "sites", "visits", "reset",
+                                        "log", "move-log", "recent", "accounts", "sites", "visits", "reset",
                                         "users-on-date", *REPORTS])
     parser.add_argument("--tables", help="folder of input tables")
+    parser.add_argument("--format", default="parquet", help="format of the input tables")
+    parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="for the source of the input tables")
+    parser.add_argument("--store-format", default="orc", help="move-log: format of the new store")
+    parser.add_argument("--store-option", action="append", default=[], metavar="KEY=VALUE", help="move-log: for the new store")
     parser.add_argument("--input", help="an export: a Parquet table of its lines, or with --raw its CSV files")
     parser.add_argument("--raw", action="store_true", help="--input holds CSV files")
     parser.add_argument("--store", required=True, help="folder of stored tables")
@@ -233,22 +254,24 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"webtally-{args.job}").getOrCreate()
     apply_cluster_settings(spark)
     days = _days(args.days)
+    tables = Tables(args.tables or "", args.format, _options(args.option))
     run = {
-        "traffic": lambda: traffic_job(spark, args.tables, args.store, days),
-        "audience": lambda: audience_job(spark, args.tables, args.store, days),
-        "totals": lambda: total_audience_job(spark, args.tables, args.store),
-        "sessions": lambda: sessions_job(spark, args.tables, args.store, days),
-        "backfill": lambda: backfill_page_views_job(spark, args.tables, args.store, days,
+        "traffic": lambda: traffic_job(spark, tables, args.store, days),
+        "audience": lambda: audience_job(spark, tables, args.store, days),
+        "totals": lambda: total_audience_job(spark, tables, args.store),
+        "sessions": lambda: sessions_job(spark, tables, args.store, days),
+        "backfill": lambda: backfill_page_views_job(spark, tables, args.store, days,
                                                     args.first_only),
-        "log": lambda: log_upsert_job(spark, args.tables, args.store),
-        "recent": lambda: recent_log_job(spark, args.tables, args.store),
+        "log": lambda: log_upsert_job(spark, tables, args.store),
+        "move-log": lambda: move_log(spark, tables, args.store, args.store_format, _options(args.store_option)),
+        "recent": lambda: recent_log_job(spark, tables, args.store),
         "accounts": lambda: load_accounts_job(spark, args.input, args.store, args.raw),
         "sites": lambda: load_sites_job(spark, args.input, args.store, args.raw),
         "visits": lambda: load_visits_job(spark, args.input, args.store, args.load_time,
                                           raw=args.raw),
         "reset": lambda: reset_tables(spark, args.store),
-        "users-on-date": lambda: users_on_date_job(spark, args.tables, args.store, _day(args.day)),
-        **{name: lambda name=name: report_job(spark, name, args.tables, args.store) for name in REPORTS},
+        "users-on-date": lambda: users_on_date_job(spark, tables, args.store, _day(args.day)),
+        **{name: lambda name=name: report_job(spark, name, tables, args.store) for name in REPORTS},
     }
     run[args.job]()
 

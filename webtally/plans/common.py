@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from webtally.sources.tables import read_table
+from webtally.sources.tables import Tables, read_table
 
 DayRange = tuple[int, int]
 
@@ -40,13 +40,13 @@ LOG_DAYS_CTE = """, days AS (
 """
 
 
-def visit_log(spark: SparkSession, tables_dir: str,
-              columns: Sequence[str] | None = None) -> DataFrame:
-    """The raw visit log writes, pruned to ``columns``."""
-    return read_table(spark, tables_dir, "visit_log", columns)
+def visit_log(spark: SparkSession, tables_dir: str | Tables, columns: Sequence[str] | None = None,
+              where: str | Column | None = None) -> DataFrame:
+    """The raw visit log writes, pruned to ``columns`` and to rows that meet ``where``."""
+    return read_table(spark, tables_dir, "visit_log", columns, where)
 
 
-def hit_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hit_messages(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """The raw tracker messages."""
     return read_table(spark, tables_dir, "hit_messages")
 

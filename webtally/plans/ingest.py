@@ -152,6 +152,24 @@ VISITOR_HISTORY_LOOKUP_SQL = _classified(True) + """
 SELECT hits.seq, hits.fsa, stored.stored_hits FROM hits JOIN stored ON hits.fsa = stored.fsa
 """
 
+# Rows that the log starts with come before all messages; a key enters it once.
+LIVE_VISITOR_HISTORY_SQL = _classified(True) + """
+, entered AS (
+  SELECT fsa, min(seq) AS seq FROM (
+    SELECT -1 AS seq, m_date, userid, fsa, fsid FROM visit_log
+    UNION ALL SELECT seq, m_date, userid, fsa, fsid FROM hits)
+  GROUP BY m_date, userid, fsa, fsid
+), steps AS (
+  SELECT fsa, seq, sum(n) AS n, bool_or(hit) AS hit
+  FROM (SELECT fsa, seq, 1 AS n, false AS hit FROM entered UNION ALL SELECT fsa, seq, 0, true FROM hits)
+  GROUP BY fsa, seq
+), counted AS (
+  SELECT seq, fsa, hit, coalesce(sum(n) OVER (PARTITION BY fsa ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS stored_hits
+  FROM steps
+)
+SELECT seq, fsa, stored_hits FROM counted WHERE hit
+"""
+
 # The ten daily reports of the accepted messages: the reports' own SQL over the hits in place of the visit log.
 LIVE_REPORTS_SQL = _classified(True) + f"""
 , visit_log AS (SELECT * FROM hits)

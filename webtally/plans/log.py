@@ -43,3 +43,7 @@ LOG_KEY_COLLISIONS_SQL = """
 SELECT m_date, userid, fsa, fsid, count(DISTINCT seq) AS writes, min(seq) AS first_seq, max(seq) AS last_seq
 FROM visit_log GROUP BY m_date, userid, fsa, fsid HAVING count(DISTINCT seq) >= 2
 """
+
+MOVED_LOG_SQL = f"""{STORED_LOG_CTE}
+SELECT {', '.join(VISIT_LOG_COLUMNS)} FROM log
+"""

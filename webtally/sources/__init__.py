@@ -1,10 +1,10 @@
 """Readers: stored tables, message streams and CSV line exports."""
 
-from webtally.sources.tables import read_table, scan_columns, scan_where, table_path
-from webtally.sources.messages import read_messages, hit_stream, message_file_stream
+from webtally.sources.tables import Tables, read_table
+from webtally.sources.messages import read_messages, hit_stream, message_file_stream, partitioned
 from webtally.sources.csv_exports import read_csv_lines
 
 __all__ = [
-    "read_table", "scan_columns", "scan_where", "table_path", "read_messages",
+    "Tables", "read_table", "read_messages", "partitioned",
     "hit_stream", "message_file_stream", "read_csv_lines",
 ]

@@ -1,35 +1,33 @@
-"""Batch scans of stored tables.
+"""The folders of tables that jobs read: Parquet, or any other format that Spark has a source for.
 
-Scans select their columns and filters up front so that Parquet reads only
-those columns (``ReadSchema``) and row groups (``PushedFilters``).
+Columns and filters are named when a table is read, so that the source reads only those
+columns (``ReadSchema``) and skips what the filter rules out (``PushedFilters``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def table_path(tables_dir: str, name: str, suffix: str = ".parquet") -> str:
-    """Location of table ``name`` inside a folder of tables."""
-    return f"{tables_dir.rstrip('/')}/{name}{suffix}"
+@dataclass(frozen=True)
+class Tables:
+    """A folder with one table in each ``<name>.<format>``, and the options with which its source is read."""
 
+    folder: str
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               columns: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read one table of a tables folder, keeping only ``columns``."""
-    df = spark.read.format(fmt).load(table_path(tables_dir, name, f".{fmt}"))
-    return df.select(*columns) if columns else df
+    def path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.{self.fmt}"
 
 
-def scan_columns(spark: SparkSession, path: str, columns: Sequence[str],
-                 fmt: str = "parquet") -> DataFrame:
-    """The named columns of a whole table."""
-    return spark.read.format(fmt).load(path).select(*columns)
-
-
-def scan_where(spark: SparkSession, path: str, predicate: str | Column,
-               fmt: str = "parquet") -> DataFrame:
-    """A table filtered by a SQL predicate string or a Column, offered to the source."""
-    return spark.read.format(fmt).load(path).where(predicate)
+def read_table(spark: SparkSession, tables: str | Tables, name: str, columns: Sequence[str] | None = None,
+               where: str | Column | None = None) -> DataFrame:
+    """One table of a folder (a plain path holds Parquet), only ``columns`` and only rows that meet ``where``."""
+    tables = tables if isinstance(tables, Tables) else Tables(tables)
+    rows = spark.read.format(tables.fmt).options(**tables.options).load(tables.path(name))
+    rows = rows if where is None else rows.where(where)
+    return rows.select(*columns) if columns else rows

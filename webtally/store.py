@@ -1,4 +1,4 @@
-"""Keyed Parquet tables: the visit log and the reports.
+"""Keyed tables in files: the visit log and the reports.
 
 Every write makes a new version of its table: a folder with the rows it brings, and a commit
 file that lists the files of the whole table, part by part, old ones included.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -35,7 +35,7 @@ KEPT_VERSIONS = 3
 FILES_PER_PART = 200
 # Partition columns that readers don't see: the rows keep their own day or key columns.
 REPORT_DAY, KEY_BUCKET = "report_day", "key_bucket"
-KEY_BUCKETS = 64
+KEY_BUCKETS = 32
 
 _STORED_LOG_SCHEMA = T.StructType(list(VISIT_LOG_SCHEMA.fields) + [T.StructField("day", T.LongType(), True)])
 
@@ -111,11 +111,12 @@ def key_bucket(*key: str) -> Column:
 
 
 class TableStore:
-    """A folder of keyed tables."""
+    """A folder of keyed tables, in Parquet or another file format that keeps types, with options for its source."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt, self.options = fmt, dict(options or {})
         self._files = _Files(spark, self.root)
         self._made: dict[str, set[str]] = {}
         self._recent: dict[str, list[Version]] = {}
@@ -154,10 +155,10 @@ class TableStore:
         folder = f"v={(current.number if current else 0) + 1:08d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path(name)}/{folder}"
         if by:
-            rows.hint("rebalance", by).write.partitionBy(by).parquet(target)
+            rows.hint("rebalance", by).write.format(self.fmt).options(**self.options).partitionBy(by).save(target)
             brought = {p.split("=")[-1]: [f"{folder}/{p.split('/')[-1]}"] for p in self._files.names(f"{target}/{by}=*")}
         else:
-            rows.write.parquet(target)
+            rows.write.format(self.fmt).options(**self.options).save(target)
             brought = {"": [folder]}
         parts = dict(brought)
         if current and current.by == by and (extend or replaced is not None):
@@ -190,7 +191,7 @@ class TableStore:
         paths = [f"{self.path(name)}/{folder}" for value in wanted for folder in version.parts[value]]
         if not paths:
             return self.spark.createDataFrame([], version.schema)
-        rows = self.spark.read.schema(version.schema).option("basePath", self.path(name)).parquet(*paths)
+        rows = self.spark.read.format(self.fmt).options(**self.options).schema(version.schema).option("basePath", self.path(name)).load(paths)
         return rows.select(*version.schema.names)
 
     # ------------------------------------------------------------ log tables
