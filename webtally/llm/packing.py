@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -45,13 +46,19 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
     return bins, offsets
 
 
+def as_bytes(ids: np.ndarray, ends: list[int]) -> list[bytes]:
+    """The token ids between each two of `ends`, four bytes each."""
+    data = ids.astype("<u4").tobytes()
+    return [data[4 * a : 4 * b] for a, b in pairwise(ends)]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str | None, id_col: str, text_col: str, room: int, end_id: int) -> DataFrame:
     """Each document's tokens and `end_id`, cut every `room` tokens: `doc_id`, `start`, `length`, `ids_crc32`, `doc_tokens`."""
     merges = docs.sparkSession.sparkContext.broadcast(Merges.load(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     end = np.uint32(end_id).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenized = Tokenized(merges.value, lambda ids: ids.astype("<u4").tobytes())
+        tokenized = Tokenized(merges.value, as_bytes)
         for batch in batches:
             rows = []
             for doc_id, words in zip(batch.column("id").to_pylist(), tokenized(batch.column("text").to_pylist()), strict=True):

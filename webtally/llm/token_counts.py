@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,13 +87,15 @@ class Merges:
 
 
 class Tokenized:
-    """What `value` makes of the tokens of a text's words, with each word's result remembered in `merges`.
+    """What `values` makes of the tokens of a text's words, with each word's result remembered in `merges`.
+
+    values: gets the tokens of many words in one array and where each word starts and ends in it, as many places as words and one more.
 
     Words are keyed by their text: one that follows a space without it, any other behind a space.
     """
 
-    def __init__(self, merges: Merges, value: Callable[[np.ndarray], object]) -> None:
-        self.merges, self.value = merges, value
+    def __init__(self, merges: Merges, values: Callable[[np.ndarray, list[int]], list[object]]) -> None:
+        self.merges, self.values = merges, values
         self.special = regex.compile("(" + ("|".join(map(regex.escape, merges.special)) or "(?!)") + ")")
         self.known = merges.known
 
@@ -102,7 +105,7 @@ class Tokenized:
         parts = [[" " + k] if k.isalpha() else PRE_TOKEN.findall(k[1:] if k[0] == " " else " " + k) for k in plain]
         ids, sizes = self.merges.tokens([w.encode() for words in parts for w in words])
         ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([0, *map(len, parts)])].tolist()
-        self.known.update((k, self.value(ids[a:b])) for k, a, b in zip(plain, ends, ends[1:], strict=False))
+        self.known.update(zip(plain, self.values(ids, ends), strict=True))
 
     def _stretches(self, text: str) -> Iterator[str | int]:
         """The text in parts of bounded length, with special tokens' ids between them."""
@@ -132,7 +135,7 @@ class Tokenized:
 
     def _values(self, words: int | list[str]) -> list[object]:
         if isinstance(words, int):
-            return [self.value(np.array([words]))]
+            return self.values(np.array([words]), [0, 1])
         values = list(map(self.known.__getitem__, words))
         if None in values:  # white space runs longer than one space: cut where words really start
             text = " ".join([words[0][1:], *words[1:]])
@@ -159,7 +162,7 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
     merges = docs.sparkSession.sparkContext.broadcast(Merges.load(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenized = Tokenized(merges.value, len)
+        tokenized = Tokenized(merges.value, lambda ids, ends: [b - a for a, b in pairwise(ends)])
         for batch in batches:
             counts = [sum(c) for c in tokenized(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in schema.names[:-1]), pa.array(counts, pa.int64())], schema.names)
