@@ -10,6 +10,8 @@ Everything here is Spark column expressions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,30 @@ KINDS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Letters and digits that make up a term, at least.
-TERM = r"[\p{L}\p{N}]{3,}"
+TERM = r"[\p{L}\p{N}]+"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_blocks(values: Column) -> Column:
+    """An array cut into about as many blocks as each has values, none for an empty one.
+
+    What is built up step by step copies what it has so far. In blocks, a hundred thousand steps copy no more than a few hundred values each.
+    """
+    def cut(v: Column) -> Column:
+        wide = F.greatest(F.ceil(F.sqrt(F.size(v).cast("double"))).cast("int"), F.lit(1))
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), wide), lambda i: i <= F.size(v))
+        return F.transform(starts, lambda i: F.slice(v, i, wide))
+
+    return _with(values, cut)
+
+
 def matches(text: Column, pattern: Column) -> Column:
     """Start, end (exclusive, in code points) and text of each match, from left to right."""
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
@@ -38,8 +56,17 @@ def matches(text: Column, pattern: Column) -> Column:
         end = start + F.char_length(pair["1"])
         return F.struct(end.alias("at"), F.concat(state.spans, F.array(F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("value")))).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("0"), found.alias("1"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, none, add, lambda state: state.spans)).otherwise(none.spans)
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block.spans, lambda s: F.struct((s.start + state.at).alias("start"), (s.end + state.at).alias("end"), s.value.alias("value")))
+        return F.struct((state.at + block.at).alias("at"), F.concat(state.spans, F.array(moved)).alias("spans"))
+
+    def place(found: Column) -> Column:
+        pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("0"), found.alias("1"))
+        blocks = F.transform(_in_blocks(pairs), lambda block: F.aggregate(block, none, add))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans"))
+        return F.when(F.size(found) > 0, F.aggregate(blocks, start, append, lambda state: F.flatten(state.spans))).otherwise(none.spans)
+
+    return _with(F.regexp_extract_all(text, pattern, F.lit(0)), place)
 
 
 def _digits(value: Column) -> Column:
@@ -84,12 +111,32 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
 
 
+def replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with `label(span)` in place of each of `spans`. Of spans that overlap, the first counts and the rest is cut off.
+
+    A block of spans is looked up in its own part of the text.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        def add_to(part: Column) -> Column:
+            def add(inner: Column, s: Column) -> Column:
+                between = F.substring(part, inner.at - state.at + 1, F.greatest(s.start - inner.at, F.lit(0)))
+                return F.struct(F.concat(inner.done, between, F.when(s.start >= inner.at, label(s)).otherwise("")).alias("done"), F.greatest(inner.at, s.end).alias("at"))
+
+            return F.aggregate(block, F.struct(F.lit("").alias("done"), state.at.alias("at")), add)
+
+        last = F.array_max(F.transform(block, lambda s: s.end))
+        added = _with(F.substring(text, state.at + 1, F.greatest(last - state.at, F.lit(0))), add_to)
+        return _with(added, lambda a: F.struct(F.concat(state.done, a.done).alias("done"), a.at.alias("at")))
+
+    whole = F.aggregate(_in_blocks(spans), start, add_block, lambda s: F.concat(s.done, F.substring(text, s.at + 1, F.char_length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
 def _terms(text: Column, spans: Column) -> Column:
     """The different terms of a text, in lower case, without those that are part of an identifier."""
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
-    add = lambda state, s: F.struct(F.concat(state.parts, F.array(F.substring(text, state.at + 1, F.greatest(s.start - state.at, F.lit(0))))).alias("parts"), F.greatest(state.at, s.end).alias("at"))
-    free = F.aggregate(spans, start, add, lambda s: F.concat_ws(" ", s.parts, F.substring(text, s.at + 1, F.char_length(text))))
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.when(F.size(spans) > 0, free).otherwise(text)), F.lit(TERM), F.lit(0)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(replaced(text, spans, lambda s: F.lit(" "))), F.lit(TERM), F.lit(0)))
 
 
 def disclosing_terms(found: DataFrame, allowed: float) -> DataFrame:
@@ -143,10 +190,4 @@ def places(spans: Column) -> Column:
 
 def sanitised(text: Column, spans: Column) -> Column:
     """The text with each span generalised to its kind, such as [EMAIL]. Of spans that overlap, the first counts and the rest is cut off."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def add(state: Column, s: Column) -> Column:
-        label = F.when(s.start >= state.at, F.concat(F.lit("["), F.upper(s.kind), F.lit("]"))).otherwise("")
-        return F.struct(F.concat(state.done, F.substring(text, state.at + 1, F.greatest(s.start - state.at, F.lit(0))), label).alias("done"), F.greatest(state.at, s.end).alias("at"))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, lambda s: F.concat(s.done, F.substring(text, s.at + 1, F.char_length(text))))).otherwise(text)
+    return replaced(text, spans, lambda s: F.concat(F.lit("["), F.upper(s.kind), F.lit("]")))
