@@ -18,8 +18,9 @@ from webtally.llm.toxicity import toxicity_scores
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    scored = toxicity_scores(docs, toxicity_labels(spark, folder, docs), TOXICITY, carried=docs.columns)
-    return scored.filter("toxic < 0.5").select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))  # whatever the columns are named
+    scored = toxicity_scores(rows, toxicity_labels(spark, folder, docs), TOXICITY, carried=["row"])
+    return scored.filter("toxic < 0.5").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +39,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def to_target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn, some of them repeatedly, so that sources, languages and topics have their target shares."""
-    return mixed_documents(docs, docs.columns).withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).select(docs.columns)
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row"))
+    return mixed_documents(rows, ["doc_id", "row"]).select("row", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).select("row.*")
 
 
 def to_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

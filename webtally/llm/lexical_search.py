@@ -29,7 +29,7 @@ LEVELS = np.array([1, 2, 3, 4, 6, 8, 12, *(1 << i for i in range(4, 32))])
 #: Bits that a term sets, and bits of a signature for each term.
 HASHES, BITS_A_TERM = 8, 16
 #: Bytes of text hashed at a time; documents in a shard at most, and bits of all its signatures.
-_STRETCH, SHARD, SHARD_BITS = 1 << 20, 1024, 1 << 23
+_STRETCH, SHARD, SHARD_BITS = 1 << 20, 512, 1 << 22
 #: Terms of the queries that are searched for together, but for the last query's.
 TERMS_TOGETHER = 8192
 _STEP = np.uint64(0x9E3779B97F4A7C15)

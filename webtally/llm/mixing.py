@@ -31,7 +31,7 @@ def raked(cells: DataFrame, shares: dict[str, DataFrame], near: float = 1e-3, ro
     for _ in range(rounds):
         for i, (column, share) in enumerate(shares.items()):
             sums = now.groupBy(column).agg(F.sum("weight").alias("sum")).join(share, column)
-            scale = sums.select(column, (F.col("share") * total / F.col("sum")).alias("scale"))
+            scale = sums.select(column, F.when(F.col("sum") > 0, F.col("share") * total / F.col("sum")).otherwise(1.0).alias("scale"))
             now = now.join(scale, column).withColumn("weight", F.col("weight") * F.col("scale")).withColumn(f"off{i}", F.abs(F.col("scale") - 1)).drop("scale")
         now = written(now)
         off = now.agg(F.max(F.greatest(*(F.col(f"off{i}") for i in range(len(shares))), F.lit(0.0)))).first()[0] or 0
@@ -57,7 +57,7 @@ def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, id_col: s
     """`docs` with one column more, `mix`: the values of `columns`, `tokens`, `weight`, `probability`, whether the document is `drawn` and its `copies`.
 
     columns: what is mixed, such as source, language and topic; nulls are a value of their own. shares: for each,
-    a table of that column and its target `share`, by default the present shares raised to `power`. weight: how
+    a table of that column and its target `share` (0 or none: not wanted), by default the present shares raised to `power`. weight: how
     many times a document counts in the target mix. copies: how many times it is drawn; only with each document
     repeated so often do the drawn ones have the target shares. keep: the share of tokens to draw at least once. The
     nearer it is to 1, and the further the targets are from the present shares, the more often small parts are repeated.

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,11 +80,12 @@ def packed(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
     pieces = stored(token_pieces(docs, tokenizer, id_col, text_col, room, end_id).withColumn("number", F.monotonically_increasing_id()))
     groups = pieces.count() // GROUP + 1
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "start", "ids_crc32")])
         bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), room)
-        return rows.assign(sequence_id=rows["part"] * 2**32 + bins, offset=offsets).drop(columns=["part", "number"])
+        sequences = pa.array(rows["part"].to_numpy() * 2**32 + bins)
+        return rows.drop_columns(["part", "number"]).append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
 
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", "number"), F.lit(groups)))
-    found = dealt.groupBy("part").applyInPandas(pack, f"{_PIECES}, sequence_id long, offset long")
+    found = dealt.groupBy("part").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
     return found.withColumnRenamed("doc_id", id_col)

@@ -55,10 +55,10 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -> Data
     """The `k` candidates with the largest inner product for each query: `query_id`, `rank`, `id`, `score`.
 
     Both tables hold `id` and `vector` (whole numbers), as `quantised` makes them. A query's own id is no
-    candidate for it. Ties go to the smaller id; rows that repeat both id and vector count once. A shorter vector
+    candidate for it, and rows without an id take no part. Ties go to the smaller id; rows that repeat both id and vector count once. A shorter vector
     counts as if zeros followed. All queries meet all candidates, in blocks of bounded size.
     """
-    queries, candidates = (x.select("id", "vector").distinct() for x in (queries, candidates))
+    queries, candidates = (x.filter("id IS NOT NULL").select("id", "vector").distinct() for x in (queries, candidates))
     query_blocks, candidate_blocks = queries.count() // QUERY_BLOCK + 1, candidates.count() // CANDIDATE_BLOCK + 1
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:

@@ -34,7 +34,7 @@ def record(record_id: str, record_type: str, refers_to: str | None, uri: str | N
     """One gzip member. A revisit has the digest and length of its payload, but not the payload."""
     clean = lambda value: " ".join((value or "").split())
     head = {
-        "WARC-Type": record_type, "WARC-Record-ID": f"<urn:page:{record_id}>", "WARC-Target-URI": clean(uri), "WARC-Refers-To": f"<urn:page:{refers_to}>" if refers_to is not None else "",
+        "WARC-Type": record_type, "WARC-Record-ID": f"<urn:page:{record_id}>" if record_id is not None else "", "WARC-Target-URI": clean(uri), "WARC-Refers-To": f"<urn:page:{refers_to}>" if refers_to is not None else "",
         "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}", "X-Payload-Length": str(len(payload)), "Content-Length": str(0 if record_type == "revisit" else len(payload)),
     }
     text = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items() if v) + "\r\n"
@@ -152,11 +152,11 @@ def read_archives(files: DataFrame, split: int = 8 << 20) -> DataFrame:
 def archive_rows(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html", least: int = 100) -> DataFrame:
     """Rows for `write_archives`: pages whose payload of `least` bytes or more an earlier id also has become revisits of it.
 
-    Null bodies are empty payloads. Rows that repeat an id are archived each, with the payload where only another of them is a copy.
+    Null bodies are empty payloads. Rows without an id become responses without a record id, which nothing refers to. Rows that repeat an id are archived each, with the payload where only another of them is a copy.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("uri"), F.encode(F.coalesce(F.col(body_col), F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= least, F.unhex(F.sha2("payload", 256))))
-    digests = rows.filter("digest IS NOT NULL").select("id", "digest")
+    digests = rows.filter("digest IS NOT NULL AND id IS NOT NULL").select("id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     revisits = digests.join(firsts, "digest").filter("id != first").select("id", "digest", "first").distinct()
     kind: Column = F.when(F.col("first").isNull(), "response").otherwise("revisit")
