@@ -27,6 +27,7 @@ from webtally.operators.counting import day_spine, span_spine
 from webtally.operators.log import recent_days, stored_log, with_day
 from webtally.operators.sessions import session_overview
 from webtally.plans import audience as aud
+from webtally.plans import shop
 from webtally.plans import traffic as trf
 from webtally.plans import visits as vis
 from webtally.plans.common import DayRange, visit_log
@@ -53,6 +54,9 @@ REPORTS = {
     "retention": (vis.visitor_retention, "visitor_retention"),
     "crawlers": (vis.crawler_share, "crawler_share"),
     "site-traffic": (vis.site_traffic, "site_traffic"),
+    "active-visitors": (shop.active_visitors, "active_visitors"),
+    "checkout-funnel": (shop.checkout_funnel, "checkout_funnel"),
+    "campaigns": (shop.campaign_conversions, "campaign_conversions"),
 }
 
 
@@ -202,6 +206,21 @@ def load_visits_job(spark: SparkSession, path: str, store_root: str, m_date: int
     store.upsert_log(table, full)
 
 
+def visit_actions(spark: SparkSession, tables_dir: str | Tables, store_root: str | None = None) -> DataFrame:
+    """Fill the register of pages and the links from visits to pages: ``userid, fsa, fsid, idaction, name``.
+
+    A page's id is the hash of its path, so it stays the same in every run, whatever else the log holds. Without
+    ``store_root`` the tables go to a fresh folder under the session's ``spark.checkpoint.dir``.
+    """
+    store = TableStore(spark, store_root or f"{work_root(spark)}/actions-{uuid.uuid4().hex[:12]}")
+    log = stored_log(visit_log(spark, tables_dir, ["seq", "m_date", "userid", "fsa", "fsid", "location_path"]))
+    visits = (log.where("location_path IS NOT NULL")
+              .select("userid", "fsa", "fsid", F.sha2("location_path", 256).alias("idaction"), F.col("location_path").alias("name")).distinct().checkpoint())
+    store.upsert_report("fsa_log_action", visits.select("idaction", "name").distinct(), ["idaction"])
+    store.upsert_report("fsa_log_link_visit_action", visits.drop("name"), ["userid", "fsa", "fsid", "idaction"])
+    return store.read_report("fsa_log_link_visit_action").join(store.read_report("fsa_log_action"), "idaction").select(*visits.columns)
+
+
 def reset_tables(spark: SparkSession, store_root: str, names: list[str] | None = None) -> list[str]:
     """Make each named declared table (default: all ten) an empty typed table."""
     store = TableStore(spark, store_root)
@@ -236,7 +255,7 @@ def _options(given: list[str]) -> dict[str, str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="webtally.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["traffic", "audience", "totals", "sessions", "backfill",
-                                        "log", "move-log", "recent", "accounts", "sites", "visits", "reset",
+                                        "log", "move-log", "recent", "actions", "accounts", "sites", "visits", "reset",
                                         "users-on-date", *REPORTS])
     parser.add_argument("--tables", help="folder of input tables")
     parser.add_argument("--format", default="parquet", help="format of the input tables")
@@ -264,6 +283,7 @@ def main(argv: list[str] | None = None) -> None:
                                                     args.first_only),
         "log": lambda: log_upsert_job(spark, tables, args.store),
         "move-log": lambda: move_log(spark, tables, args.store, args.store_format, _options(args.store_option)),
+        "actions": lambda: visit_actions(spark, tables, args.store),
         "recent": lambda: recent_log_job(spark, tables, args.store),
         "accounts": lambda: load_accounts_job(spark, args.input, args.store, args.raw),
         "sites": lambda: load_sites_job(spark, args.input, args.store, args.raw),

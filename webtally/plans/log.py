@@ -47,3 +47,8 @@ FROM visit_log GROUP BY m_date, userid, fsa, fsid HAVING count(DISTINCT seq) >=
 MOVED_LOG_SQL = f"""{STORED_LOG_CTE}
 SELECT {', '.join(VISIT_LOG_COLUMNS)} FROM log
 """
+
+# A page's id is the hash of its path.
+VISIT_ACTIONS_SQL = f"""{STORED_LOG_CTE}
+SELECT DISTINCT userid, fsa, fsid, sha256(location_path) AS idaction, location_path AS name FROM log WHERE location_path IS NOT NULL
+"""
