@@ -95,8 +95,7 @@ def _struct(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-# The ten tables of the original schema, with their keys. Types follow the DDL,
-# except that epoch seconds and counts are 64-bit.
+# The ten declared tables, with their keys. Epoch seconds and counts are 64-bit.
 DECLARED_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "fsa_user": (_struct("login string, password string, alias string, email string, "
                          "date_registered date"), ("login",)),
