@@ -31,6 +31,7 @@ from webtally.plans import shop
 from webtally.plans import traffic as trf
 from webtally.plans import visits as vis
 from webtally.plans.common import DayRange, visit_log
+from webtally.plans.people import people
 from webtally.schemas import DECLARED_TABLES, LOG, RECENT_LOG, SECONDS_PER_DAY, VISIT_LOG_COLUMNS
 from webtally.sources.csv_exports import read_csv_lines
 from webtally.sources.tables import Tables
@@ -255,7 +256,7 @@ def _options(given: list[str]) -> dict[str, str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="webtally.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["traffic", "audience", "totals", "sessions", "backfill",
-                                        "log", "move-log", "recent", "actions", "accounts", "sites", "visits", "reset",
+                                        "log", "move-log", "recent", "actions", "people", "accounts", "sites", "visits", "reset",
                                         "users-on-date", *REPORTS])
     parser.add_argument("--tables", help="folder of input tables")
     parser.add_argument("--format", default="parquet", help="format of the input tables")
@@ -284,6 +285,7 @@ def main(argv: list[str] | None = None) -> None:
         "log": lambda: log_upsert_job(spark, tables, args.store),
         "move-log": lambda: move_log(spark, tables, args.store, args.store_format, _options(args.store_option)),
         "actions": lambda: visit_actions(spark, tables, args.store),
+        "people": lambda: people(spark, tables, args.store),
         "recent": lambda: recent_log_job(spark, tables, args.store),
         "accounts": lambda: load_accounts_job(spark, args.input, args.store, args.raw),
         "sites": lambda: load_sites_job(spark, args.input, args.store, args.raw),
