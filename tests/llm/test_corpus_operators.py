@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import without_copies
 from webtally.llm.components import components
-from webtally.llm.fingerprints import compared_versions
+from webtally.llm.fingerprints import compared_versions, paragraph_digests, stored_differences
 from webtally.llm.mixing import mixed
 from webtally.llm.near_copies import _likely, near_copies
 from webtally.llm.packing import first_fit_decreasing, packed
@@ -125,6 +125,23 @@ def test_fingerprints_tell_the_share_of_paragraphs(spark):
     assert found[2].later_likeness == pytest.approx(1 / 3, abs=0.03)
 
 
+def test_differences_equal_brute_force(spark):
+    lines = words(6, 300)
+    pairs = [(lines[:a], lines[b:c]) for a, b, c in ((9, 0, 9), (9, 3, 12), (40, 10, 40), (60, 50, 80), (300, 0, 150), (0, 0, 5), (200, 199, 300))]
+    rows = [(i, "\n".join(a), "\n".join(b)) for i, (a, b) in enumerate(pairs)] + [(7, None, "a"), (8, "a b\na b\n", "a b\n")]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, later string")
+    found = compared_versions(versions, "text", ["later"]).collect()
+    digests = {i: [set(paragraph_digests([t])[0].view("int64").tolist()) for t in texts] for i, *texts in rows}
+    for r in found:
+        one, other = digests[r.doc_id]
+        assert (set(r.later_gone), set(r.later_new)) == (one - other, other - one) and r.later_likeness == pytest.approx(len(one & other) / len(one | other))
+    stored = spark.createDataFrame([(r.doc_id, r.fingerprint, r.later_fingerprint) for r in found] + [(9, None, found[0].fingerprint)], "doc_id long, one string, other string")
+    alone = {r.doc_id: r for r in stored_differences(stored, "one", "other").collect()}
+    told = {i for i, r in alone.items() if r.likeness is not None}
+    assert {0, 1, 2, 5, 7, 8} <= told and not told & {4, 6, 9} and alone[9].gone is None
+    assert all((alone[r.doc_id].likeness, alone[r.doc_id].gone, alone[r.doc_id].new) == (r.later_likeness, r.later_gone, r.later_new) for r in found if r.doc_id in told)
+
+
 def test_archives_come_back_whole_from_small_ranges(spark, scratch):
     bodies = [None, "", "short", "short", "é" * 60, "é" * 60, "z" * 100, "".join(words(6, 20_000))]
     pages = spark.createDataFrame([(i, "http://a.example/\n x", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
