@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_copies
+from webtally.llm import top_products as search
 from webtally.llm.components import components
 from webtally.llm.fingerprints import compared_versions, paragraph_digests, stored_differences
 from webtally.llm.mixing import mixed
@@ -20,7 +21,7 @@ from webtally.llm.privacy import personal_data, places, sanitised
 from webtally.llm.quality import quality_scores
 from webtally.llm.queries import mixed_documents
 from webtally.llm.token_counts import token_counts
-from webtally.llm.top_products import quantised, top_products
+from webtally.llm.top_products import meeting_blocks, quantised, top_products
 from webtally.llm.toxicity import toxicity_scores
 from webtally.llm.warc import archive_rows, read_archives, write_archives
 
@@ -88,6 +89,27 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(ints.filter("id < 0"), ints).count() == 0
 
 
+def test_short_vectors_are_left_out_of_the_search(spark, monkeypatch):
+    monkeypatch.setattr(search, "QUERY_BLOCK", 8)
+    monkeypatch.setattr(search, "CANDIDATE_BLOCK", 60)
+    pick = np.random.default_rng(7)
+    matrix = (pick.normal(size=(600, 20)) * np.exp(pick.normal(size=(600, 1)) * 2) * 50).astype(int)
+    matrix[:30] = matrix[30]  # ties across blocks
+    met = []
+    monkeypatch.setattr(search, "meeting_blocks", lambda *sides: met.append(meeting_blocks(*sides)) or met[-1])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "id long, vector array<long>")
+    found = top_products(rows.filter("id % 20 = 0"), rows, 5).toPandas().sort_values(["query_id", "rank"])
+    for query, best in found.groupby("query_id"):
+        scores = matrix @ matrix[query]
+        expected = [i for i in np.lexsort((np.arange(600), -scores)) if i != query][:5]
+        assert list(zip(best["id"], best["score"])) == [(i, scores[i]) for i in expected]
+    assert found["query_id"].nunique() == 30
+    (queries, candidates), = met
+    every = sum(n for _, _, n, _ in queries) * sum(n for _, _, n, _ in candidates)
+    pairs = sum(n * meets for _, _, n, meets in queries)
+    assert pairs == sum(n * meets for _, _, n, meets in candidates) and pairs < every / 2
+
+
 def odd_texts() -> list[str | None]:
     pick = random.Random(4)
     return [None, "", " ", "  a  b ", "a" * 3000, "x<|endoftext|>y", "\n \n\ta\r\n", *("".join(pick.choice("ab  \n'sé日1.,😀\x85") for _ in range(200)) for _ in range(200)), "word soup " * 30_000]
