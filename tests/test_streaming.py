@@ -118,3 +118,13 @@ def test_a_batch_reads_only_its_visitors(spark, scratch):
     change = reports.Change(store, batch, before, before.unionByName(batch), [DAY0], "", anew=False)
     users = reports._of_keys(change, reports.FIRST_SEEN, batch.select("fsa", "fsid", "m_date"), ["fsa", "fsid"])
     assert len({f.split("key_bucket=")[1].split("/")[0] for f in users.inputFiles()}) == 1
+
+
+def test_reports_kept_by_key_do_not_read_the_log(spark, scratch, monkeypatch):
+    store, kept = TableStore(spark, scratch), ["new-users", "total-audience"]
+    reports.refresh(store, golden_log(spark, ROWS[:8]), kept)
+    monkeypatch.setattr(reports, "_visitors_writes", None)
+    reports.refresh(store, golden_log(spark, ROWS[8:] + REWRITES), kept)
+    expected = _expected(spark, ROWS + REWRITES)
+    for table in ("newuser_daily_report", "browser_report_total"):
+        _same(store.read_report(table), expected[table])

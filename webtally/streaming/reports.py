@@ -28,7 +28,7 @@ from webtally.operators.sessions import session_overview
 from webtally.operators.visitors import daily_pairs
 from webtally.plans import audience as aud
 from webtally.plans import traffic as trf
-from webtally.schemas import LOG, VISIT_LOG_COLUMNS
+from webtally.schemas import LOG, LOG_KEY, VISIT_LOG_COLUMNS
 from webtally.store import FILES_PER_PART, REPORT_DAY, TableStore, days_frame, key_bucket, same_key
 from webtally.streaming.jobs import keep_recent, run_batches, sorted_messages
 
@@ -177,16 +177,25 @@ REPORTS: dict[str, tuple[Callable[[Change], None], tuple[str, ...]]] = {
     "browser-events": (browser_events, ("browser_events",)),
 }
 _TABLES = tuple(table for _, tables in REPORTS.values() for table in tables)
+#: What reports compare of the stored writes of a batch's visitors. Those that aren't named keep what they need by key.
+_KEY_AND_ORDER = ("seq", *LOG_KEY)
+COMPARED: dict[str, tuple[str, ...]] = {
+    "page-views": (*_KEY_AND_ORDER, "location_path"),
+    "daily-users": _KEY_AND_ORDER,
+    "sessions": _KEY_AND_ORDER,
+    "daily-audience": (*_KEY_AND_ORDER, *(column for spec in aud.DAILY_BREAKDOWNS for column in spec.sources)),
+    "browser-events": (*_KEY_AND_ORDER, "config_browser"),
+}
 
 
-def _visitors_writes(store: TableStore, batch: DataFrame, days: list[int]) -> DataFrame:
+def _visitors_writes(store: TableStore, batch: DataFrame, days: list[int], columns: Sequence[str] = VISIT_LOG_COLUMNS) -> DataFrame:
     """The stored writes of a batch's visitors in ``days``."""
     visitors = batch.select("fsa").distinct()
     stored = store.read_log(LOG, days)
     named = [r[0] for r in visitors.limit(NAMED_VISITORS + 1).collect()]
     if len(named) <= NAMED_VISITORS and None not in named:
         stored = stored.where(F.col("fsa").isin(named))
-    return stored.join(visitors, same_key(stored, visitors, ["fsa"]), "left_semi").select(*VISIT_LOG_COLUMNS)
+    return stored.join(visitors, same_key(stored, visitors, ["fsa"]), "left_semi").select(*columns)
 
 
 def refresh(store: TableStore, writes: DataFrame, reports: Sequence[str] = tuple(REPORTS)) -> None:
@@ -194,13 +203,17 @@ def refresh(store: TableStore, writes: DataFrame, reports: Sequence[str] = tuple
     batch = writes.select(*VISIT_LOG_COLUMNS)
     content = store.content(LOG)
     current = [r for r in reports if content and all(store.reflects(table) == content for table in REPORTS[r][1])]
-    before = _visitors_writes(store, batch, sorted(r[0] for r in batch.select(day_start("m_date")).distinct().collect())).checkpoint() if current else None
+    compared = [*dict.fromkeys(column for r in current for column in COMPARED.get(r, ()))]
+    before = batch.select(*compared).limit(0)
+    if compared:
+        touched = sorted(r[0] for r in batch.select(day_start("m_date")).distinct().collect())
+        before = _visitors_writes(store, batch, touched, compared).checkpoint()
     days = store.append_log(LOG, batch)
     if not days:
         return
     content = store.content(LOG)
     if current:
-        change = Change(store, batch, before, before.unionByName(batch), days, content, anew=False)
+        change = Change(store, batch, before, before.unionByName(batch.select(*compared)), days, content, anew=False)
         for report in current:
             REPORTS[report][0](change)
     if stale := [r for r in reports if r not in current]:
