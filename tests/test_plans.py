@@ -114,3 +114,14 @@ def test_every_shuffle_is_reduced_map_side(spark):
                traffic.traffic_reports(spark, path), traffic.daily_new_users(spark, path),
                traffic.distinct_users(spark, path), traffic.user_daily(spark, path)):
         assert _unreduced_shuffles(_formatted(df)) == []
+
+
+def test_a_merge_by_day_shuffles_rows_once(spark):
+    from golden import ROWS, golden_log
+    from support import rows_of
+    from webtally.operators.log import merge_days, merge_writes, with_day
+
+    stored, late = with_day(golden_log(spark)), with_day(golden_log(spark, [(12, *ROWS[1][1:]), (12, *ROWS[1][1:])]))
+    merged = merge_days(stored, late)
+    assert rows_of(merged.toPandas()) == rows_of(merge_writes(stored, late).toPandas())
+    assert sum("Exchange" in line for line in _tree(_formatted(merge_days(stored, late)))) == 1
