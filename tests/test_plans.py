@@ -116,6 +116,13 @@ def test_every_shuffle_is_reduced_map_side(spark):
         assert _unreduced_shuffles(_formatted(df)) == []
 
 
+def test_whole_rows_are_not_sorted_before_their_shuffle(spark):
+    from webtally.plans import log
+
+    path = tables_dir(SF)
+    assert "WindowGroupLimit" not in _formatted(log.recent_log(spark, path))
+
+
 def test_a_merge_by_day_shuffles_rows_once(spark):
     from golden import ROWS, golden_log
     from support import rows_of

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from webtally.config import apply_cluster_settings
 from webtally.operators import loaders
 from webtally.operators.counting import day_spine, span_spine
-from webtally.operators.log import recent_days, stored_log, with_day
+from webtally.operators.log import recent_days, stored_log, stored_rows, with_day
 from webtally.operators.sessions import session_overview
 from webtally.plans import audience as aud
 from webtally.plans import shop
@@ -167,7 +167,7 @@ def move_log(spark: SparkSession, tables_dir: str | Tables, store_root: str | No
 def recent_log_job(spark: SparkSession, tables_dir: str | Tables, store_root: str,
                    table: str = RECENT_LOG, days: int = 2) -> None:
     """Write the recent log (newest ``days`` days), replacing its older content."""
-    rows = stored_log(recent_days(visit_log(spark, tables_dir), days)).select(*VISIT_LOG_COLUMNS)
+    rows = stored_rows(recent_days(visit_log(spark, tables_dir), days)).select(*VISIT_LOG_COLUMNS)
     TableStore(spark, store_root).write_report(table, with_day(rows), partition_by="day")
 
 

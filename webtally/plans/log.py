@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webtally.operators.log import key_collisions, recent_days, stored_log
+from webtally.operators.log import key_collisions, recent_days, stored_log, stored_rows
 from webtally.plans.common import STORED_LOG_CTE, visit_log
 from webtally.schemas import VISIT_LOG_COLUMNS
 
@@ -20,7 +20,7 @@ def recent_log(spark: SparkSession, tables_dir: str, days: int = 2) -> DataFrame
     Every write of a key shares its day, so the day filter runs before the key
     dedup and only the recent days are shuffled.
     """
-    return stored_log(recent_days(visit_log(spark, tables_dir), days)).select(*VISIT_LOG_COLUMNS)
+    return stored_rows(recent_days(visit_log(spark, tables_dir), days)).select(*VISIT_LOG_COLUMNS)
 
 
 def log_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
