@@ -44,6 +44,18 @@ def first_hits(writes: DataFrame, per_day: bool = True) -> DataFrame:
         .where(F.col("_rn") == 1).drop("_rn"))
 
 
+def at_first_second(writes: DataFrame, per_day: bool = True) -> DataFrame:
+    """The writes at each visitor's first second (of each UTC day), for ``first_hits`` of whole rows.
+
+    The first seconds come from two columns, so no task has to sort the whole rows of its input, and a visitor's rows
+    are spread over tasks by their second.
+    """
+    second = F.coalesce("m_date", F.lit(-(1 << 63)))  # no second comes first, as when sorting
+    firsts = (writes.groupBy(F.col("fsa").alias("_fsa"), (day_start("m_date") if per_day else F.lit(0)).alias("_day"))
+              .agg(F.min(second).alias("_second")).drop("_day"))
+    return writes.join(firsts, F.col("fsa").eqNullSafe(F.col("_fsa")) & (second == F.col("_second")), "left_semi")
+
+
 def daily_pairs(writes: DataFrame) -> DataFrame:
     """Distinct ``(day, fsa, fsid)``: the users seen on each day."""
     return writes.select(day_start("m_date").alias("day"), "fsa", "fsid").distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from webtally.operators.counting import filter_days
 from webtally.operators.log import stored_log
-from webtally.operators.visitors import daily_visitor_pairs, first_hits
+from webtally.operators.visitors import at_first_second, daily_visitor_pairs, first_hits
 from webtally.plans.common import (
     DAILY_FIRST_HITS_CTE, STORED_LOG_CTE, TOTAL_FIRST_HITS_CTE, DayRange, as_int, visit_log,
 )
@@ -229,7 +229,7 @@ def one_hit_per_visitor_daily(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def one_hit_per_visitor_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each visitor's first stored hit ever, all log columns."""
-    return first_hits(_log(spark, tables_dir), per_day=False).select(*VISIT_LOG_COLUMNS)
+    return first_hits(at_first_second(_log(spark, tables_dir), per_day=False), per_day=False).select(*VISIT_LOG_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
