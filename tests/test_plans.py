@@ -121,7 +121,7 @@ def test_whole_rows_are_not_sorted_before_their_shuffle(spark):
 
     path = tables_dir(SF)
     assert "WindowGroupLimit" not in _formatted(log.recent_log(spark, path))
-    for query in (audience.one_hit_per_visitor_total,):
+    for query in (audience.one_hit_per_visitor_daily, audience.one_hit_per_visitor_total):
         tree = _tree(_formatted(query(spark, path)))
         join = next(i for i, line in enumerate(tree) if "Join" in line)
         # Only rows that the join with the first seconds lets through are sorted by the limit.

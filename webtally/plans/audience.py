@@ -224,7 +224,7 @@ def daily_visitors(spark: SparkSession, tables_dir: str, days: DayRange | None =
 
 def one_hit_per_visitor_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each visitor's first stored hit of each day, all log columns."""
-    return first_hits(_log(spark, tables_dir)).select(*VISIT_LOG_COLUMNS)
+    return first_hits(at_first_second(_log(spark, tables_dir))).select(*VISIT_LOG_COLUMNS)
 
 
 def one_hit_per_visitor_total(spark: SparkSession, tables_dir: str) -> DataFrame:
