@@ -8,7 +8,7 @@ import pytest
 
 from golden import DAY, DAY0, ROWS, golden_log, write_tables
 from webtally import jobs
-from webtally.schemas import DECLARED_TABLES
+from webtally.schemas import DECLARED_TABLES, LOG
 from webtally.store import TableStore
 
 
@@ -117,3 +117,15 @@ def test_replaced_days_are_removed_once_no_recent_version_lists_them(spark, scra
         store.replace_days("views", spark.createDataFrame([(d, n) for d in days], "m_date bigint, n int"), days)
     assert {(r["m_date"], r["n"]) for r in store.read_report("views").collect()} == {(DAY0, 6), (DAY0 + DAY, 0)}
     assert len(os.listdir(f"{scratch}/views")) == 5  # four recent versions, and the first one for its second day
+
+
+def test_a_batch_is_read_back_from_its_own_files(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.append_log(LOG, golden_log(spark, ROWS[:8]))
+    days = store.append_log(LOG, golden_log(spark, ROWS[8:]))
+    brought = store.appended(LOG).collect()
+    assert sorted(r["seq"] for r in brought) == sorted(r[0] for r in ROWS[8:])
+    assert days == sorted({r["day"] for r in brought})
+    content = store.content(LOG)
+    assert store.append_log(LOG, golden_log(spark, ROWS).limit(0)) == []
+    assert store.content(LOG) == content

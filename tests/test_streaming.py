@@ -128,3 +128,12 @@ def test_reports_kept_by_key_do_not_read_the_log(spark, scratch, monkeypatch):
     expected = _expected(spark, ROWS + REWRITES)
     for table in ("newuser_daily_report", "browser_report_total"):
         _same(store.read_report(table), expected[table])
+
+
+def test_page_views_compare_only_writes_of_the_same_key(spark, scratch):
+    store = TableStore(spark, scratch)
+    reports.refresh(store, golden_log(spark), ["page-views"])
+    before = reports._visitors_writes(store, golden_log(spark, REWRITES), [DAY0], alike=reports._ALIKE)
+    keys = {(DAY0 + second, fsid) for _, second, _, _, fsid, *_ in REWRITES}
+    found = {(r["m_date"], r["fsid"]) for r in before.collect()}
+    assert found and found <= keys

@@ -15,27 +15,33 @@ failure between two tables, a batch job or a new set of reports, the report is c
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from webtally.functions.time import day_start
 from webtally.operators.counting import span_spine
+from webtally.operators.log import with_day
 from webtally.operators.sessions import session_overview
 from webtally.operators.visitors import daily_pairs
 from webtally.plans import audience as aud
 from webtally.plans import traffic as trf
 from webtally.schemas import LOG, LOG_KEY, VISIT_LOG_COLUMNS
-from webtally.store import FILES_PER_PART, REPORT_DAY, TableStore, days_frame, key_bucket, same_key
+from webtally.store import FILES_PER_PART, REPORT_DAY, TableStore, Version, days_frame, key_bucket, same_key
 from webtally.streaming.jobs import keep_recent, run_batches, sorted_messages
 
 FIRST_SEEN, FIRST_HITS = "first_seen", "first_hits"
 # So many visitors are named in the search of the log, which then skips pages without them; more are joined only.
 NAMED_VISITORS = 1000
 
+T_ = TypeVar("T_")
+
 
 @dataclass
 class Change:
@@ -66,9 +72,15 @@ class Change:
         self.store.write_report(table, added(stored, difference, count), reflects=self.reflects)
 
 
+def at_once(store: TableStore, write: Callable[[T_], object], tables: Sequence[T_]) -> None:
+    """Write several small tables at the same time, as each alone leaves most of a cluster idle."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(inheritable_thread_target(store.spark)(write), tables))
+
+
 def difference(before: DataFrame, after: DataFrame, count: str = "count") -> DataFrame:
-    """How ``count`` changes for each combination of the other columns."""
-    return added(before.withColumn(count, -F.col(count)), after, count)
+    """How ``count`` changes for each combination of the other columns, kept in as few parts as it needs."""
+    return added(before.withColumn(count, -F.col(count)), after, count).checkpoint()
 
 
 def added(one: DataFrame, other: DataFrame, count: str = "count") -> DataFrame:
@@ -112,19 +124,21 @@ def _of_keys(change: Change, table: str, rows: DataFrame, key: Sequence[str]) ->
 
 
 def _earliest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows of each key's first second, once."""
-    first = rows.groupBy(*key).agg(F.min("m_date").alias("m_date"))
-    return rows.join(first, same_key(rows, first, [*key, "m_date"]), "left_semi").distinct()
+    """All rows of each key's first second, once; ``new`` if none of its copies is stored."""
+    first = F.rank().over(Window.partitionBy(*key).orderBy("m_date"))
+    rows = rows.withColumn("_rank", first).where("_rank = 1").drop("_rank")
+    return rows.groupBy(*(c for c in rows.columns if c != "new")).agg(F.bool_and("new").alias("new"))
 
 
 def _keep_earliest(change: Change, table: str, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add to a table by key what comes first in ``rows``; returns its rows of these keys before and after."""
-    before = _earliest(_of_keys(change, table, rows, key), key).checkpoint()
-    after = _earliest(before.unionByName(rows), key).checkpoint()
-    files = change.store.append_keyed(table, after.exceptAll(before), key, change.reflects, change.anew)
+    before = _earliest(_of_keys(change, table, rows, key).withColumn("new", F.lit(False)), key).checkpoint()
+    after = _earliest(before.unionByName(rows.withColumn("new", F.lit(True))), key).checkpoint()
+    files = change.store.append_keyed(table, after.where("new").drop("new"), key, change.reflects, change.anew)
     if files > FILES_PER_PART:
-        change.store.append_keyed(table, _earliest(change.store.read_keyed(table, rows.schema), key), key, change.reflects, anew=True)
-    return before, after
+        whole = change.store.read_keyed(table, rows.schema).withColumn("new", F.lit(False))
+        change.store.append_keyed(table, _earliest(whole, key).drop("new"), key, change.reflects, anew=True)
+    return before.drop("new"), after.drop("new")
 
 
 def new_users(change: Change) -> None:
@@ -136,29 +150,38 @@ def new_users(change: Change) -> None:
 
 
 def sessions(change: Change) -> None:
-    """``session_overview`` of the batch's visitors, open sessions included."""
-    overview, visitors = session_overview(change.after), change.batch.select("fsa").distinct()
-    stored = change.stored("session_overview", overview.schema)
-    change.put("session_overview", stored.join(visitors, same_key(stored, visitors, ["fsa"]), "left_anti").unionByName(overview))
+    """``session_overview`` of the batch's visitors on their days in it, open sessions included."""
+    overview = session_overview(change.after)
+    if not change.anew:
+        visitors = change.batch.select("fsa", day_start("m_date").alias("m_date")).distinct()
+        stored = change.stored("session_overview", overview.schema)
+        overview = stored.join(visitors, same_key(stored, visitors, ["fsa", "m_date"]), "left_anti").unionByName(overview)
+    change.put("session_overview", overview)
 
 
 def daily_audience(change: Change) -> None:
     """The seven daily audience tables."""
-    changes = difference(aud.daily_audience(change.before), aud.daily_audience(change.after)).checkpoint()
-    for spec in aud.DAILY_BREAKDOWNS:
+    changes = difference(aud.daily_audience(change.before), aud.daily_audience(change.after))
+
+    def put(spec: aud.Breakdown) -> None:
         rows = aud.unstacked(changes, spec, "m_date")
         change.put(spec.table, added(change.stored(spec.table, rows.schema), rows, spec.count))
 
+    at_once(change.store, put, aud.DAILY_BREAKDOWNS)
+
 
 def total_audience(change: Change) -> None:
     """``first_hits``, all writes of each visitor's first second, and the four all-time audience tables."""
     columns = [*dict.fromkeys(["seq", "m_date", "userid", "fsa", "fsid", *(c for spec in aud.TOTAL_BREAKDOWNS for c in spec.sources)])]
     before, after = _keep_earliest(change, FIRST_HITS, change.batch.select(*columns), ["fsa"])
-    changes = difference(aud.total_audience(before), aud.total_audience(after)).checkpoint()
-    for spec in aud.TOTAL_BREAKDOWNS:
+    changes = difference(aud.total_audience(before), aud.total_audience(after))
+
+    def put(spec: aud.Breakdown) -> None:
         rows, table = aud.unstacked(changes, spec), f"{spec.table}_total"
         change.put_totals(table, change.stored(table, rows.schema), rows, spec.count)
 
+    at_once(change.store, put, aud.TOTAL_BREAKDOWNS)
+
 
 def browser_events(change: Change) -> None:
     """``browser_events``."""
@@ -177,51 +200,58 @@ REPORTS: dict[str, tuple[Callable[[Change], None], tuple[str, ...]]] = {
     "browser-events": (browser_events, ("browser_events",)),
 }
 _TABLES = tuple(table for _, tables in REPORTS.values() for table in tables)
-#: What reports compare of the stored writes of a batch's visitors. Those that aren't named keep what they need by key.
+#: What reports compare of the stored writes that are like the batch's: how much of day, visitor, session and the rest of
+#: the key must agree, and the columns. Reports that aren't named keep what they need by key.
+_ALIKE = ("day", "fsa", "fsid", "m_date", "userid")
 _KEY_AND_ORDER = ("seq", *LOG_KEY)
-COMPARED: dict[str, tuple[str, ...]] = {
-    "page-views": (*_KEY_AND_ORDER, "location_path"),
-    "daily-users": _KEY_AND_ORDER,
-    "sessions": _KEY_AND_ORDER,
-    "daily-audience": (*_KEY_AND_ORDER, *(column for spec in aud.DAILY_BREAKDOWNS for column in spec.sources)),
-    "browser-events": (*_KEY_AND_ORDER, "config_browser"),
+COMPARED: dict[str, tuple[int, tuple[str, ...]]] = {
+    "page-views": (5, (*_KEY_AND_ORDER, "location_path")),
+    "daily-users": (3, _KEY_AND_ORDER),
+    "sessions": (2, _KEY_AND_ORDER),
+    "daily-audience": (2, (*_KEY_AND_ORDER, *(column for spec in aud.DAILY_BREAKDOWNS for column in spec.sources))),
+    "browser-events": (5, (*_KEY_AND_ORDER, "config_browser")),
 }
 
 
-def _visitors_writes(store: TableStore, batch: DataFrame, days: list[int], columns: Sequence[str] = VISIT_LOG_COLUMNS) -> DataFrame:
-    """The stored writes of a batch's visitors in ``days``."""
-    visitors = batch.select("fsa").distinct()
-    stored = store.read_log(LOG, days)
-    named = [r[0] for r in visitors.limit(NAMED_VISITORS + 1).collect()]
+def _visitors_writes(store: TableStore, batch: DataFrame, days: list[int], columns: Sequence[str] = VISIT_LOG_COLUMNS,
+                     alike: Sequence[str] = ("fsa",), version: Version | None = None) -> DataFrame:
+    """The stored writes in ``days`` that agree with one of a batch's in the columns ``alike``, the visitor among them."""
+    keys = with_day(batch).select(*alike).distinct()
+    stored = store.read_log(LOG, days, version=version)
+    named = [r[0] for r in batch.select("fsa").distinct().limit(NAMED_VISITORS + 1).collect()]
     if len(named) <= NAMED_VISITORS and None not in named:
         stored = stored.where(F.col("fsa").isin(named))
-    return stored.join(visitors, same_key(stored, visitors, ["fsa"]), "left_semi").select(*columns)
+    return stored.join(keys, same_key(stored, keys, alike), "left_semi").select(*columns)
 
 
-def refresh(store: TableStore, writes: DataFrame, reports: Sequence[str] = tuple(REPORTS)) -> None:
-    """Add log writes to the stored log and bring ``reports`` up to date with it."""
-    batch = writes.select(*VISIT_LOG_COLUMNS)
-    content = store.content(LOG)
+def refresh(store: TableStore, writes: DataFrame, reports: Sequence[str] = tuple(REPORTS)) -> list[int]:
+    """Add log writes to the stored log and bring ``reports`` up to date with it; returns the touched days.
+
+    The batch itself is read once, to store it. Reports take the columns that they need from the files that it became.
+    """
+    earlier, content = store.current(LOG), store.content(LOG)
     current = [r for r in reports if content and all(store.reflects(table) == content for table in REPORTS[r][1])]
-    compared = [*dict.fromkeys(column for r in current for column in COMPARED.get(r, ()))]
-    before = batch.select(*compared).limit(0)
-    if compared:
-        touched = sorted(r[0] for r in batch.select(day_start("m_date")).distinct().collect())
-        before = _visitors_writes(store, batch, touched, compared).checkpoint()
-    days = store.append_log(LOG, batch)
+    days = store.append_log(LOG, writes)
     if not days:
-        return
+        return days
     content = store.content(LOG)
     if current:
-        change = Change(store, batch, before, before.unionByName(batch.select(*compared)), days, content, anew=False)
+        batch = store.appended(LOG)
+        compared = [*dict.fromkeys(column for r in current if r in COMPARED for column in COMPARED[r][1])]
+        new = batch.select(*compared)
+        before = new.limit(0)
+        if compared:
+            alike = _ALIKE[:min(COMPARED[r][0] for r in current if r in COMPARED)]
+            before = _visitors_writes(store, batch, days, compared, alike, earlier).checkpoint()
+        change = Change(store, batch.select(*VISIT_LOG_COLUMNS), before, before.unionByName(new), days, content, anew=False)
         for report in current:
             REPORTS[report][0](change)
     if stale := [r for r in reports if r not in current]:
         log = store.read_log(LOG).select(*VISIT_LOG_COLUMNS)
-        days = sorted(r[0] for r in log.select(day_start("m_date")).distinct().collect())
-        change = Change(store, log, log.limit(0), log, days, content, anew=True)
+        change = Change(store, log, log.limit(0), log, store.days(LOG), content, anew=True)
         for report in stale:
             REPORTS[report][0](change)
+    return days
 
 
 def check_log(store: TableStore) -> None:
@@ -244,8 +274,8 @@ def stream_site(messages: DataFrame, store: TableStore, checkpoint: str, trigger
 
     def keep(batch: DataFrame, _: int) -> None:
         with sorted_messages(store, batch) as writes:
-            keep_recent(store, writes)
-            refresh(store, writes)
+            if refresh(store, writes):
+                keep_recent(store, store.appended(LOG))
 
     return run_batches(messages, keep, checkpoint, "site", trigger)
 
