@@ -137,3 +137,14 @@ def test_page_views_compare_only_writes_of_the_same_key(spark, scratch):
     keys = {(DAY0 + second, fsid) for _, second, _, _, fsid, *_ in REWRITES}
     found = {(r["m_date"], r["fsid"]) for r in before.collect()}
     assert found and found <= keys
+
+
+def test_a_batch_of_very_many_visitors_is_compared_with_its_whole_days(spark, scratch, monkeypatch):
+    store, kept = TableStore(spark, scratch), list(reports.COMPARED)
+    reports.refresh(store, golden_log(spark, ROWS[4:]), kept)
+    monkeypatch.setattr(reports, "JOINED_VISITORS", 0)
+    monkeypatch.setattr(reports, "_visitors_writes", None)
+    reports.refresh(store, golden_log(spark, ROWS[:6] + REWRITES), kept)
+    expected = _expected(spark, ROWS + REWRITES)
+    for table in (table for report in kept for table in reports.REPORTS[report][1]):
+        _same(store.read_report(table), expected[table])

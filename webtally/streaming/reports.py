@@ -1,8 +1,8 @@
 """Reports kept current while log writes stream in.
 
 A micro-batch changes only what its own visitors add to a report. So their stored hits of the days
-that the batch touches are read once, and every report is computed for them twice, by the same plans as in batch
-jobs: without the batch and with it. The difference is added to the stored counts. Late rows, replays and later
+that the batch touches are read beside the batch's own, and every report takes from them what differs without the batch
+and with it. The difference is added to the stored counts. Late rows, replays and later
 writes to a key need no rules of their own: a write that is already stored makes no difference.
 
 What isn't bound to a day is kept by key in ``KEY_BUCKETS`` parts, of which a batch reads those of its own keys:
@@ -39,6 +39,8 @@ from webtally.streaming.jobs import keep_recent, run_batches, sorted_messages
 FIRST_SEEN, FIRST_HITS = "first_seen", "first_hits"
 # So many visitors are named in the search of the log, which then skips pages without them; more are joined only.
 NAMED_VISITORS = 1000
+# For more visitors than this, reports compare all writes of the batch's days: to pick theirs first would shuffle these writes once more.
+JOINED_VISITORS = 100_000
 
 T_ = TypeVar("T_")
 
@@ -55,6 +57,13 @@ class Change:
     #: The content of the log with the batch, and whether reports are computed anew from it.
     reflects: str
     anew: bool
+    #: Whether ``before`` holds everybody's writes in these days, as after a batch of very many visitors.
+    everybody: bool = False
+
+    def writes(self) -> DataFrame:
+        """The writes ``before`` the batch and its own ones, which are ``new``: both states of a report in one read."""
+        new = self.batch.select(*self.before.columns).withColumn("new", F.lit(True))
+        return new if self.anew else self.before.withColumn("new", F.lit(False)).unionByName(new)
 
     def stored(self, table: str, schema: T.StructType) -> DataFrame:
         """A report's rows of the touched days."""
@@ -152,7 +161,7 @@ def new_users(change: Change) -> None:
 def sessions(change: Change) -> None:
     """``session_overview`` of the batch's visitors on their days in it, open sessions included."""
     overview = session_overview(change.after)
-    if not change.anew:
+    if not (change.anew or change.everybody):
         visitors = change.batch.select("fsa", day_start("m_date").alias("m_date")).distinct()
         stored = change.stored("session_overview", overview.schema)
         overview = stored.join(visitors, same_key(stored, visitors, ["fsa", "m_date"]), "left_anti").unionByName(overview)
@@ -240,10 +249,15 @@ def refresh(store: TableStore, writes: DataFrame, reports: Sequence[str] = tuple
         compared = [*dict.fromkeys(column for r in current if r in COMPARED for column in COMPARED[r][1])]
         new = batch.select(*compared)
         before = new.limit(0)
-        if compared:
+        everybody = bool(compared) and batch.select("fsa").distinct().limit(JOINED_VISITORS + 1).count() > JOINED_VISITORS
+        if everybody:
+            before = store.read_log(LOG, days, version=earlier).select(*compared)
+        elif compared:
             alike = _ALIKE[:min(COMPARED[r][0] for r in current if r in COMPARED)]
-            before = _visitors_writes(store, batch, days, compared, alike, earlier).checkpoint()
-        change = Change(store, batch.select(*VISIT_LOG_COLUMNS), before, before.unionByName(new), days, content, anew=False)
+            before = _visitors_writes(store, batch, days, compared, alike, earlier)
+            if sum(r in COMPARED for r in current) > 1:
+                before = before.checkpoint()
+        change = Change(store, batch.select(*VISIT_LOG_COLUMNS), before, before.unionByName(new), days, content, anew=False, everybody=everybody)
         for report in current:
             REPORTS[report][0](change)
     if stale := [r for r in reports if r not in current]:
