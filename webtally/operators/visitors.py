@@ -8,12 +8,14 @@ pairs holding a null).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from webtally.functions.time import day_start
 
 
-def first_hits(writes: DataFrame, per_day: bool = True) -> DataFrame:
+def first_hits(writes: DataFrame, per_day: bool = True, among: Sequence[str] = ()) -> DataFrame:
     """One whole row per visitor (and UTC day): its first stored hit.
 
     ``writes`` are raw log writes. The kept hit is the stored-log row (latest
@@ -29,10 +31,10 @@ def first_hits(writes: DataFrame, per_day: bool = True) -> DataFrame:
     3. the smallest ``seq`` among those.
 
     All three windows share the group partitioning: one shuffle in total.
-    Adds ``day`` when ``per_day``.
+    Adds ``day`` when ``per_day``. Rows that differ in the columns ``among`` are taken as different logs.
     """
     df = writes.withColumn("day", day_start("m_date")) if per_day else writes
-    group = ["day", "fsa"] if per_day else ["fsa"]
+    group = ["day", "fsa", *among] if per_day else ["fsa", *among]
     first_second = (df.withColumn("_r", F.rank().over(
         Window.partitionBy(*group).orderBy("m_date")))
         .where(F.col("_r") == 1).drop("_r"))

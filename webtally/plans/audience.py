@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from webtally.functions.time import day_start
 from webtally.operators.counting import filter_days
 from webtally.operators.log import stored_log
 from webtally.operators.visitors import at_first_second, daily_visitor_pairs, first_hits
@@ -108,6 +109,27 @@ def daily_audience(writes: DataFrame, days: DayRange | None = None) -> DataFrame
             .select("bucket", F.col("day").alias("m_date"), "dimension", "dimension_code", "count"))
 
 
+def daily_audience_change(writes: DataFrame) -> DataFrame:
+    """How ``daily_audience`` changes when the ``new`` ones of ``writes`` join the others; only what changes is counted.
+
+    A visitor's first hit of a day can change only if a new write comes no later than the first second stored so far. Of such
+    visitors, the writes of that second are compared without the new ones (``sign`` -1) and with them (1).
+    """
+    dims = sorted({src for spec in DAILY_BREAKDOWNS for src in spec.sources})
+    visitor = Window.partitionBy("day", "fsa")
+    seconds = (writes.select(*_CHOICE_COLUMNS, *dims, "new").withColumn("day", day_start("m_date"))
+               .withColumn("_stored", F.min(F.when(~F.col("new"), F.col("m_date"))).over(visitor))
+               .withColumn("_new", F.min(F.when(F.col("new"), F.col("m_date"))).over(visitor)))
+    first = F.col("m_date") == F.when(F.col("new"), F.col("_new")).otherwise(F.col("_stored"))
+    compared = seconds.where(first & (F.col("_stored").isNull() | (F.col("_new") <= F.col("_stored"))))
+    signs = (F.when(F.col("new"), F.array(F.lit(1))).when(F.col("_stored") == F.col("_new"), F.array(F.lit(-1), F.lit(1)))
+             .otherwise(F.array(F.lit(-1))))
+    kept = first_hits(compared.select(*_CHOICE_COLUMNS, *dims, F.explode(signs).alias("sign")), among=["sign"])
+    return (stacked_breakdowns(kept, DAILY_BREAKDOWNS, ("day", "sign"))
+            .groupBy("bucket", F.col("day").alias("m_date"), "dimension", "dimension_code")
+            .agg(F.sum(F.col("sign") * F.col("count")).alias("count")).where("count != 0"))
+
+
 def total_audience(writes: DataFrame) -> DataFrame:
     """The four all-time breakdowns stacked: ``bucket, dimension, dimension_code, count``."""
     dims = sorted({src for spec in TOTAL_BREAKDOWNS for src in spec.sources})

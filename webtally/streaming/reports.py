@@ -170,7 +170,7 @@ def sessions(change: Change) -> None:
 
 def daily_audience(change: Change) -> None:
     """The seven daily audience tables."""
-    changes = difference(aud.daily_audience(change.before), aud.daily_audience(change.after))
+    changes = (aud.daily_audience(change.after) if change.anew else aud.daily_audience_change(change.writes())).checkpoint()
 
     def put(spec: aud.Breakdown) -> None:
         rows = aud.unstacked(changes, spec, "m_date")
