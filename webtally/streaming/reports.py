@@ -29,7 +29,6 @@ from webtally.functions.time import day_start
 from webtally.operators.counting import span_spine
 from webtally.operators.log import with_day
 from webtally.operators.sessions import session_overview
-from webtally.operators.visitors import daily_pairs
 from webtally.plans import audience as aud
 from webtally.plans import traffic as trf
 from webtally.schemas import LOG, LOG_KEY, VISIT_LOG_COLUMNS
@@ -119,8 +118,8 @@ def page_views(change: Change) -> None:
 
 def daily_users(change: Change) -> None:
     """``user_daily_report``."""
-    before, after = (daily_pairs(writes).groupBy("day").agg(F.count("*").alias("users")) for writes in (change.before, change.after))
-    _put_by_day(change, "user_daily_report", difference(before, after, "users"), "users", 0)
+    users = change.writes().groupBy(day_start("m_date").alias("day"), "fsa", "fsid").agg(F.bool_and("new").alias("new"))
+    _put_by_day(change, "user_daily_report", users.where("new").groupBy("day").agg(F.count("*").alias("users")), "users", 0)
 
 
 def _of_keys(change: Change, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
