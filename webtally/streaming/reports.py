@@ -31,6 +31,7 @@ from webtally.operators.log import with_day
 from webtally.operators.sessions import session_overview
 from webtally.plans import audience as aud
 from webtally.plans import traffic as trf
+from webtally.plans.common import as_int
 from webtally.schemas import LOG, LOG_KEY, VISIT_LOG_COLUMNS
 from webtally.store import FILES_PER_PART, REPORT_DAY, TableStore, Version, days_frame, key_bucket, same_key
 from webtally.streaming.jobs import keep_recent, run_batches, sorted_messages
@@ -110,10 +111,25 @@ def _put_by_day(change: Change, table: str, by_day: DataFrame, count: str, bucke
     change.put(table, same, [r[0] for r in same.select("m_date").collect()])
 
 
+def _replaced(writes: DataFrame) -> DataFrame:
+    """The rows that a batch adds to the stored log, with ``sign`` 1, and those that they replace, with -1.
+
+    Of a key's writes, the one with the highest ``seq`` stands. A stored one comes before its replay, which changes nothing.
+    """
+    key = Window.partitionBy(*LOG_KEY).orderBy(F.desc("seq"), "new").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (writes.withColumn("_writes", F.count(F.lit(1)).over(key)).withColumn("_changed", F.first("new").over(key))
+              .withColumn("_stored", F.count_if(~F.col("new")).over(key)))
+    stood = ~F.col("new") & (F.col("_stored") == 1)
+    return (ranked.where(F.col("_changed") & ((F.col("_writes") == 1) | stood))
+            .withColumn("sign", F.when(F.col("new"), 1).otherwise(-1)).drop("_writes", "_changed", "_stored"))
+
+
 def page_views(change: Change) -> None:
     """``page_view_report``."""
-    before, after = trf.page_views(change.before), trf.page_views(change.after)
-    change.put("page_view_report", added(change.stored("page_view_report", after.schema), difference(before, after)))
+    changes = (_replaced(change.writes()).groupBy(day_start("m_date").alias("m_date"), "location_path")
+               .agg(F.sum("sign").alias("count")))
+    stored = change.stored("page_view_report", trf.page_views(change.after).schema)
+    change.put("page_view_report", added(stored, changes.select(as_int(5).alias("bucket"), "m_date", "location_path", "count")))
 
 
 def daily_users(change: Change) -> None:
@@ -193,8 +209,9 @@ def total_audience(change: Change) -> None:
 
 def browser_events(change: Change) -> None:
     """``browser_events``."""
-    before, after = aud.hits_per_browser(change.before), aud.hits_per_browser(change.after)
-    change.put_totals("browser_events", change.stored("browser_events", after.schema), difference(before, after, "browser_count"), "browser_count")
+    changes = _replaced(change.writes()).groupBy("config_browser").agg(F.sum("sign").alias("browser_count"))
+    stored = change.stored("browser_events", aud.hits_per_browser(change.after).schema)
+    change.put_totals("browser_events", stored, changes.select(as_int(4).alias("bucket"), "config_browser", "browser_count"), "browser_count")
 
 
 #: What a stream can keep current, and the tables that it writes. Those by key come last, so that they are complete if the first is.
