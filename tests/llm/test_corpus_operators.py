@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from webtally.llm.packing import first_fit_decreasing, packed
 from webtally.llm.privacy import personal_data, places, sanitised
 from webtally.llm.quality import quality_scores
 from webtally.llm.queries import mixed_documents
-from webtally.llm.token_counts import token_counts
+from webtally.llm.token_counts import Merges, Tokenized, token_counts
 from webtally.llm.top_products import meeting_blocks, quantised, top_products
 from webtally.llm.toxicity import toxicity_scores
 from webtally.llm.warc import archive_rows, read_archives, write_archives
@@ -115,6 +116,15 @@ def odd_texts() -> list[str | None]:
     return [None, "", " ", "  a  b ", "a" * 3000, "x<|endoftext|>y", "\n \n\ta\r\n", *("".join(pick.choice("ab  \n'sé日1.,😀\x85") for _ in range(200)) for _ in range(200)), "word soup " * 30_000]
 
 
+def test_known_words_are_not_merged_again_with_a_comma():
+    merges, merged = Merges.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    tokenized = Tokenized(merges, lambda ids, ends: [ids[a:b].tolist() for a, b in pairwise(ends)], lambda parts: sum(parts, []))
+    plain = sum(next(tokenized(["a thonblewh , thonblewh"])), [])
+    merges.tokens = lambda words, tokens=merges.tokens: merged.extend(words) or tokens(words)
+    again = sum(next(tokenized(["a thonblewh, thonblewh"])), [])
+    assert merged == [b","] and len(again) == len(plain)
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 

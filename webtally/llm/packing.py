@@ -57,7 +57,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None, id_col: str, text_col:
     end = np.uint32(end_id).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenized = Tokenized(merges.value, as_bytes)
+        tokenized = Tokenized(merges.value, as_bytes, b"".join)
         for batch in batches:
             rows = []
             for doc_id, words in zip(batch.column("id").to_pylist(), tokenized(batch.column("text").to_pylist()), strict=True):

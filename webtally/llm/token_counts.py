@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -24,7 +24,7 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: No pre-token reaches across the start of a space that a visible character follows.
 WORD_START = re.compile(r"(?= \S)")
 #: Words whose tokens a worker remembers, and the characters of a text that it takes at a time.
-REMEMBERED, STRETCH = 800_000, 1_000_000
+REMEMBERED, STRETCH = 500_000, 1_000_000
 
 
 def byte_symbols() -> dict[int, str]:
@@ -36,16 +36,21 @@ def byte_symbols() -> dict[int, str]:
 
 @dataclass
 class Merges:
-    """A vocabulary's merge rules: `pairs` (left and right symbol in one number) sorted, with rank and result."""
+    """A vocabulary's merge rules: `pairs` (left and right symbol in one number) sorted, with their ranks, and what is `joined` by rank."""
 
     of_byte: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
     joined: np.ndarray
     special: dict[str, int]
+    #: The ranks for each two bytes.
+    of_bytes: np.ndarray = field(init=False)
     #: What `Tokenized` has learnt; a worker keeps it from task to task, as it keeps broadcast values.
     known: dict[str, object] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.of_bytes = self.ranks_of(self.of_byte[:, None], self.of_byte[None, :])
+
     @classmethod
     def load(cls, path: str) -> Merges:
         with open(path, encoding="utf-8") as file:
@@ -55,33 +60,45 @@ class Merges:
         pairs = np.array([ids[a] << 32 | ids[b] for a, b in rules], np.int64)
         order = np.argsort(pairs)
         of_byte = np.array([ids[c] for _, c in sorted(byte_symbols().items())], np.int64)
-        joined = np.array([ids[a + b] for a, b in rules], np.int64)[order]
+        joined = np.array([ids[a + b] for a, b in rules], np.int64)
         return cls(of_byte, pairs[order], order, joined, {t["content"]: t["id"] for t in spec["added_tokens"]})
 
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the rule that joins each two symbols; as many as there are rules where none does."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], len(self.pairs))
+
     def tokens(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all `words` (none empty) one after another, and how many each word has."""
-        symbols, owner = self.of_byte[np.frombuffer(b"".join(words), np.uint8)], np.repeat(np.arange(len(words)), [len(w) for w in words])
+        text, owner = np.frombuffer(b"".join(words), np.uint8), np.repeat(np.arange(len(words)), [len(w) for w in words])
+        symbols, none = self.of_byte[text], len(self.pairs)
+        # the rule for each symbol and the next of its word
+        rank = np.append(self.of_bytes[text[:-1], text[1:]], none)[: len(text)]
+        rank[:-1][owner[1:] != owner[:-1]] = none
         done = []
         while len(symbols):
-            inside = np.flatnonzero(owner[1:] == owner[:-1])
-            pair = symbols[inside] << 32 | symbols[inside + 1]
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            rank = np.where(self.pairs[at] == pair, self.ranks[at], len(self.pairs))
-            first = np.flatnonzero(np.diff(owner[inside], prepend=-1))
-            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(rank))) if len(first) else rank
-            chosen = np.flatnonzero((rank == lowest) & (rank < len(self.pairs)))
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(rank)))
+            going = lowest < none
+            chosen = np.flatnonzero((rank == lowest) & going)
             # of a symbol repeated in a row, every other pair from the left is joined
-            begins = np.diff(inside[chosen], prepend=-2) != 1
+            begins = np.diff(chosen, prepend=-2) != 1
             run = np.flatnonzero(begins)[np.cumsum(begins) - 1]
-            chosen = chosen[(np.arange(len(chosen)) - run) % 2 == 0]
-            left = inside[chosen]
-            symbols[left] = self.joined[at[chosen]]
-            going = np.zeros(len(words), bool)
-            going[owner[left]] = True
-            going = going[owner]
+            left = chosen[(np.arange(len(chosen)) - run) % 2 == 0]
+            symbols[left] = self.joined[rank[left]]
             done.append((owner[~going], symbols[~going]))
+            changed = np.zeros(len(symbols), bool)
+            changed[left] = True
             going[left + 1] = False
-            symbols, owner = symbols[going], owner[going]
+            symbols, owner, rank, changed = symbols[going], owner[going], rank[going], changed[going]
+            # only pairs with a joined symbol have another rule than before
+            changed[:-1] |= changed[1:]
+            at = np.flatnonzero(changed)
+            rank[at] = none
+            at = at[at < len(owner) - 1]
+            at = at[owner[at] == owner[at + 1]]
+            rank[at] = self.ranks_of(symbols[at], symbols[at + 1])
         owner, symbols = (np.concatenate([d[i] for d in done] or [np.empty(0, np.int64)]) for i in (0, 1))
         return symbols[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
@@ -90,22 +107,37 @@ class Tokenized:
     """What `values` makes of the tokens of a text's words, with each word's result remembered in `merges`.
 
     values: gets the tokens of many words in one array and where each word starts and ends in it, as many places as words and one more.
+    join: makes one value of those of consecutive words.
 
     Words are keyed by their text: one that follows a space without it, any other behind a space.
     """
 
-    def __init__(self, merges: Merges, values: Callable[[np.ndarray, list[int]], list[object]]) -> None:
-        self.merges, self.values = merges, values
+    def __init__(self, merges: Merges, values: Callable[[np.ndarray, list[int]], list[object]], join: Callable[[Iterable[object]], object]) -> None:
+        self.merges, self.values, self.join = merges, values, join
         self.special = regex.compile("(" + ("|".join(map(regex.escape, merges.special)) or "(?!)") + ")")
         self.known = merges.known
 
     def _learn(self, keys: list[str]) -> None:
-        plain = [k for k in keys if k[:1] == " " or not k[:1].isspace() and k]
+        """Remember the values of new words. One that has several pre-tokens, as with a comma, is put together from theirs."""
         self.known.update(dict.fromkeys(keys))
-        parts = [[" " + k] if k.isalpha() else PRE_TOKEN.findall(k[1:] if k[0] == " " else " " + k) for k in plain]
-        ids, sizes = self.merges.tokens([w.encode() for words in parts for w in words])
-        ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([0, *map(len, parts)])].tolist()
-        self.known.update(zip(plain, self.values(ids, ends), strict=True))
+        single, several, pieces = {}, {}, {}
+        for k in keys:
+            if k.isalpha():
+                single[k] = " " + k
+            elif k[:1] == " " or not k[:1].isspace() and k:
+                parts = PRE_TOKEN.findall(k[1:] if k[0] == " " else " " + k)
+                if len(parts) == 1:
+                    single[k] = parts[0]
+                else:
+                    several[k] = parts
+        for part in {p for parts in several.values() for p in parts}:
+            pieces[part] = self.known.get(part[1:] if part[0] == " " and not part[1:2].isspace() and len(part) > 1 else " " + part)
+        new = [p for p, value in pieces.items() if value is None]
+        ids, sizes = self.merges.tokens([w.encode() for w in (*single.values(), *new)])
+        values = self.values(ids, [0, *np.cumsum(sizes).tolist()])
+        self.known.update(zip(single, values, strict=False))
+        pieces.update(zip(new, values[len(single) :], strict=True))
+        self.known.update((k, self.join(map(pieces.__getitem__, parts))) for k, parts in several.items())
 
     def _stretches(self, text: str) -> Iterator[str | int]:
         """The text in parts of bounded length, with special tokens' ids between them."""
@@ -162,7 +194,7 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
     merges = docs.sparkSession.sparkContext.broadcast(Merges.load(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenized = Tokenized(merges.value, lambda ids, ends: [b - a for a, b in pairwise(ends)])
+        tokenized = Tokenized(merges.value, lambda ids, ends: [b - a for a, b in pairwise(ends)], sum)
         for batch in batches:
             counts = [sum(c) for c in tokenized(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in schema.names[:-1]), pa.array(counts, pa.int64())], schema.names)
